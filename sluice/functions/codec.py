@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 # Padded standard base64: the standard alphabet, then at most two '=' at the very end. Together with a
 # length that is a multiple of four this is exactly the padded grammar.
-BASE64_PATTERN = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_PATTERN = r"\A[A-Za-z0-9+/]*={0,2}\z"
 
 # MessagePack bin header tags and the width of the big-endian length that follows each one.
 BIN8_TAG, BIN16_TAG, BIN32_TAG = "C4", "C5", "C6"

@@ -1,10 +1,15 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -37,3 +42,10 @@ def small_dir(data_dir):
 @pytest.fixture()
 def tmp(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def con(small_dir):
+    from oracle import duck
+
+    return duck(small_dir)
