@@ -10,6 +10,7 @@ Layouts (each under its own root; a scan never mixes layouts):
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,3 +104,32 @@ def restore_archive(spark: SparkSession, path: str | None, fmt: str, text_column
         return df.select("archive_file", "md5_hash_decoded_body", inflate_text("compressed_decoded_body").alias(text_column))
     df = scan_compressed_csv(spark, path, {"batch_id": "bigint", "decoded_body": "string"})
     return df.select("batch_id", F.col("decoded_body").alias(text_column))
+
+
+def _gunzip_lines(content):
+    import gzip
+
+    if content is None:
+        return None
+    text = gzip.decompress(bytes(content)).decode("utf-8")
+    lines = text.split("\n")
+    if lines and lines[-1] == "":
+        lines.pop()
+    return lines
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def gunzip_lines(contents: pd.Series) -> pd.Series:
+    return contents.map(_gunzip_lines)
+
+
+def read_gzip_lines(spark: SparkSession, root: str, glob: str = "*.gz") -> DataFrame:
+    """Lines of gzip text files under ``root`` as (path, line_no, line), byte for byte.
+
+    Spark's text source drops a byte-order mark at the start of each file and splits on CR as well as LF;
+    this reader splits on LF only and keeps every character. Each file is decompressed by one task, so
+    writers bound file sizes (``maxRecordsPerFile``).
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(root)
+    lines = files.select("path", F.posexplode(gunzip_lines("content")).alias("pos", "line"))
+    return lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
