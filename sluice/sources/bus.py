@@ -66,9 +66,13 @@ def landed_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def publish_to_bus(messages: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
-    """Append bus-schema rows to the file transport at ``path`` as one new set of files."""
-    writer = messages.select(*BUS_COLUMNS).write.mode("append")
+def publish_to_bus(messages: DataFrame, path: str, max_records_per_file: int | None = None, extra_columns: tuple[str, ...] = ()) -> None:
+    """Append bus-schema rows to the file transport at ``path`` as one new set of files.
+
+    ``extra_columns`` travel with each message like broker headers; stream readers with the bus schema
+    ignore them.
+    """
+    writer = messages.select(*BUS_COLUMNS, *extra_columns).write.mode("append")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.parquet(path)
