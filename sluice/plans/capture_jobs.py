@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions import decode_body
+from sluice.operators.checkpoints import messages_of_batches
 from sluice.operators.counts import count_by_payload
 from sluice.plans.sql_common import DECODED_BUS_DUCKDB
 from sluice.session import run_folder
-from sluice.sinks.archives import replace_table
-from sluice.sources.archives import restore_archive
+from sluice.sinks.archives import replace_table, write_packed_archive, write_plain_archive
+from sluice.sources.archives import restore_archive, scan_parquet_archive
 from sluice.sources.bus import landed_messages, publish_to_bus, read_bus_stream
 from sluice.sources.tables import read_table
 from sluice.streaming.capture import ArchiveCapture
@@ -64,3 +66,30 @@ def _both_layouts(spark: SparkSession, capture: ArchiveCapture) -> DataFrame:
         for layout in ("plain", "packed")
     ]
     return parts[0].unionByName(parts[1])
+
+
+def rebuild_batches(messages: DataFrame, checkpoints: DataFrame, archive_root: str, query_name: str, from_batch: int) -> None:
+    """Rewrite a capture's batch directories from ``from_batch`` on, in both layouts, from the bus and the
+    checkpoint log (committed or not). Directories of earlier batches are left as they are."""
+    covered = messages_of_batches(messages, checkpoints, query_name, from_batch)
+    texts = covered.select("batch_id", decode_body("body", "null").alias("decoded_body"))
+    write_plain_archive(texts, f"{archive_root}/plain")
+    write_packed_archive(texts, f"{archive_root}/packed")
+
+
+def rebuild_archive_from_batch(spark: SparkSession, tables_dir: str, query_name: str = "capture-archive", from_batch: int = 20) -> DataFrame:
+    """Rebuild a capture's archive from a batch onwards; the rebuilt plain batches read back."""
+    run = run_folder(spark, "rebuild")
+    rebuild_batches(
+        read_table(spark, tables_dir, "bus_messages"), read_table(spark, tables_dir, "stream_checkpoints"), f"{run}/archive", query_name, from_batch
+    )
+    plain = scan_parquet_archive(spark, f"{run}/archive/plain")
+    return plain.where(F.col("batch_id") >= from_batch).select("batch_id", "decoded_body")
+
+
+REBUILD_ARCHIVE_FROM_BATCH_SQL = f"""
+SELECT c.batch_id, b.decoded_text AS decoded_body
+FROM ({DECODED_BUS_DUCKDB}) b JOIN stream_checkpoints c
+  ON c.query_name = 'capture-archive' AND c.batch_id >= 20 AND c.topic = b.topic AND c."partition" = b."partition"
+ AND b."offset" >= c.start_offset AND b."offset" < c.end_offset
+"""
