@@ -10,6 +10,7 @@ from sluice.functions import content_key, decode_body, frame_problem, hex_upper,
 from sluice.operators import json_lines as jl
 from sluice.operators.counts import count_by_payload
 from sluice.operators.storage import list_files, percent_saved
+from sluice.plans.sql_common import DECODED_BUS_DUCKDB
 from sluice.session import run_folder
 from sluice.sinks import archives as sk
 from sluice.sinks import maintenance as mt
@@ -49,6 +50,9 @@ def scan_keyed_archive(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Parquet archives ---------------------------------------------------------------------------------------------
 
+PLAIN_ROWS_SQL = "SELECT batch_id, decoded_body FROM plain_archive"
+
+
 def write_plain_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every plain archive row in batch directories (zstd Parquet, overwritten per batch); read back."""
     root = run_folder(spark, "plain") + "/plain"
@@ -61,6 +65,13 @@ def scan_parquet_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_plain_archive(spark, tables_dir)
 
 
+PACKED_FRAMES_SQL = f"""
+SELECT CASE WHEN t IS NULL THEN NULL ELSE unhex(CASE WHEN n <= 255 THEN 'C4' || lpad(hex(n), 2, '0')
+       WHEN n <= 65535 THEN 'C5' || lpad(hex(n), 4, '0') ELSE 'C6' || lpad(hex(n), 8, '0') END) || encode(t) END AS decoded_body
+FROM (SELECT decoded_text AS t, octet_length(encode(decoded_text)) AS n FROM ({DECODED_BUS_DUCKDB}))
+"""
+
+
 def write_packed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode bus messages, pack every payload and store the frames as zstd Parquet; read back."""
     target = run_folder(spark, "packed") + "/packed"
@@ -86,6 +97,9 @@ def write_keyed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select("md5_hash_decoded_body", "compressed_decoded_body", inflate_text("compressed_decoded_body").alias("decompressed_decoded_body"))
 
 
+KEYED_ROWS_SQL = "SELECT archive_file, compressed_decoded_body, md5_hash_decoded_body FROM keyed_archive"
+
+
 def scan_gzip_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the keyed archive as gzip JSON-lines files and scan them all with a declared schema."""
     root = run_folder(spark, "keyedscan") + "/keyed"
@@ -147,6 +161,9 @@ def _write_landed_as_gzip(spark: SparkSession, tables_dir: str, root: str, level
     )
 
 
+LANDED_LINES_SQL = "SELECT line FROM landed_json_lines"
+
+
 def gzip_text_dataset(spark: SparkSession, tables_dir: str, level: int = 9) -> DataFrame:
     """Every landed line recompressed as gzip text without parsing, read back line by line."""
     root = run_folder(spark, "gztext") + "/gz"
@@ -208,6 +225,12 @@ def restore_and_group_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- maintenance --------------------------------------------------------------------------------------------------
 
+ARCHIVE_VALUES_HEX_SQL = """
+SELECT 'plain' AS layout, batch_id, hex(encode(decoded_body)) AS value_hex FROM plain_archive
+UNION ALL SELECT 'packed', batch_id, hex(decoded_body) FROM packed_archive
+"""
+
+
 def compact_archive(spark: SparkSession, tables_dir: str, target_file_bytes: int = 134_217_728) -> DataFrame:
     """Store both archives in batch directories, compact every directory and read the values back as hex."""
     run = run_folder(spark, "compact")

@@ -37,6 +37,11 @@ def _as_messages(df: DataFrame, topic: str) -> DataFrame:
     )
 
 
+PUBLISHED_BODIES_SQL = """
+SELECT encode(to_base64(encode(decoded_body))) AS body FROM plain_archive WHERE decoded_body IS NOT NULL
+"""
+
+
 def publish_events(
     spark: SparkSession,
     tables_dir: str,

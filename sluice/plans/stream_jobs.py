@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import inflate_text
+from sluice.plans.sql_common import DECODED_BUS_DUCKDB
 from sluice.plans.capture_jobs import land_bus
 from sluice.session import run_folder
 from sluice.sources.archives import scan_gzip_json
@@ -23,6 +24,11 @@ def _stream(spark: SparkSession, bus: str) -> DataFrame:
     return read_bus_stream(spark, "parquet", bus, {"maxFilesPerTrigger": FILES_PER_BATCH})
 
 
+STREAM_INGEST_SQL = """
+SELECT topic, "partition", "offset", enqueued_time AS timestamp, body FROM bus_messages
+"""
+
+
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bus message through the streaming source with the declared transport schema."""
     run = run_folder(spark, "ingest")
@@ -31,6 +37,14 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("topic string, partition int, offset bigint, timestamp timestamp, body binary").parquet(f"{run}/out")
 
 
+PUBLISH_RATE_PER_MINUTE_SQL = """
+SELECT topic, time_bucket(INTERVAL 1 MINUTE, enqueued_time) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, enqueued_time) + INTERVAL 1 MINUTE AS window_end,
+       count(*) AS messages, count(DISTINCT ("partition", "offset")) AS positions, count(*) > 100000 AS over_target
+FROM bus_messages GROUP BY 1, 2
+"""
+
+
 def publish_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final per-topic, per-minute message and position counts of the bus read as a stream."""
     run = run_folder(spark, "rate")
@@ -39,6 +53,11 @@ def publish_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
+DEDUP_MESSAGES_BY_POSITION_SQL = """
+SELECT DISTINCT topic, "partition", "offset", enqueued_time, partition_key, body FROM bus_messages
+"""
+
+
 def dedup_messages_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bus read as a stream with each position kept once, across micro-batches."""
     run = run_folder(spark, "dedup")
