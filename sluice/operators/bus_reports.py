@@ -75,7 +75,8 @@ def approx_distinct_payloads(messages: DataFrame, lg_nominal_entries: int = 16)
     The sketch is exact while a group has fewer than 2**lg_nominal_entries distinct texts and has a relative
     standard error near 1/sqrt(2**lg_nominal_entries) above that (0.4% at the default).
     """
-    texts = messages.select("topic", utc_day("enqueued_time").alias("day"), decode_body("body", "null").alias("text"))
+    # The sketch ignores empty strings, so it is fed each text's content key (never empty) instead.
+    texts = messages.select("topic", utc_day("enqueued_time").alias("day"), content_key(decode_body("body", "null")).alias("text"))
     return (
         texts.where(F.col("text").isNotNull())
         .groupBy("topic", "day")
