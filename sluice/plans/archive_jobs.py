@@ -271,3 +271,16 @@ LEFT JOIN stream_checkpoints c ON c.query_name = q.query_name AND c.topic = b.to
 def batch_of_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which checkpoint batch of each capture query covered each message."""
     return ck.batch_of_message(_t(spark, tables_dir, "bus_messages"), _t(spark, tables_dir, "stream_checkpoints"))
+
+
+def train_compression_dictionary(spark: SparkSession, tables_dir: str, max_bytes: int = 16_384) -> DataFrame:
+    """Learn a preset dictionary from archived payloads, store it beside the run, and report how much it
+    shrinks per-row compression for each payload size class."""
+    from sluice.operators import dictionary as dc
+    from sluice.session import run_folder
+
+    plain = _t(spark, tables_dir, "plain_archive")
+    dictionary = dc.build_dictionary(dc.frequent_shingles(plain), max_bytes)
+    run = run_folder(spark, "dictionary")
+    spark.createDataFrame([(bytearray(dictionary),)], "dictionary binary").write.mode("overwrite").parquet(f"{run}/dictionary")
+    return dc.evaluate_dictionary(plain, dictionary)

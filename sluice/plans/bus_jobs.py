@@ -142,3 +142,10 @@ def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level field profile of the JSON payloads per topic."""
     return pj.payload_field_profile(_bus(spark, tables_dir))
 
+
+
+def forecast_ingest_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly messages and payload bytes per topic forecast for the day after the bus history."""
+    from sluice.operators.forecast import forecast_next_day
+
+    return forecast_next_day(_bus(spark, tables_dir))
