@@ -12,4 +12,12 @@ Every job is a Spark plan over DataFrames. The package is split by role:
 * ``sluice.plans`` - end-to-end jobs over a folder of input tables, one function per job.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Ship the package's UDF code with each task instead of importing it on the workers, so jobs run on
+# executors where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -72,3 +72,9 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Total bytes under a path (one metadata call)."""
+    fs, p = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())

@@ -87,26 +87,22 @@ def approx_distinct_payloads(messages: DataFrame, lg_nominal_entries: int = 16)
 def heavy_hitter_payloads(messages: DataFrame, top: int = 20, max_items_tracked: int = 10_000, min_share: float = 0.0075) -> DataFrame:
     """Most frequent payload texts, found with a frequent-items sketch over their content keys.
 
-    One pass builds the sketch and counts all messages; with ``max_items_tracked`` slots the count error is a
+    Pass one builds the sketch and counts all messages; with ``max_items_tracked`` slots the count error is a
     small fraction of the message count. Keys estimated below ``min_share`` of all messages are dropped. The
-    texts of the (at most ``top``) winning keys are then looked up with a broadcast semi-join.
+    winners (at most ``top`` rows) are fetched and pass two looks up their texts with a literal key filter.
     """
     keyed = messages.select(content_key(decode_body("body", "null")).alias("k"))
     summary = keyed.agg(
         F.count(F.lit(1)).alias("n"),
         F.expr(f"approx_top_k(k, {int(top)}, {int(max_items_tracked)})").alias("top"),
-    )
-    winners = (
-        summary.select("n", F.explode("top").alias("e"))
-        .select(F.col("e.item").alias("k"), F.col("e.count").alias("estimated_count"), "n")
-        .where(F.col("k").isNotNull() & (F.col("estimated_count") >= F.col("n") * F.lit(min_share)))
-        .select("k", "estimated_count")
-    )
+    ).first()
+    n, items = summary["n"], summary["top"] or []
+    winners = {e["item"]: e["count"] for e in items if e["item"] is not None and e["count"] >= n * min_share}
     texts = messages.select(decode_body("body", "null").alias("decoded_body")).where(F.col("decoded_body").isNotNull())
-    texts = texts.withColumn("k", content_key("decoded_body"))
-    # At most ``top`` keys: a bounded table, broadcast to every task.
-    found = texts.join(F.broadcast(winners.select("k")), "k", "left_semi").groupBy("k").agg(F.first("decoded_body").alias("decoded_body"))
-    return found.join(F.broadcast(winners), "k").select("decoded_body", F.col("estimated_count").cast("bigint"))
+    texts = texts.withColumn("k", content_key("decoded_body")).where(F.col("k").isin(list(winners)))
+    counts = F.create_map(*[F.lit(x) for kv in winners.items() for x in kv]) if winners else F.create_map().cast("map<string,bigint>")
+    found = texts.groupBy("k").agg(F.first("decoded_body").alias("decoded_body"))
+    return found.select("decoded_body", counts[F.col("k")].cast("bigint").alias("estimated_count"))
 
 
 def largest_payloads(messages: DataFrame, top: int = 10) -> DataFrame:

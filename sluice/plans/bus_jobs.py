@@ -13,8 +13,12 @@ from sluice.plans.sql_common import DECODED_BUS_DUCKDB
 from sluice.sources.tables import read_table
 
 
-def _bus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "bus_messages")
+POSITION = ["topic", "partition", "offset"]
+
+
+def _bus(spark: SparkSession, tables_dir: str, *columns: str, spread: bool = True) -> DataFrame:
+    """The bus table, reduced to ``columns`` when given; spread over all cores when it is small."""
+    return read_table(spark, tables_dir, "bus_messages", spread=spread, columns=list(columns) or None)
 
 
 # --- decoding -----------------------------------------------------------------------------------------------
@@ -34,7 +38,7 @@ SELECT_PAYLOAD_SQL = f"SELECT decoded_text AS decoded_body FROM ({DECODED_BUS_DU
 
 def select_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Only the decoded payload of every message, duplicates kept."""
-    return select_op(decode_op(_bus(spark, tables_dir), on_error="null"))
+    return select_op(decode_op(_bus(spark, tables_dir, "body"), on_error="null"))
 
 
 # --- traffic and sizes -------------------------------------------------------------------------------------
@@ -49,7 +53,7 @@ ORDER BY deliveries DESC, partition_key LIMIT 10
 
 def hot_partition_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten partition keys carrying most deliveries, with their share of all traffic."""
-    return br.hot_partition_keys(_bus(spark, tables_dir))
+    return br.hot_partition_keys(_bus(spark, tables_dir, "partition_key", spread=False))
 
 
 PAYLOAD_SIZE_STATS_SQL = f"""
@@ -62,22 +66,22 @@ FROM (SELECT topic, octet_length(encode(decoded_text)) AS n FROM ({DECODED_BUS_D
 
 def payload_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload size statistics per topic, with counts per packing header class."""
-    return br.payload_size_stats(_bus(spark, tables_dir))
+    return br.payload_size_stats(_bus(spark, tables_dir, "topic", "body"))
 
 
 def payload_size_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50/p90/p99 of decoded payload size per topic."""
-    return br.payload_size_percentiles(_bus(spark, tables_dir))
+    return br.payload_size_percentiles(_bus(spark, tables_dir, "topic", "body"))
 
 
 def approx_distinct_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct payload texts per topic and UTC day."""
-    return br.approx_distinct_payloads(_bus(spark, tables_dir))
+    return br.approx_distinct_payloads(_bus(spark, tables_dir, "topic", "enqueued_time", "body"))
 
 
 def heavy_hitter_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequent payload texts, from a frequent-items sketch."""
-    return br.heavy_hitter_payloads(_bus(spark, tables_dir))
+    return br.heavy_hitter_payloads(_bus(spark, tables_dir, "body"))
 
 
 LARGEST_PAYLOADS_SQL = f"""
@@ -91,7 +95,7 @@ ORDER BY payload_bytes DESC, topic, "partition", "offset" LIMIT 10
 
 def largest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest decodable payloads, one per bus position."""
-    return br.largest_payloads(_bus(spark, tables_dir))
+    return br.largest_payloads(_bus(spark, tables_dir, *POSITION, "body"))
 
 
 REDELIVERED_MESSAGES_SQL = """
@@ -101,46 +105,46 @@ SELECT topic, "partition", "offset", count(*) AS deliveries FROM bus_messages GR
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bus positions delivered more than once."""
-    return br.redelivered_messages(_bus(spark, tables_dir))
+    return br.redelivered_messages(_bus(spark, tables_dir, *POSITION, spread=False))
 
 
 # --- validation -----------------------------------------------------------------------------------------------
 
 def message_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries and distinct positions per topic and validation outcome."""
-    return va.message_error_summary(_bus(spark, tables_dir))
+    return va.message_error_summary(_bus(spark, tables_dir, *POSITION, "body"))
 
 
 # --- payload extraction ---------------------------------------------------------------------------------------
 
 def explode_purchase_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per purchase in customer-event payloads."""
-    return pj.explode_purchase_history(_bus(spark, tables_dir))
+    return pj.explode_purchase_history(_bus(spark, tables_dir, *POSITION, "body"))
 
 
 def order_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-tracking entries and payloads per status."""
-    return pj.order_status_counts(_bus(spark, tables_dir))
+    return pj.order_status_counts(_bus(spark, tables_dir, *POSITION, "body"))
 
 
 def sensor_readings_from_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed sensor readings with event time."""
-    return pj.sensor_readings(_bus(spark, tables_dir))
+    return pj.sensor_readings(_bus(spark, tables_dir, *POSITION, "partition_key", "enqueued_time", "body"))
 
 
 def late_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor readings that reached the bus more than an hour after they were taken."""
-    return pj.late_sensor_readings(pj.sensor_readings(_bus(spark, tables_dir)))
+    return pj.late_sensor_readings(pj.sensor_readings(_bus(spark, tables_dir, *POSITION, "partition_key", "enqueued_time", "body")))
 
 
 def sensor_minute_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-sensor, per-minute averages of temperature and humidity over event time."""
-    return pj.sensor_minute_averages(pj.sensor_readings(_bus(spark, tables_dir)))
+    return pj.sensor_minute_averages(pj.sensor_readings(_bus(spark, tables_dir, *POSITION, "partition_key", "enqueued_time", "body")))
 
 
 def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level field profile of the JSON payloads per topic."""
-    return pj.payload_field_profile(_bus(spark, tables_dir))
+    return pj.payload_field_profile(_bus(spark, tables_dir, *POSITION, "body"))
 
 
 
@@ -148,4 +152,4 @@ def forecast_ingest_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly messages and payload bytes per topic forecast for the day after the bus history."""
     from sluice.operators.forecast import forecast_next_day
 
-    return forecast_next_day(_bus(spark, tables_dir))
+    return forecast_next_day(_bus(spark, tables_dir, "topic", "enqueued_time", "body"))

@@ -271,3 +271,20 @@ def merge_new_payloads_by_key(spark: SparkSession, tables_dir: str) -> DataFrame
         inflate_text("compressed_decoded_body").alias("decompressed_decoded_body"),
         (F.col("batch_id") == 1).alias("is_new"),
     )
+
+
+def codec_comparison(spark: SparkSession, tables_dir: str, codecs: tuple[str, ...] = ("none", "snappy", "lz4", "gzip", "zstd")) -> DataFrame:
+    """Store the plain archive once per Parquet codec and report data files, stored bytes and the saving
+    against the uncompressed copy, from a metadata-only listing of what was written."""
+    run = run_folder(spark, "codecs")
+    plain = _t(spark, tables_dir, "plain_archive").select("batch_id", "decoded_body")
+    for codec in codecs:
+        sk.write_batch_directories(plain, f"{run}/codec={codec}", codec)
+    files = list_files(spark, run).where(F.col("path").endswith(".parquet"))
+    per_codec = files.select(F.regexp_extract("path", r"/codec=([a-z0-9]+)/", 1).alias("codec"), "length").groupBy("codec").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes")
+    )
+    uncompressed = per_codec.where(F.col("codec") == "none").agg(F.max("bytes")).scalar()
+    return per_codec.withColumn("uncompressed_bytes", uncompressed).select(
+        "codec", "files", "bytes", percent_saved("uncompressed_bytes", "bytes").alias("percent_saved")
+    )

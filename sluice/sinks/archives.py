@@ -40,11 +40,13 @@ def _check_codec(codec: str) -> str:
 def write_batch_directories(df: DataFrame, root: str, codec: str = "zstd") -> None:
     """Write rows carrying ``batch_id`` into ``<root>/batch_id=<n>``, replacing only the batches present.
 
-    Rows are not shuffled by batch: each task writes the batches it holds, so one very large batch is still
-    written by many tasks in parallel (``compact_batch_directories`` merges small files later).
+    Rows are range-partitioned on (batch_id, row hash): neighbouring small batches share a task, so each
+    directory gets few files, while one very large batch spans several tasks and is still written in parallel.
     """
+    payload = [c for c in df.columns if c != "batch_id"]
+    clustered = df.repartitionByRange("batch_id", F.xxhash64(*payload).alias("_spread")) if payload else df
     (
-        df.write.mode("overwrite")
+        clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", _check_codec(codec))
         .partitionBy("batch_id")

@@ -3,7 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluice import fs
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+DEFAULT_SPLIT_BYTES = 128 * 1024 * 1024
+
+
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """A stored table, optionally only ``columns`` (projected before anything else, so the scan reads only
+    them). With ``spread``, an input smaller than one wave of file splits is spread over all cores.
+
+    A small Parquet file written as one row group scans as a single task, so decoding and parsing would use
+    one core. Below ``parallelism x split size`` bytes the input may have fewer row groups than cores, and the
+    round-robin spread costs at most one wave of reading; larger inputs already scan as many splits and are
+    left as they are, with no shuffle.
+
+    The optimizer pushes filters through a repartition, which would move expensive filter expressions
+    (decoding, hashing) back into the single scan task. After the spread every row is re-emitted through a
+    one-element ``inline``; filters on its output stay above it, in the spread tasks.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    if columns:
+        df = df.select(*columns)
+    if not spread:
+        return df
+    parallelism = spark.sparkContext.defaultParallelism
+    if parallelism > 1 and fs.size_of(spark, path) < parallelism * DEFAULT_SPLIT_BYTES:
+        spread_rows = df.repartition(parallelism)
+        df = spread_rows.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return df
