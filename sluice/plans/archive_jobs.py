@@ -15,8 +15,9 @@ from sluice.operators.counts import count_by_payload as count_by_payload_op
 from sluice.sources.tables import read_table
 
 
-def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name)
+def _t(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
+    """An input table reduced to ``columns`` (all when none are named) before it is spread over the cores."""
+    return read_table(spark, tables_dir, name, columns=list(columns) or None)
 
 
 # --- counts ----------------------------------------------------------------------------------------------------
@@ -42,7 +43,7 @@ COUNT_BY_PAYLOAD_SQL = "SELECT decoded_body, count(*) AS count FROM plain_archiv
 
 def count_by_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per exact payload text of the plain archive."""
-    return count_by_payload_op(_t(spark, tables_dir, "plain_archive"))
+    return count_by_payload_op(_t(spark, tables_dir, "plain_archive", "decoded_body"))
 
 
 # --- payload projections ----------------------------------------------------------------------------------------
@@ -52,7 +53,7 @@ KEY_PAYLOADS_SQL = "SELECT batch_id, decoded_body, md5(decoded_body) AS md5_key
 
 def key_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain archive rows with their content key."""
-    return pl.key_payloads(_t(spark, tables_dir, "plain_archive").select("batch_id", "decoded_body"))
+    return pl.key_payloads(_t(spark, tables_dir, "plain_archive", "batch_id", "decoded_body"))
 
 
 PACK_PAYLOADS_SQL = """
@@ -76,7 +77,7 @@ def unpack_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deflate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain archive rows with their base64 zlib payload."""
-    return pl.deflate_payloads(_t(spark, tables_dir, "plain_archive").select("batch_id", "decoded_body"))
+    return pl.deflate_payloads(_t(spark, tables_dir, "plain_archive", "batch_id", "decoded_body"))
 
 
 def inflate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +124,7 @@ GROUP BY 1
 
 def packing_overhead(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes the packed layout adds per header class."""
-    return ar.packing_overhead(_t(spark, tables_dir, "plain_archive"))
+    return ar.packing_overhead(_t(spark, tables_dir, "plain_archive", "decoded_body"))
 
 
 DEDUP_PAYLOADS_BY_KEY_SQL = """
@@ -140,19 +141,19 @@ def dedup_payloads_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_archive_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch-by-batch comparison of the plain and packed archives."""
-    return ar.reconcile_archive_layouts(_t(spark, tables_dir, "plain_archive"), _t(spark, tables_dir, "packed_archive"))
+    return ar.reconcile_archive_layouts(_t(spark, tables_dir, "plain_archive", "batch_id", "decoded_body"), _t(spark, tables_dir, "packed_archive", "batch_id", "decoded_body"))
 
 
 def compare_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain and packed archives side by side, with stored bytes from the file listing."""
     return ar.compare_layouts(
-        _t(spark, tables_dir, "plain_archive"), _t(spark, tables_dir, "packed_archive"), _t(spark, tables_dir, "stored_files")
+        _t(spark, tables_dir, "plain_archive", "batch_id", "decoded_body"), _t(spark, tables_dir, "packed_archive", "batch_id", "decoded_body"), _t(spark, tables_dir, "stored_files", "path", "length")
     )
 
 
 def validate_packed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed packed values with the reason."""
-    return va.validate_packed_frames(_t(spark, tables_dir, "packed_archive"))
+    return va.validate_packed_frames(_t(spark, tables_dir, "packed_archive", "batch_id", "decoded_body"))
 
 
 def verify_keyed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,7 +237,7 @@ WHERE m.mark IS NULL OR b."offset" >= m.mark
 
 def pending_after_checkpoint(spark: SparkSession, tables_dir: str, query_name: str = "capture-archive") -> DataFrame:
     """Messages a restarted capture must process."""
-    return ck.pending_after_checkpoint(_t(spark, tables_dir, "bus_messages"), _t(spark, tables_dir, "stream_checkpoints"), query_name)
+    return ck.pending_after_checkpoint(_t(spark, tables_dir, "bus_messages", "topic", "partition", "offset", "enqueued_time"), _t(spark, tables_dir, "stream_checkpoints"), query_name)
 
 
 CONSUMER_LAG_BY_PARTITION_SQL = """
@@ -256,7 +257,7 @@ FROM parts p LEFT JOIN marks m USING (query_name, topic, "partition")
 
 def consumer_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lag of each capture query per partition."""
-    return ck.consumer_lag_by_partition(_t(spark, tables_dir, "bus_messages"), _t(spark, tables_dir, "stream_checkpoints"))
+    return ck.consumer_lag_by_partition(_t(spark, tables_dir, "bus_messages", "topic", "partition", "offset", "enqueued_time"), _t(spark, tables_dir, "stream_checkpoints"))
 
 
 BATCH_OF_MESSAGE_SQL = """
@@ -270,7 +271,7 @@ LEFT JOIN stream_checkpoints c ON c.query_name = q.query_name AND c.topic = b.to
 
 def batch_of_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which checkpoint batch of each capture query covered each message."""
-    return ck.batch_of_message(_t(spark, tables_dir, "bus_messages"), _t(spark, tables_dir, "stream_checkpoints"))
+    return ck.batch_of_message(_t(spark, tables_dir, "bus_messages", "topic", "partition", "offset"), _t(spark, tables_dir, "stream_checkpoints"))
 
 
 def train_compression_dictionary(spark: SparkSession, tables_dir: str, max_bytes: int = 16_384) -> DataFrame:

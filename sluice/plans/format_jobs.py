@@ -18,8 +18,9 @@ from sluice.sources import archives as src
 from sluice.sources.tables import read_table
 
 
-def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name)
+def _t(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
+    """An input table reduced to ``columns`` (all when none are named) before it is spread over the cores."""
+    return read_table(spark, tables_dir, name, columns=list(columns) or None)
 
 
 def store_keyed_archive(keyed: DataFrame, root: str) -> None:
@@ -75,7 +76,7 @@ FROM (SELECT decoded_text AS t, octet_length(encode(decoded_text)) AS n FROM ({D
 def write_packed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode bus messages, pack every payload and store the frames as zstd Parquet; read back."""
     target = run_folder(spark, "packed") + "/packed"
-    bus = _t(spark, tables_dir, "bus_messages")
+    bus = _t(spark, tables_dir, "bus_messages", "body")
     frames = bus.select(pack_frame(decode_body("body", "null")).alias("decoded_body"))
     frames.write.mode("overwrite").option("compression", "zstd").parquet(target)
     return spark.read.schema("decoded_body binary").parquet(target)
@@ -85,14 +86,14 @@ def write_packed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store plain archive rows as JSON lines with explicit nulls; read back with a declared schema."""
     target = run_folder(spark, "jsonl") + "/lines"
-    sk.write_json_lines(_t(spark, tables_dir, "plain_archive").select("batch_id", "decoded_body"), target)
+    sk.write_json_lines(_t(spark, tables_dir, "plain_archive", "batch_id", "decoded_body"), target)
     return src.scan_json_lines(spark, target, "batch_id bigint, decoded_body string")
 
 
 def write_keyed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store non-null plain payloads deflated beside their MD5 as gzip JSON lines; read back and inflate."""
     target = run_folder(spark, "keyed") + "/keyed"
-    sk.write_keyed_archive(_t(spark, tables_dir, "plain_archive"), target, level=9)
+    sk.write_keyed_archive(_t(spark, tables_dir, "plain_archive", "decoded_body"), target, level=9)
     back = src.scan_gzip_json(spark, target)
     return back.select("md5_hash_decoded_body", "compressed_decoded_body", inflate_text("compressed_decoded_body").alias("decompressed_decoded_body"))
 
@@ -110,7 +111,7 @@ def scan_gzip_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_compressed_csv(spark: SparkSession, tables_dir: str, compression: str = "gzip") -> DataFrame:
     """Write the plain archive as compressed CSV with a header and read it back by header name."""
     target = run_folder(spark, "csv") + "/csv"
-    sk.write_compressed_csv(_t(spark, tables_dir, "plain_archive").select("decoded_body", "batch_id"), target, compression)
+    sk.write_compressed_csv(_t(spark, tables_dir, "plain_archive", "decoded_body", "batch_id"), target, compression)
     return src.scan_compressed_csv(spark, target, {"batch_id": "bigint", "decoded_body": "string"})
 
 
@@ -191,8 +192,8 @@ def gzip_json_savings(spark: SparkSession, tables_dir: str, level: int = 9) -> D
 def store_archives(spark: SparkSession, tables_dir: str, run: str) -> dict[str, str]:
     """Store the plain, packed and keyed archive tables in their layouts under ``run``; returns the roots."""
     roots = {"plain": f"{run}/plain", "packed": f"{run}/packed", "keyed": f"{run}/keyed"}
-    sk.write_batch_directories(_t(spark, tables_dir, "plain_archive").select("batch_id", "decoded_body"), roots["plain"])
-    sk.write_batch_directories(_t(spark, tables_dir, "packed_archive").select("batch_id", "decoded_body"), roots["packed"])
+    sk.write_batch_directories(_t(spark, tables_dir, "plain_archive", "batch_id", "decoded_body"), roots["plain"])
+    sk.write_batch_directories(_t(spark, tables_dir, "packed_archive", "batch_id", "decoded_body"), roots["packed"])
     store_keyed_archive(_t(spark, tables_dir, "keyed_archive"), roots["keyed"])
     return roots
 
@@ -212,7 +213,7 @@ def restore_and_group_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     a Parquet result table with the counts (returned as read back)."""
     run = run_folder(spark, "groupcount")
     root = f"{run}/packed"
-    sk.write_batch_directories(_t(spark, tables_dir, "packed_archive").select("batch_id", "decoded_body"), root)
+    sk.write_batch_directories(_t(spark, tables_dir, "packed_archive", "batch_id", "decoded_body"), root)
     frames = src.scan_parquet_archive(spark, root, src.PACKED_SCHEMA)
     checked = frames.select("batch_id", "decoded_body", frame_problem("decoded_body").alias("problem"))
     checked.where(F.col("problem").isNotNull()).select("batch_id", "problem", hex_upper("decoded_body").alias("value_hex")).write.mode(
@@ -247,7 +248,7 @@ def compact_archive(spark: SparkSession, tables_dir: str, target_file_bytes: int
 def append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append even batches, then odd batches, to a table path that does not exist yet; read back."""
     target = run_folder(spark, "append") + "/table"
-    plain = _t(spark, tables_dir, "plain_archive").select("batch_id", "decoded_body")
+    plain = _t(spark, tables_dir, "plain_archive", "batch_id", "decoded_body")
     sk.append_table(plain.where(F.col("batch_id") % 2 == 0), target)
     sk.append_table(plain.where(F.col("batch_id") % 2 != 0), target)
     return spark.read.parquet(target)
@@ -259,7 +260,7 @@ def merge_new_payloads_by_key(spark: SparkSession, tables_dir: str) -> DataFrame
     existing = _t(spark, tables_dir, "keyed_archive").select("compressed_decoded_body", "md5_hash_decoded_body")
     sk.write_json_lines(existing, f"{root}/batch_id=0", compression="gzip")
     table = spark.read.schema("compressed_decoded_body string, md5_hash_decoded_body string, batch_id bigint").json(root)
-    texts = _t(spark, tables_dir, "plain_archive").where(F.col("decoded_body").isNotNull()).select("decoded_body").distinct()
+    texts = _t(spark, tables_dir, "plain_archive", "decoded_body").where(F.col("decoded_body").isNotNull()).select("decoded_body").distinct()
     candidates = sk.keyed_rows(texts)
     mt.insert_new_by_key(
         table, candidates, "md5_hash_decoded_body", "md5_hash_decoded_body", f"{root}/batch_id=1",
@@ -277,7 +278,7 @@ def codec_comparison(spark: SparkSession, tables_dir: str, codecs: tuple[str, ..
     """Store the plain archive once per Parquet codec and report data files, stored bytes and the saving
     against the uncompressed copy, from a metadata-only listing of what was written."""
     run = run_folder(spark, "codecs")
-    plain = _t(spark, tables_dir, "plain_archive").select("batch_id", "decoded_body")
+    plain = _t(spark, tables_dir, "plain_archive", "batch_id", "decoded_body")
     for codec in codecs:
         sk.write_batch_directories(plain, f"{run}/codec={codec}", codec)
     files = list_files(spark, run).where(F.col("path").endswith(".parquet"))
