@@ -5,9 +5,8 @@
 * ``number_rows`` gives rows a dense 0-based position without moving them to one task: each Spark partition
   counts its rows, the (one row per partition) counts become start offsets, and every row adds its position
   inside its partition.
-* ``next_fit_batches`` assigns send batches inside each round by next-fit packing under a byte cap. Next-fit
-  is sequential within a round, so each round is handled by one task in order; rounds are producer rounds,
-  bounded by the producer's round size.
+* ``next_fit_batches`` (from ``sluice.operators.next_fit``) assigns send batches inside each round by next-fit
+  packing under a byte cap, exactly, with large rounds split over several tasks.
 * ``publish_rounds`` sends one round at a time to the bus and pauses ``60 * round size / target rate``
   seconds after each, so the rate never exceeds the target. Errors propagate and stop publishing.
 """
@@ -17,13 +16,11 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sluice.functions import encode_body
+from sluice.operators.next_fit import next_fit_batches
 
 DEFAULT_EVENTS_PER_ROUND = 1_000
 DEFAULT_TARGET_PER_MINUTE = 100_000
@@ -61,38 +58,6 @@ def _running():
     return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _next_fit(sizes: np.ndarray, cap: int) -> np.ndarray:
-    out = np.empty(len(sizes), dtype=np.int32)
-    batch, fill = 0, 0
-    for i, s in enumerate(sizes):
-        if s > cap:
-            raise ValueError(f"message of {int(s)} bytes exceeds the {cap}-byte batch limit")
-        if fill + s > cap:
-            batch, fill = batch + 1, 0
-        fill += s
-        out[i] = batch
-    return out
-
-
-def next_fit_batches(df: DataFrame, group: list[str], order: list[str], size: str, max_bytes: int = DEFAULT_MAX_BYTES, out: str = "send_batch") -> DataFrame:
-    """Number send batches from 0 within each group by next-fit packing of ``size`` under ``max_bytes``.
-
-    A message that would push the current batch over the cap closes it and opens the next; a message larger
-    than the cap fails the job.
-    """
-    if df.where(F.col(size) > F.lit(max_bytes)).limit(1).count():
-        raise ValueError(f"a message exceeds the {max_bytes}-byte batch limit")
-    schema = T.StructType([*df.schema.fields, T.StructField(out, T.IntegerType())])
-    names = list(schema.fieldNames())
-
-    def assign(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        pdf[out] = _next_fit(pdf[size].to_numpy(dtype=np.int64), max_bytes)
-        return pdf[names]
-
-    return df.groupBy(*group).applyInPandas(assign, schema)
-
-
 def publish_rounds(
     rounds: DataFrame,
     round_column: str,

@@ -197,3 +197,22 @@ def test_guards(spark, tmp):
 def test_missing_connector_raises(spark):
     with pytest.raises(Exception):
         read_bus_stream(spark, "kafka", options={"subscribe": "t", "kafka.bootstrap.servers": "localhost:1"})
+
+
+@pytest.mark.parametrize("seed, cap", [(1, 10), (2, 50), (3, 1000)])
+def test_next_fit_across_chunks_matches_sequential(spark, seed, cap):
+    import random
+
+    from pyref import next_fit
+
+    rng = random.Random(seed)
+    rows = [("hot", i, rng.randint(1, cap)) for i in range(400)]
+    rows += [(f"g{g}", i, rng.randint(1, cap)) for g in range(12) for i in range(rng.randint(1, 15))]
+    df = spark.createDataFrame(rows, "g string, i int, s bigint")
+    got = {(r.g, r.i): r.send_batch for r in pb.next_fit_batches(df, ["g"], ["i"], "s", cap, chunks=9).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        items = sorted((i, s) for gg, i, s in rows if gg == g)
+        for (i, _), b in zip(items, next_fit([s for _, s in items], cap)):
+            want[(g, i)] = b
+    assert got == want
