@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.operators import bus_reports as br
 from sluice.operators import payload_json as pj
@@ -16,9 +17,10 @@ from sluice.sources.tables import read_table
 POSITION = ["topic", "partition", "offset"]
 
 
-def _bus(spark: SparkSession, tables_dir: str, *columns: str, spread: bool = True) -> DataFrame:
-    """The bus table, reduced to ``columns`` when given; spread over all cores when it is small."""
-    return read_table(spark, tables_dir, "bus_messages", spread=spread, columns=list(columns) or None)
+def _bus(spark: SparkSession, tables_dir: str, *columns: str, spread: bool = True, topic: str | None = None) -> DataFrame:
+    """The bus table, reduced to ``columns`` and one ``topic`` when given; spread over all cores when small."""
+    where = F.col("topic") == F.lit(topic) if topic else None
+    return read_table(spark, tables_dir, "bus_messages", spread=spread, columns=list(columns) or None, where=where)
 
 
 # --- decoding -----------------------------------------------------------------------------------------------
@@ -119,27 +121,27 @@ def message_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_purchase_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per purchase in customer-event payloads."""
-    return pj.explode_purchase_history(_bus(spark, tables_dir, *POSITION, "body"))
+    return pj.explode_purchase_history(_bus(spark, tables_dir, *POSITION, "body", topic=pj.CUSTOMER_TOPIC))
 
 
 def order_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-tracking entries and payloads per status."""
-    return pj.order_status_counts(_bus(spark, tables_dir, *POSITION, "body"))
+    return pj.order_status_counts(_bus(spark, tables_dir, *POSITION, "body", topic=pj.CUSTOMER_TOPIC))
 
 
 def sensor_readings_from_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed sensor readings with event time."""
-    return pj.sensor_readings(_bus(spark, tables_dir, *POSITION, "partition_key", "enqueued_time", "body"))
+    return pj.sensor_readings(_bus(spark, tables_dir, *POSITION, "partition_key", "enqueued_time", "body", topic=pj.SENSOR_TOPIC))
 
 
 def late_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor readings that reached the bus more than an hour after they were taken."""
-    return pj.late_sensor_readings(pj.sensor_readings(_bus(spark, tables_dir, *POSITION, "partition_key", "enqueued_time", "body")))
+    return pj.late_sensor_readings(pj.sensor_readings(_bus(spark, tables_dir, *POSITION, "partition_key", "enqueued_time", "body", topic=pj.SENSOR_TOPIC)))
 
 
 def sensor_minute_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-sensor, per-minute averages of temperature and humidity over event time."""
-    return pj.sensor_minute_averages(pj.sensor_readings(_bus(spark, tables_dir, *POSITION, "partition_key", "enqueued_time", "body")))
+    return pj.sensor_minute_averages(pj.sensor_readings(_bus(spark, tables_dir, *POSITION, "partition_key", "enqueued_time", "body", topic=pj.SENSOR_TOPIC)))
 
 
 def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

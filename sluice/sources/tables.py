@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import fs
@@ -10,9 +10,17 @@ from sluice import fs
 DEFAULT_SPLIT_BYTES = 128 * 1024 * 1024
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True, columns: list[str] | None = None) -> DataFrame:
-    """A stored table, optionally only ``columns`` (projected before anything else, so the scan reads only
-    them). With ``spread``, an input smaller than one wave of file splits is spread over all cores.
+def read_table(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    spread: bool = True,
+    columns: list[str] | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """A stored table, optionally filtered by ``where`` and reduced to ``columns``; both are applied first,
+    so the scan receives the pushed filter and reads only those columns. With ``spread``, an input smaller
+    than one wave of file splits is spread over all cores.
 
     A small Parquet file written as one row group scans as a single task, so decoding and parsing would use
     one core. Below ``parallelism x split size`` bytes the input may have fewer row groups than cores, and the
@@ -25,6 +33,8 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True, c
     """
     path = f"{root.rstrip('/')}/{name}.parquet"
     df = spark.read.parquet(path)
+    if where is not None:
+        df = df.where(where)
     if columns:
         df = df.select(*columns)
     if not spread:
