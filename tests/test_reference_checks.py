@@ -16,6 +16,21 @@ from sluice.plans import publish_jobs as pj
 from sluice.plans import stream_jobs as sj
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def small_dir(request, data_dir):
+    """Each check runs on the sf0.01 tables and on the small copy with nulls, repeated rows and repeated keys."""
+    import os
+
+    return os.path.join(data_dir, request.param)
+
+
+@pytest.fixture(scope="module")
+def con(small_dir):
+    from oracle import duck
+
+    return duck(small_dir)
+
+
 @pytest.fixture(scope="module")
 def bus(con):
     return con.sql('SELECT topic, "partition", "offset", enqueued_time, partition_key, body FROM bus_messages').fetchall()
