@@ -15,9 +15,10 @@ from sluice.operators.counts import count_by_payload as count_by_payload_op
 from sluice.sources.tables import read_table
 
 
-def _t(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
-    """An input table reduced to ``columns`` (all when none are named) before it is spread over the cores."""
-    return read_table(spark, tables_dir, name, columns=list(columns) or None)
+def _t(spark: SparkSession, tables_dir: str, name: str, *columns: str, spread: bool = False) -> DataFrame:
+    """An input table reduced to ``columns`` (all when none are named). Jobs with heavy per-row work (zlib,
+    JSON checks, decoding) ask for ``spread`` so that a small input still uses every core."""
+    return read_table(spark, tables_dir, name, spread=spread, columns=list(columns) or None)
 
 
 # --- counts ----------------------------------------------------------------------------------------------------
@@ -77,17 +78,17 @@ def unpack_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deflate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain archive rows with their base64 zlib payload."""
-    return pl.deflate_payloads(_t(spark, tables_dir, "plain_archive", "batch_id", "decoded_body"))
+    return pl.deflate_payloads(_t(spark, tables_dir, "plain_archive", "batch_id", "decoded_body", spread=True))
 
 
 def inflate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed archive rows with their inflated text."""
-    return pl.inflate_payloads(_t(spark, tables_dir, "keyed_archive"))
+    return pl.inflate_payloads(_t(spark, tables_dir, "keyed_archive", spread=True))
 
 
 def restore_keyed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed archive rows as (file, stored key, restored text)."""
-    keyed = _t(spark, tables_dir, "keyed_archive")
+    keyed = _t(spark, tables_dir, "keyed_archive", spread=True)
     return keyed.select("archive_file", "md5_hash_decoded_body", inflate_text("compressed_decoded_body").alias("decompressed_decoded_body"))
 
 
@@ -103,7 +104,7 @@ def union_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain, packed (unpacked) and keyed (inflated) archives concatenated by column name."""
     plain = _t(spark, tables_dir, "plain_archive")
     packed = pl.unpack_payloads(_t(spark, tables_dir, "packed_archive"), on_error="null")
-    keyed = _t(spark, tables_dir, "keyed_archive").select(
+    keyed = _t(spark, tables_dir, "keyed_archive", spread=True).select(
         "archive_file", "md5_hash_decoded_body", inflate_text("compressed_decoded_body").alias("decoded_body")
     )
     out = plain.unionByName(packed, allowMissingColumns=True).unionByName(keyed, allowMissingColumns=True)
@@ -158,7 +159,7 @@ def validate_packed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def verify_keyed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed rows that do not restore or whose key does not match."""
-    return va.verify_keyed_archive(_t(spark, tables_dir, "keyed_archive"))
+    return va.verify_keyed_archive(_t(spark, tables_dir, "keyed_archive", spread=True))
 
 
 def validate_customer_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +281,7 @@ def train_compression_dictionary(spark: SparkSession, tables_dir: str, max_bytes
     from sluice.operators import dictionary as dc
     from sluice.session import run_folder
 
-    plain = _t(spark, tables_dir, "plain_archive")
+    plain = _t(spark, tables_dir, "plain_archive", "decoded_body", spread=True)
     dictionary = dc.build_dictionary(dc.frequent_shingles(plain), max_bytes)
     run = run_folder(spark, "dictionary")
     spark.createDataFrame([(bytearray(dictionary),)], "dictionary binary").write.mode("overwrite").parquet(f"{run}/dictionary")

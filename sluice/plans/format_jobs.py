@@ -18,9 +18,10 @@ from sluice.sources import archives as src
 from sluice.sources.tables import read_table
 
 
-def _t(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
-    """An input table reduced to ``columns`` (all when none are named) before it is spread over the cores."""
-    return read_table(spark, tables_dir, name, columns=list(columns) or None)
+def _t(spark: SparkSession, tables_dir: str, name: str, *columns: str, spread: bool = False) -> DataFrame:
+    """An input table reduced to ``columns`` (all when none are named). Jobs with heavy per-row work (zlib,
+    JSON checks, decoding) ask for ``spread`` so that a small input still uses every core."""
+    return read_table(spark, tables_dir, name, spread=spread, columns=list(columns) or None)
 
 
 def store_keyed_archive(keyed: DataFrame, root: str) -> None:
@@ -76,7 +77,7 @@ FROM (SELECT decoded_text AS t, octet_length(encode(decoded_text)) AS n FROM ({D
 def write_packed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode bus messages, pack every payload and store the frames as zstd Parquet; read back."""
     target = run_folder(spark, "packed") + "/packed"
-    bus = _t(spark, tables_dir, "bus_messages", "body")
+    bus = _t(spark, tables_dir, "bus_messages", "body", spread=True)
     frames = bus.select(pack_frame(decode_body("body", "null")).alias("decoded_body"))
     frames.write.mode("overwrite").option("compression", "zstd").parquet(target)
     return spark.read.schema("decoded_body binary").parquet(target)
@@ -93,7 +94,7 @@ def write_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_keyed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store non-null plain payloads deflated beside their MD5 as gzip JSON lines; read back and inflate."""
     target = run_folder(spark, "keyed") + "/keyed"
-    sk.write_keyed_archive(_t(spark, tables_dir, "plain_archive", "decoded_body"), target, level=9)
+    sk.write_keyed_archive(_t(spark, tables_dir, "plain_archive", "decoded_body", spread=True), target, level=9)
     back = src.scan_gzip_json(spark, target)
     return back.select("md5_hash_decoded_body", "compressed_decoded_body", inflate_text("compressed_decoded_body").alias("decompressed_decoded_body"))
 
@@ -118,7 +119,7 @@ def scan_compressed_csv(spark: SparkSession, tables_dir: str, compression: str =
 def scan_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines parsed as JSON objects; the payload field is kept and malformed lines set aside."""
     run = run_folder(spark, "scanjson")
-    classified = jl.classify_lines(_t(spark, tables_dir, "landed_json_lines"))
+    classified = jl.classify_lines(_t(spark, tables_dir, "landed_json_lines", spread=True))
     classified = classified.persist()
     jl.rejected_lines(classified).write.mode("overwrite").parquet(f"{run}/rejected")
     objects = jl.object_lines(classified)
@@ -132,7 +133,7 @@ def transcode_json_to_parquet(spark: SparkSession, tables_dir: str, codec: str =
     """Landed JSON object lines to typed Parquet (columns inferred over all objects), target replaced."""
     sk._check_codec(codec)
     run = run_folder(spark, "transcode")
-    classified = jl.classify_lines(_t(spark, tables_dir, "landed_json_lines")).persist()
+    classified = jl.classify_lines(_t(spark, tables_dir, "landed_json_lines", spread=True)).persist()
     jl.rejected_lines(classified).write.mode("overwrite").parquet(f"{run}/rejected")
     objects = jl.object_lines(classified)
     fields = jl.infer_fields(objects)
@@ -260,7 +261,7 @@ def merge_new_payloads_by_key(spark: SparkSession, tables_dir: str) -> DataFrame
     existing = _t(spark, tables_dir, "keyed_archive").select("compressed_decoded_body", "md5_hash_decoded_body")
     sk.write_json_lines(existing, f"{root}/batch_id=0", compression="gzip")
     table = spark.read.schema("compressed_decoded_body string, md5_hash_decoded_body string, batch_id bigint").json(root)
-    texts = _t(spark, tables_dir, "plain_archive", "decoded_body").where(F.col("decoded_body").isNotNull()).select("decoded_body").distinct()
+    texts = _t(spark, tables_dir, "plain_archive", "decoded_body", spread=True).where(F.col("decoded_body").isNotNull()).select("decoded_body").distinct()
     candidates = sk.keyed_rows(texts)
     mt.insert_new_by_key(
         table, candidates, "md5_hash_decoded_body", "md5_hash_decoded_body", f"{root}/batch_id=1",
