@@ -216,3 +216,29 @@ def test_next_fit_across_chunks_matches_sequential(spark, seed, cap):
         for (i, _), b in zip(items, next_fit([s for _, s in items], cap)):
             want[(g, i)] = b
     assert got == want
+
+
+def test_generated_records_follow_the_event_schema(spark):
+    from sluice.operators.generate import customer_records
+    from sluice.operators.validation import validate_customer_records
+
+    df = customer_records(spark, 300, items_per_record=2, nested_per_record=3, seed=7)
+    assert df.count() == 300
+    assert validate_customer_records(df).count() == 0
+    r = df.first()
+    assert len(r.purchase_history) == 2 and len(r.nested_data) == 3 and len(r.order_tracking) in (2, 3)
+    # The same seed gives the same rows whatever the partitioning; another seed gives other rows.
+    a = sorted(map(str, customer_records(spark, 50, seed=7).repartition(5).collect()))
+    b = sorted(map(str, customer_records(spark, 50, seed=7).coalesce(1).collect()))
+    c = sorted(map(str, customer_records(spark, 50, seed=8).collect()))
+    assert a == b and a != c
+    empty = customer_records(spark, 5, items_per_record=0, nested_per_record=0).collect()
+    assert all(len(x.purchase_history) == 0 and len(x.nested_data) == 0 for x in empty)
+
+
+def test_parse_payloads_with_declared_schema(spark):
+    from sluice.operators.payloads import parse_payloads
+
+    df = spark.createDataFrame([('{"k": 69}',), ('{"k": "x"}',), ("nope",), (None,)], "decoded_body string")
+    got = [r.parsed.k if r.parsed else None for r in parse_payloads(df, "k bigint").collect()]
+    assert got[0] == 69 and got[2] is None and got[3] is None
