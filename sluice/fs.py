@@ -78,3 +78,29 @@ def size_of(spark: SparkSession, path: str) -> int:
     """Total bytes under a path (one metadata call)."""
     fs, p = _fs_and_path(spark, path)
     return int(fs.getContentSummary(p).getLength())
+
+
+def is_smaller_than(spark: SparkSession, path: str, limit: int, max_entries: int = 1000) -> bool:
+    """True when the data under ``path`` totals fewer than ``limit`` bytes.
+
+    A file answers from its status. A folder is walked only while it stays small: more than ``max_entries``
+    entries, or a running total reaching ``limit``, ends the walk with False, so a large table costs a few
+    listing calls, not a full recursive listing.
+    """
+    fs, p = _fs_and_path(spark, path)
+    status = fs.getFileStatus(p)
+    if status.isFile():
+        return status.getLen() < limit
+    total, seen, pending = 0, 0, [p]
+    while pending:
+        for child in fs.listStatus(pending.pop()):
+            seen += 1
+            if seen > max_entries:
+                return False
+            if child.isDirectory():
+                pending.append(child.getPath())
+            else:
+                total += child.getLen()
+                if total >= limit:
+                    return False
+    return True

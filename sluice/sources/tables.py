@@ -40,7 +40,7 @@ def read_table(
     if not spread:
         return df
     parallelism = spark.sparkContext.defaultParallelism
-    if parallelism > 1 and fs.size_of(spark, path) < parallelism * DEFAULT_SPLIT_BYTES:
+    if parallelism > 1 and fs.is_smaller_than(spark, path, parallelism * DEFAULT_SPLIT_BYTES):
         spread_rows = df.repartition(parallelism)
         df = spread_rows.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
     return df
