@@ -15,16 +15,6 @@ from sluice.functions import content_key, decode_body, utc_day, utf8_length
 POSITION = ["topic", "partition", "offset"]
 
 
-def with_text(messages: DataFrame, out: str = "text") -> DataFrame:
-    """Messages with the decoded payload text (null when the body does not decode)."""
-    return messages.withColumn(out, decode_body("body", "null"))
-
-
-def distinct_positions(messages: DataFrame) -> DataFrame:
-    """One row per bus position (topic, partition, offset). Redeliveries are copies, so any row will do."""
-    return messages.dropDuplicates(POSITION)
-
-
 def hot_partition_keys(messages: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` partition keys by deliveries, with their share of all messages (null keys in the total)."""
     total = messages.agg(F.count(F.lit(1))).scalar()

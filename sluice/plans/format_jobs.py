@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions import content_key, decode_body, frame_problem, hex_upper, inflate_text, pack_frame, unpack_frame, utf8_length
+from sluice.functions import decode_body, frame_problem, hex_upper, inflate_text, pack_frame, unpack_frame, utf8_length
 from sluice.operators import json_lines as jl
 from sluice.operators.counts import count_by_payload
 from sluice.operators.storage import list_files, percent_saved

@@ -9,6 +9,7 @@ from sluice.functions import encode_body, utf8_length
 from sluice.session import run_folder
 from sluice.sources.bus import publish_to_bus
 from sluice.sources.tables import read_table
+from sluice.operators.next_fit import next_fit_batches
 from sluice.streaming import publish as pb
 
 REPLAY_TOPIC = "archive-replay"
@@ -26,7 +27,7 @@ def assign_send_batches(spark: SparkSession, tables_dir: str, max_bytes: int = p
     lines = read_table(spark, tables_dir, "landed_json_lines")
     n = utf8_length("line")
     sized = lines.select("file_path", "line_no", (F.lit(4) * F.ceil(n / F.lit(3))).cast("bigint").alias("message_bytes"))
-    return pb.next_fit_batches(sized, ["file_path"], ["line_no"], "message_bytes", max_bytes)
+    return next_fit_batches(sized, ["file_path"], ["line_no"], "message_bytes", max_bytes)
 
 
 def _as_messages(df: DataFrame, topic: str) -> DataFrame:
@@ -79,7 +80,7 @@ def publish_customer_events(
     records = read_table(spark, tables_dir, "customer_records")
     encoded = pb.encode_records(records, exclude=["round_no", "seq_in_round"], keep=["round_no", "seq_in_round"])
     sized = encoded.withColumn("message_bytes", F.octet_length("body"))
-    batched = pb.next_fit_batches(sized, ["round_no"], ["seq_in_round"], "message_bytes", max_bytes).drop("message_bytes")
+    batched = next_fit_batches(sized, ["round_no"], ["seq_in_round"], "message_bytes", max_bytes).drop("message_bytes")
     batched.write.mode("overwrite").partitionBy("round_no").parquet(f"{run}/rounds")
     topic = f"{run}/topic"
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import inflate_text
-from sluice.plans.sql_common import DECODED_BUS_DUCKDB
 from sluice.plans.capture_jobs import land_bus
 from sluice.session import run_folder
 from sluice.sources.archives import scan_gzip_json

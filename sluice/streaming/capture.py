@@ -1,7 +1,7 @@
 """Capture of the message bus into archives with Structured Streaming.
 
-``ArchiveCapture`` decodes every message of a micro-batch once, caches the decoded batch, and writes it to
-each layout under ``<archive_root>/<layout>/batch_id=<n>`` with overwrite:
+``ArchiveCapture`` decodes every message of a micro-batch once (cached when several layouts read it) and
+writes it to each layout under ``<archive_root>/<layout>/batch_id=<n>`` with overwrite:
 
 * an empty micro-batch writes nothing (the emptiness check runs before any write);
 * a replayed batch (after a crash, even between two layout writes) rewrites its own directories, so every
@@ -65,17 +65,22 @@ class ArchiveCapture:
 
     # -- batch writer --------------------------------------------------------------------------------------
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The emptiness check reads at most one raw row and runs before any write.
+        if batch.isEmpty():
+            return
         texts = batch.select(decode_body("body", self.on_error).alias("decoded_body"))
-        texts.persist(StorageLevel.MEMORY_AND_DISK)
+        shared = len(self.layouts) > 1
+        if shared:
+            # Every layout reads the same decoded batch; decode it once.
+            texts.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if texts.isEmpty():
-                return
             for i, layout in enumerate(self.layouts):
                 if i and self.between_writes is not None:
                     self.between_writes(layout, batch_id)
                 self._write_layout(texts, layout, batch_id)
         finally:
-            texts.unpersist()
+            if shared:
+                texts.unpersist()
 
     def _write_layout(self, texts: DataFrame, layout: str, batch_id: int) -> None:
         root = self.layout_root(layout)

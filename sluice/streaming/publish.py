@@ -5,8 +5,6 @@
 * ``number_rows`` gives rows a dense 0-based position without moving them to one task: each Spark partition
   counts its rows, the (one row per partition) counts become start offsets, and every row adds its position
   inside its partition.
-* ``next_fit_batches`` (from ``sluice.operators.next_fit``) assigns send batches inside each round by next-fit
-  packing under a byte cap, exactly, with large rounds split over several tasks.
 * ``publish_rounds`` sends one round at a time to the bus and pauses ``60 * round size / target rate``
   seconds after each, so the rate never exceeds the target. Errors propagate and stop publishing.
 """
@@ -20,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions import encode_body
-from sluice.operators.next_fit import next_fit_batches
 
 DEFAULT_EVENTS_PER_ROUND = 1_000
 DEFAULT_TARGET_PER_MINUTE = 100_000

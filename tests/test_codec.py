@@ -3,7 +3,6 @@ import zlib
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sluice import functions as sf
 

@@ -14,6 +14,7 @@ from sluice.sinks import maintenance as mt
 from sluice.sources import archives as src
 from sluice.sources.bus import BUS_SCHEMA, publish_to_bus, read_bus, read_bus_stream
 from sluice.streaming import bus_streams as bs
+from sluice.operators.next_fit import next_fit_batches
 from sluice.streaming import publish as pb
 from sluice.streaming.capture import ArchiveCapture, CaptureRefused
 
@@ -123,7 +124,7 @@ def test_quarantine_splits_messages(spark, tmp):
 @pytest.mark.parametrize("sizes, cap, want", [([6, 6, 6], 10, [0, 1, 2]), ([5, 5, 1], 10, [0, 0, 1]), ([10, 1, 9], 10, [0, 1, 1])])
 def test_next_fit(spark, sizes, cap, want):
     df = spark.createDataFrame([("r", i, s) for i, s in enumerate(sizes)], "g string, i int, s bigint")
-    got = [r.send_batch for r in pb.next_fit_batches(df, ["g"], ["i"], "s", cap).orderBy("i").collect()]
+    got = [r.send_batch for r in next_fit_batches(df, ["g"], ["i"], "s", cap).orderBy("i").collect()]
     assert got == want
 
 
@@ -209,7 +210,7 @@ def test_next_fit_across_chunks_matches_sequential(spark, seed, cap):
     rows = [("hot", i, rng.randint(1, cap)) for i in range(400)]
     rows += [(f"g{g}", i, rng.randint(1, cap)) for g in range(12) for i in range(rng.randint(1, 15))]
     df = spark.createDataFrame(rows, "g string, i int, s bigint")
-    got = {(r.g, r.i): r.send_batch for r in pb.next_fit_batches(df, ["g"], ["i"], "s", cap, chunks=9).collect()}
+    got = {(r.g, r.i): r.send_batch for r in next_fit_batches(df, ["g"], ["i"], "s", cap, chunks=9).collect()}
     want = {}
     for g in {r[0] for r in rows}:
         items = sorted((i, s) for gg, i, s in rows if gg == g)
