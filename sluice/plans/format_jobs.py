@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions import decode_body, frame_problem, hex_upper, inflate_text, pack_frame, unpack_frame, utf8_length
+from sluice.functions import content_key, decode_body, frame_problem, hex_upper, inflate_text, pack_frame, unpack_frame, utf8_length
 from sluice.operators import json_lines as jl
 from sluice.operators.counts import count_by_payload
 from sluice.operators.storage import list_files, percent_saved
@@ -262,10 +262,11 @@ def merge_new_payloads_by_key(spark: SparkSession, tables_dir: str) -> DataFrame
     sk.write_json_lines(existing, f"{root}/batch_id=0", compression="gzip")
     table = spark.read.schema("compressed_decoded_body string, md5_hash_decoded_body string, batch_id bigint").json(root)
     texts = _t(spark, tables_dir, "plain_archive", "decoded_body", spread=True).where(F.col("decoded_body").isNotNull()).select("decoded_body").distinct()
-    candidates = sk.keyed_rows(texts)
+    candidates = texts.withColumn("md5_hash_decoded_body", content_key("decoded_body"))
     mt.insert_new_by_key(
         table, candidates, "md5_hash_decoded_body", "md5_hash_decoded_body", f"{root}/batch_id=1",
         options={"compression": "gzip", "ignoreNullFields": "false"},
+        build=lambda new: sk.keyed_rows(new),
     )
     back = spark.read.schema("compressed_decoded_body string, md5_hash_decoded_body string, batch_id bigint").json(root)
     return back.select(

@@ -2,7 +2,8 @@
 
 * ``compact_batch_directories`` rewrites every ``batch_id=<n>`` directory of an archive into about
   ``bytes / target`` files in one shuffle, writes the result beside the archive and swaps it in with renames,
-  so readers see the old or the new archive, never a half-rewritten directory.
+  so readers see the old or the new archive, never a half-rewritten directory. The previous files are kept
+  beside the archive for the caller to check and remove.
 * ``insert_new_by_key`` appends only rows whose key is not in the table yet; existing files are not touched.
 * ``merge_counts`` keeps counts in a table hash-partitioned into buckets and rewrites only the buckets that
   the new counts touch (dynamic partition overwrite), never the whole table.
@@ -25,10 +26,10 @@ def compact_batch_directories(
     schema,
     target_file_bytes: int = 134_217_728,
     codec: str = "zstd",
-) -> dict:
+) -> str:
     """Rewrite each batch directory of a Parquet archive into fewer files; rows and values are unchanged.
 
-    Returns file counts before and after per batch as a small dict for reporting.
+    Returns the folder now holding the previous files (``<root>.replaced-<id>``); it is not removed here.
     """
     root = root.rstrip("/")
     files = list_files(spark, root)
@@ -54,22 +55,34 @@ def compact_batch_directories(
         .partitionBy("batch_id")
         .parquet(staged)
     )
-    before = {r["batch_id"]: r["files"] for r in per_batch.collect()}
     replaced = f"{root}.replaced-{uuid.uuid4().hex[:8]}"
     if not fs.rename(spark, root, replaced):
         raise RuntimeError(f"could not move {root} aside")
     if not fs.rename(spark, staged, root):
         fs.rename(spark, replaced, root)
         raise RuntimeError(f"could not move compacted archive into {root}")
-    fs.delete(spark, replaced)
-    return before
-
-
-def insert_new_by_key(table: DataFrame, candidates: DataFrame, key: str, table_key: str, path: str, fmt: str = "json", options: dict | None = None) -> None:
-    """Append the candidates whose key (compared without case) is absent from the table's keys."""
+    return replaced
+
+
+def insert_new_by_key(
+    table: DataFrame,
+    candidates: DataFrame,
+    key: str,
+    table_key: str,
+    path: str,
+    fmt: str = "json",
+    options: dict | None = None,
+    build=None,
+) -> None:
+    """Append the candidates whose key (compared without case) is absent from the table's keys.
+
+    Only keys are joined; ``build`` (DataFrame -> DataFrame) then turns the surviving candidates into the
+    rows to append, so costly encoding runs on new rows only.
+    """
     existing = table.select(F.lower(F.col(table_key)).alias("_k")).distinct()
     new = candidates.join(existing, F.lower(candidates[key]) == existing["_k"], "left_anti")
-    new.write.format(fmt).options(**(options or {})).mode("append").save(path)
+    rows = build(new) if build is not None else new
+    rows.write.format(fmt).options(**(options or {})).mode("append").save(path)
 
 
 def bucket_of(column: str, buckets: int):
