@@ -243,3 +243,17 @@ def test_parse_payloads_with_declared_schema(spark):
     df = spark.createDataFrame([('{"k": 69}',), ('{"k": "x"}',), ("nope",), (None,)], "decoded_body string")
     got = [r.parsed.k if r.parsed else None for r in parse_payloads(df, "k bigint").collect()]
     assert got[0] == 69 and got[2] is None and got[3] is None
+
+
+def test_zstd_csv_is_read_by_header(spark, tmp):
+    import zstandard
+
+    from sluice.sources.archives import CSV_NULL
+
+    # A zstd CSV file in the writer's conventions (all values quoted, null as the marker), columns swapped.
+    text = f'"batch_id","decoded_body"\n"1","a,""b"""\n"2",""\n"3",{CSV_NULL}\n'
+    os.makedirs(f"{tmp}/zst")
+    with open(f"{tmp}/zst/part-0.csv.zst", "wb") as f:
+        f.write(zstandard.ZstdCompressor().compress(text.encode("utf-8")))
+    back = src.scan_compressed_csv(spark, f"{tmp}/zst", {"batch_id": "bigint", "decoded_body": "string"})
+    assert sorted(map(tuple, back.collect())) == [(1, 'a,"b"'), (2, ""), (3, None)]
