@@ -12,7 +12,7 @@ from sluice.plans.sql_common import DECODED_BUS_DUCKDB
 from sluice.session import run_folder
 from sluice.sinks.archives import replace_table, write_packed_archive, write_plain_archive
 from sluice.sources.archives import restore_archive, scan_parquet_archive
-from sluice.sources.bus import landed_messages, publish_to_bus, read_bus_stream
+from sluice.sources.bus import landed_messages, landed_table_stream, publish_to_bus, read_bus_stream
 from sluice.sources.tables import read_table
 from sluice.streaming.capture import ArchiveCapture
 
@@ -30,6 +30,15 @@ def capture_bus(spark: SparkSession, bus: str, run: str, layouts=("plain", "pack
     return capture
 
 
+def capture_table(spark: SparkSession, tables_dir: str, run: str, layouts=("plain", "packed")) -> ArchiveCapture:
+    """Capture the stored ``bus_messages`` table, streamed in place, into archives under ``run``."""
+    capture = ArchiveCapture(
+        f"{run}/archive", f"{run}/checkpoint", layouts=tuple(layouts), spread_to=spark.sparkContext.defaultParallelism
+    )
+    capture.run_available(landed_table_stream(spark, f"{tables_dir.rstrip('/')}/bus_messages.parquet"))
+    return capture
+
+
 PAYLOAD_ARRIVAL_COUNTS_SQL = f"""
 SELECT decoded_text AS decoded_body, count(*) AS count FROM ({DECODED_BUS_DUCKDB}) GROUP BY 1
 """
@@ -44,8 +53,7 @@ def payload_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each payload arrived: capture the bus into the packed archive, restore it, count per text
     and keep the counts as a Parquet result table (returned as read back)."""
     run = run_folder(spark, "arrivals")
-    bus = land_bus(spark, tables_dir, run)
-    capture = capture_bus(spark, bus, run, layouts=("packed",))
+    capture = capture_table(spark, tables_dir, run, layouts=("packed",))
     restored = restore_archive(spark, capture.layout_root("packed"), "packed")
     result = f"{run}/payload_counts"
     replace_table(count_by_payload(restored), result)
@@ -55,8 +63,7 @@ def payload_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capture_stream_to_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture the whole bus into plain and packed archives; both read back, tagged by layout."""
     run = run_folder(spark, "capture")
-    bus = land_bus(spark, tables_dir, run)
-    capture = capture_bus(spark, bus, run)
+    capture = capture_table(spark, tables_dir, run)
     return _both_layouts(spark, capture)
 
 

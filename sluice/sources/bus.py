@@ -54,6 +54,34 @@ def read_bus_stream(spark: SparkSession, fmt: str = "parquet", path: str | None
     return normalise_bus(df, fmt)
 
 
+LANDED_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("enqueued_time", T.TimestampType()),
+        T.StructField("partition_key", T.StringType()),
+        T.StructField("body", T.BinaryType()),
+    ]
+)
+
+
+def landed_table_stream(spark: SparkSession, table_path: str, options: dict | None = None) -> DataFrame:
+    """A stored landed-message table (``enqueued_time`` as broker time) read in place as a bus stream.
+
+    The file stream source reads folders, so the table's folder is watched with a filter on the table's
+    name; nothing is copied.
+    """
+    path = table_path.rstrip("/")
+    folder, name = path.rsplit("/", 1)
+    opts = {"pathGlobFilter": name, **(options or {})}
+    if "." in name:
+        stream = spark.readStream.schema(LANDED_SCHEMA).options(**{k: str(v) for k, v in opts.items()}).parquet(folder)
+    else:
+        stream = spark.readStream.schema(LANDED_SCHEMA).options(**{k: str(v) for k, v in (options or {}).items()}).parquet(path)
+    return landed_messages(stream)
+
+
 def read_bus(spark: SparkSession, path: str) -> DataFrame:
     """The file transport's messages as a bounded table."""
     return spark.read.schema(BUS_SCHEMA).parquet(path)

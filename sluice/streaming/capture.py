@@ -45,6 +45,9 @@ class ArchiveCapture:
     on_error: str = "null"
     keyed_level: int = -1
     skip_backlog: bool = False
+    # Spread a micro-batch read as fewer partitions than this over this many tasks before decoding (a
+    # source made of a few large files, each one row group, would otherwise decode in one task).
+    spread_to: int | None = None
     # Called between two layout writes with (layout, batch_id); lets callers stop a batch midway.
     between_writes: Callable[[str, int], None] | None = field(default=None, repr=False)
 
@@ -68,6 +71,8 @@ class ArchiveCapture:
         # The emptiness check reads at most one raw row and runs before any write.
         if batch.isEmpty():
             return
+        if self.spread_to and batch.rdd.getNumPartitions() < self.spread_to:
+            batch = batch.repartition(self.spread_to)
         texts = batch.select(decode_body("body", self.on_error).alias("decoded_body"))
         shared = len(self.layouts) > 1
         if shared:
