@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice import fs
 from sluice.functions import content_key, deflate_text, pack_frame
 from sluice.sources.archives import CSV_NULL
 
@@ -45,13 +46,11 @@ def write_batch_directories(df: DataFrame, root: str, codec: str = "zstd") -> No
     """
     payload = [c for c in df.columns if c != "batch_id"]
     clustered = df.repartitionByRange("batch_id", F.xxhash64(*payload).alias("_spread")) if payload else df
-    (
-        clustered.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", _check_codec(codec))
-        .partitionBy("batch_id")
-        .parquet(root)
-    )
+    writer = clustered.write.mode("overwrite").option("compression", _check_codec(codec)).partitionBy("batch_id")
+    if fs.exists(df.sparkSession, root):
+        # Replace only the batches present; other batch directories of the archive stay as they are.
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(root)
 
 
 def write_batch_directory(df: DataFrame, root: str, batch_id: int, codec: str = "zstd") -> str:

@@ -257,3 +257,15 @@ def test_zstd_csv_is_read_by_header(spark, tmp):
         f.write(zstandard.ZstdCompressor().compress(text.encode("utf-8")))
     back = src.scan_compressed_csv(spark, f"{tmp}/zst", {"batch_id": "bigint", "decoded_body": "string"})
     assert sorted(map(tuple, back.collect())) == [(1, 'a,"b"'), (2, ""), (3, None)]
+
+
+def test_rewriting_some_batches_leaves_the_others(spark, tmp):
+    root = f"{tmp}/plain"
+    first = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "batch_id bigint, decoded_body string")
+    sk.write_batch_directories(first, root)
+    stamp = os.path.getmtime(f"{root}/batch_id=0")
+    files0 = sorted(os.listdir(f"{root}/batch_id=0"))
+    sk.write_batch_directories(spark.createDataFrame([(1, "B"), (2, "C"), (2, "C2")], "batch_id bigint, decoded_body string"), root)
+    back = sorted((r.batch_id, r.decoded_body) for r in src.scan_parquet_archive(spark, root).collect())
+    assert back == [(0, "a"), (1, "B"), (2, "C"), (2, "C2")]
+    assert sorted(os.listdir(f"{root}/batch_id=0")) == files0 and os.path.getmtime(f"{root}/batch_id=0") == stamp
