@@ -38,28 +38,41 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == "rejected").drop("v", "kind")
 
 
-# JSON value types -> Spark column type when all non-null values of a field share the family.
-def _column_type(types: set[str]) -> str:
-    types = {t for t in types if t != "VOID"}
-    if not types:
+# Value kinds of a field -> Spark column type: integers bigint, any other number double.
+def _column_type(kinds: set[str]) -> str:
+    kinds = {k for k in kinds if k != "VOID"}
+    if not kinds:
         return "string"
-    if types <= {"BIGINT", "INT", "SMALLINT", "TINYINT"} or all(t.startswith("DECIMAL(") and t.endswith(",0)") for t in types):
+    if kinds == {"INTEGER"}:
         return "bigint"
-    if all(t in {"BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"} or t.startswith("DECIMAL") for t in types):
+    if kinds <= {"INTEGER", "FRACTION"}:
         return "double"
-    if types == {"BOOLEAN"}:
+    if kinds == {"BOOLEAN"}:
         return "boolean"
     return "string"
 
 
-def infer_fields(objects: DataFrame) -> dict[str, str]:
+def value_kind(val, raw):
+    """Kind of a JSON value: INTEGER or FRACTION for numbers, judged by the number's spelling in the text
+    (the variant parser turns 5.0 into an integer), else the variant type name."""
+    s = F.schema_of_variant(val)
+    number = s.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | s.startswith("DECIMAL")
+    return F.when(number & raw.rlike("[.eE]"), F.lit("FRACTION")).when(number, F.lit("INTEGER")).otherwise(s)
+
+
+def infer_fields(objects: DataFrame, column: str = "line") -> dict[str, str]:
     """Top-level keys over all object lines with the column type of their non-null values.
 
-    One aggregation returns one small row per distinct key, so only the key list reaches the driver.
+    Number tokens are read verbatim from a string-valued map parse of the line. One aggregation returns one
+    small row per distinct key, so only the key list reaches the driver.
     """
-    pairs = objects.select(F.explode(F.variant_get("v", "$", "map<string,variant>")).alias("k", "val"))
-    per_key = pairs.groupBy("k").agg(F.collect_set(F.schema_of_variant("val")).alias("types"))
-    return {r["k"]: _column_type(set(r["types"])) for r in per_key.collect()}
+    pairs = objects.select(
+        F.explode(F.variant_get("v", "$", "map<string,variant>")).alias("k", "val"),
+        F.from_json(F.col(column), "map<string,string>").alias("raw"),
+    )
+    kinds = pairs.select("k", value_kind(F.col("val"), F.element_at("raw", F.col("k"))).alias("kind"))
+    per_key = kinds.groupBy("k").agg(F.collect_set("kind").alias("kinds"))
+    return {r["k"]: _column_type(set(r["kinds"])) for r in per_key.collect()}
 
 
 def typed_value(v, name: str, dtype: str):

@@ -89,4 +89,4 @@ def publish_customer_events(
         publish_to_bus(_as_messages(ordered, CUSTOMER_TOPIC), topic, extra_columns=("round_no", "seq_in_round", "send_batch"))
 
     pb.publish_rounds(spark.read.parquet(f"{run}/rounds"), "round_no", send, target_events_per_minute)
-    return spark.read.parquet(topic).select("round_no", "seq_in_round", "send_batch", "body")
+    return spark.read.parquet(topic).select(F.col("round_no").cast("bigint"), "seq_in_round", "send_batch", "body")

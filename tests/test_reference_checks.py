@@ -1,6 +1,7 @@
 """Jobs checked against plain-Python statements of their results on the sf0.01 tables."""
 
 import datetime as dt
+import os
 import gzip
 import math
 from collections import Counter, defaultdict
@@ -16,7 +17,7 @@ from sluice.plans import publish_jobs as pj
 from sluice.plans import stream_jobs as sj
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=os.environ.get("CHECK_TABLES", "sf0.01,odd").split(","))
 def small_dir(request, data_dir):
     """Each check runs on the sf0.01 tables and on the small copy with nulls, repeated rows and repeated keys."""
     import os
