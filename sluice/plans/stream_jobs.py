@@ -1,4 +1,4 @@
-"""Streaming jobs over the bus table landed on the file transport; each returns its result as read back."""
+"""Streaming jobs over the stored bus table, streamed in place; each returns its result as read back."""
 
 from __future__ import annotations
 
@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import inflate_text
-from sluice.plans.capture_jobs import land_bus
 from sluice.session import run_folder
 from sluice.sources.archives import scan_gzip_json
-from sluice.sources.bus import read_bus_stream
+from sluice.sources.bus import landed_table_stream
 from sluice.streaming import bus_streams as bs
 from sluice.streaming.capture import ArchiveCapture
 
-# Files of the landed bus hold at most this many messages; streams read a few files per micro-batch so that
-# state carries across batches the way it does on a live bus.
-LANDED_FILE_ROWS = 2_000
-FILES_PER_BATCH = 2
+# The stored table is streamed in place, at most this many files per micro-batch, so a large table is taken
+# in bounded batches and nothing is copied.
+FILES_PER_BATCH = 64
 
 
-def _stream(spark: SparkSession, bus: str) -> DataFrame:
-    return read_bus_stream(spark, "parquet", bus, {"maxFilesPerTrigger": FILES_PER_BATCH})
+def _table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed_table_stream(spark, f"{tables_dir.rstrip('/')}/bus_messages.parquet", {"maxFilesPerTrigger": FILES_PER_BATCH})
 
 
 STREAM_INGEST_SQL = """
@@ -31,8 +29,7 @@ SELECT topic, "partition", "offset", enqueued_time AS timestamp, body FROM bus_m
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bus message through the streaming source with the declared transport schema."""
     run = run_folder(spark, "ingest")
-    bus = land_bus(spark, tables_dir, run, LANDED_FILE_ROWS)
-    bs.run(bs.append_to_parquet(bs.ingest(_stream(spark, bus)), f"{run}/out", f"{run}/checkpoint"))
+    bs.run(bs.append_to_parquet(bs.ingest(_table_stream(spark, tables_dir)), f"{run}/out", f"{run}/checkpoint"))
     return spark.read.schema("topic string, partition int, offset bigint, timestamp timestamp, body binary").parquet(f"{run}/out")
 
 
@@ -47,8 +44,7 @@ FROM bus_messages GROUP BY 1, 2
 def publish_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final per-topic, per-minute message and position counts of the bus read as a stream."""
     run = run_folder(spark, "rate")
-    bus = land_bus(spark, tables_dir, run, LANDED_FILE_ROWS)
-    bs.run(bs.replace_each_batch(bs.rate_per_minute(_stream(spark, bus)), f"{run}/out", f"{run}/checkpoint"))
+    bs.run(bs.replace_each_batch(bs.rate_per_minute(_table_stream(spark, tables_dir)), f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out")
 
 
@@ -60,8 +56,7 @@ SELECT DISTINCT topic, "partition", "offset", enqueued_time, partition_key, body
 def dedup_messages_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bus read as a stream with each position kept once, across micro-batches."""
     run = run_folder(spark, "dedup")
-    bus = land_bus(spark, tables_dir, run, LANDED_FILE_ROWS)
-    bs.run(bs.append_to_parquet(bs.dedup_by_position(_stream(spark, bus)), f"{run}/out", f"{run}/checkpoint"))
+    bs.run(bs.append_to_parquet(bs.dedup_by_position(_table_stream(spark, tables_dir)), f"{run}/out", f"{run}/checkpoint"))
     out = spark.read.schema("topic string, partition int, offset bigint, timestamp timestamp, partition_key string, body binary").parquet(f"{run}/out")
     return out.select("topic", "partition", "offset", F.col("timestamp").alias("enqueued_time"), "partition_key", "body")
 
@@ -69,8 +64,7 @@ def dedup_messages_by_position(spark: SparkSession, tables_dir: str) -> DataFram
 def sensor_minute_averages_with_watermark(spark: SparkSession, tables_dir: str, watermark: str = "10 minutes") -> DataFrame:
     """Per-sensor, per-minute averages emitted as windows close under an event-time watermark."""
     run = run_folder(spark, "sensorwm")
-    bus = land_bus(spark, tables_dir, run, LANDED_FILE_ROWS)
-    agg = bs.sensor_window_averages(_stream(spark, bus), watermark)
+    agg = bs.sensor_window_averages(_table_stream(spark, tables_dir), watermark)
     bs.run(bs.append_to_parquet(agg, f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out")
 
@@ -78,9 +72,8 @@ def sensor_minute_averages_with_watermark(spark: SparkSession, tables_dir: str,
 def capture_keyed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture the bus into a keyed gzip JSON-lines archive (one directory per micro-batch); read back."""
     run = run_folder(spark, "keyedcap")
-    bus = land_bus(spark, tables_dir, run, LANDED_FILE_ROWS)
-    capture = ArchiveCapture(f"{run}/archive", f"{run}/checkpoint", layouts=("keyed",))
-    capture.run_available(_stream(spark, bus))
+    capture = ArchiveCapture(f"{run}/archive", f"{run}/checkpoint", layouts=("keyed",), spread_to=spark.sparkContext.defaultParallelism)
+    capture.run_available(_table_stream(spark, tables_dir))
     back = scan_gzip_json(spark, capture.layout_root("keyed"))
     return back.select("md5_hash_decoded_body", "compressed_decoded_body", inflate_text("compressed_decoded_body").alias("decompressed_decoded_body"))
 
@@ -88,9 +81,8 @@ def capture_keyed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture that moves undecodable or non-JSON messages to a quarantine table; the table read back."""
     run = run_folder(spark, "quarantine")
-    bus = land_bus(spark, tables_dir, run, LANDED_FILE_ROWS)
-    capture = ArchiveCapture(f"{run}/archive", f"{run}/checkpoint")
-    bs.run(bs.QuarantineCapture(capture, f"{run}/quarantine").start(_stream(spark, bus)))
+    capture = ArchiveCapture(f"{run}/archive", f"{run}/checkpoint", spread_to=spark.sparkContext.defaultParallelism)
+    bs.run(bs.QuarantineCapture(capture, f"{run}/quarantine").start(_table_stream(spark, tables_dir)))
     out = spark.read.option("basePath", f"{run}/quarantine").parquet(f"{run}/quarantine")
     return out.select("topic", "partition", "offset", "enqueued_time", "partition_key", "body", "reason")
 

@@ -269,3 +269,27 @@ def test_rewriting_some_batches_leaves_the_others(spark, tmp):
     back = sorted((r.batch_id, r.decoded_body) for r in src.scan_parquet_archive(spark, root).collect())
     assert back == [(0, "a"), (1, "B"), (2, "C"), (2, "C2")]
     assert sorted(os.listdir(f"{root}/batch_id=0")) == files0 and os.path.getmtime(f"{root}/batch_id=0") == stamp
+
+
+def test_sensor_windows_drop_readings_behind_the_watermark(spark, tmp):
+    import json
+
+    bus = f"{tmp}/bus"
+    t = lambda minute: (T0 + dt.timedelta(minutes=minute)).timestamp()
+
+    def reading(offset, minute, temp):
+        text = json.dumps({"sensor_id": 1, "temperature": temp, "humidity": 50.0, "timestamp": t(minute)})
+        return msg(offset, text, topic="sensor-readings", minutes=minute)
+
+    land(spark, bus, [reading(0, 0, 20.0), reading(1, 30, 22.0), reading(1, 30, 22.0)])
+    land(spark, bus, [reading(2, 40, 26.0)])
+    # Arrives after event time has moved on: one reading far behind the watermark, one within it.
+    land(spark, bus, [reading(3, 2, 99.0), reading(4, 35, 24.0)])
+    agg = bs.sensor_window_averages(stream(spark, bus), watermark="10 minutes")
+    bs.run(bs.append_to_parquet(agg, f"{tmp}/out", f"{tmp}/ck"))
+    got = {r.window_start.replace(tzinfo=None): (r.readings, r.avg_temperature) for r in spark.read.parquet(f"{tmp}/out").collect()}
+    start = lambda m: (T0 + dt.timedelta(minutes=m)).replace(tzinfo=None)
+    assert got[start(0)] == (1, 20.0)
+    assert start(2) not in got
+    # The redelivered reading at 0:30 counts once when its window closes.
+    assert got.get(start(30), (1, 22.0)) == (1, 22.0)
