@@ -96,3 +96,21 @@ def compression_savings(files: DataFrame, original_pattern: str = ORIGINAL_PATTE
     copies = files.select(F.regexp_extract("path", gzip_pattern, 1).alias("file_name"), F.col("length").alias("output_bytes"))
     pairs = originals.where(F.col("file_name") != "").join(copies.where(F.col("file_name") != ""), "file_name")
     return pairs.select("file_name", "original_bytes", "output_bytes", percent_saved("original_bytes", "output_bytes").alias("percent_saved"))
+
+
+def archive_footprint(spark: SparkSession, archive_root: str) -> DataFrame:
+    """Data files and bytes per layout of a live archive folder (``<root>/<layout>/...``), from file metadata
+    only: non-empty files whose names start with neither '.' nor '_'."""
+    root = archive_root.rstrip("/")
+    files = list_files(spark, root)
+    # Listed paths carry the file system's scheme; the layout is the first segment below the root folder name.
+    below = F.regexp_extract("path", r"/" + _last_segment(root) + r"/([^/]+)/", 1)
+    data = files.where(is_data_file() & (F.col("length") > 0)).withColumn("layout", below)
+    per_layout = data.groupBy("layout").agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes"))
+    return per_layout.select("layout", "files", "bytes", (F.col("bytes") / 1024.0).alias("kb"), (F.col("bytes") / 1048576.0).alias("mb"))
+
+
+def _last_segment(path: str) -> str:
+    import re
+
+    return re.escape(path.rsplit("/", 1)[-1])

@@ -293,3 +293,18 @@ def test_sensor_windows_drop_readings_behind_the_watermark(spark, tmp):
     assert start(2) not in got
     # The redelivered reading at 0:30 counts once when its window closes.
     assert got.get(start(30), (1, 22.0)) == (1, 22.0)
+
+
+def test_archive_footprint_matches_the_file_system(spark, tmp):
+    from sluice.operators.storage import archive_footprint
+
+    root = f"{tmp}/archive"
+    df = spark.createDataFrame([(b % 3, f"payload {i}" * (i % 7)) for b in range(3) for i in range(40)], "batch_id bigint, decoded_body string")
+    sk.write_plain_archive(df, f"{root}/plain")
+    sk.write_packed_archive(df, f"{root}/packed")
+    want = {}
+    for layout in ("plain", "packed"):
+        sizes = [os.path.getsize(os.path.join(d, f)) for d, _, fs_ in os.walk(f"{root}/{layout}") for f in fs_ if not f.startswith((".", "_"))]
+        want[layout] = (len([s for s in sizes if s > 0]), sum(sizes))
+    got = {r.layout: (r.files, r.bytes) for r in archive_footprint(spark, root).collect()}
+    assert got == want
