@@ -35,18 +35,22 @@ def consumer_lag_by_partition(messages: DataFrame, checkpoints: DataFrame) -> Da
     the enqueue time of the oldest pending one."""
     partitions = checkpoints.select("query_name", *PARTITION).distinct()
     marks = committed_marks(checkpoints)
-    positions = messages.groupBy(*PARTITION, "offset").agg(F.min("enqueued_time").alias("enqueued_time"))
-    latest = positions.groupBy(*PARTITION).agg(F.max("offset").alias("latest_offset"))
+    # One row per capture query and partition of the log: small, attached to every position by broadcast.
     keyed = partitions.join(marks, ["query_name", *PARTITION], "left")
-    pending = (
-        positions.join(keyed, PARTITION)
-        .where(F.col("mark").isNull() | (F.col("offset") >= F.col("mark")))
+    positions = messages.groupBy(*PARTITION, "offset").agg(F.min("enqueued_time").alias("enqueued_time"))
+    pending_row = F.col("mark").isNull() | (F.col("offset") >= F.col("mark"))
+    # A single pass over the positions gives the latest offset and the pending ones for every query.
+    per_query = (
+        positions.join(F.broadcast(keyed), PARTITION)
         .groupBy("query_name", *PARTITION)
-        .agg(F.count(F.lit(1)).alias("pending_messages"), F.min("enqueued_time").alias("oldest_pending_time"))
+        .agg(
+            F.max("offset").alias("latest_offset"),
+            F.count(F.when(pending_row, 1)).alias("pending_messages"),
+            F.min(F.when(pending_row, F.col("enqueued_time"))).alias("oldest_pending_time"),
+        )
     )
     return (
-        keyed.join(latest, PARTITION, "left")
-        .join(pending, ["query_name", *PARTITION], "left")
+        keyed.join(per_query, ["query_name", *PARTITION], "left")
         .select(
             "query_name", *PARTITION,
             F.col("mark").alias("committed_offset"),
