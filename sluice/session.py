@@ -13,11 +13,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "sluice", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, adaptive execution, Arrow and no web UI."""
+def build_session(
+    master: str = "local[*]", app_name: str = "sluice", shuffle_partitions: int = 8, driver_memory: str = "4g"
+) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, adaptive execution, Arrow and no web UI.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (in local mode it is the whole heap).
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
