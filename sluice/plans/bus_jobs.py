@@ -155,3 +155,8 @@ def forecast_ingest_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sluice.operators.forecast import forecast_next_day
 
     return forecast_next_day(_bus(spark, tables_dir, "topic", "enqueued_time", "body"))
+
+
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level payload fields per topic and day, marked new, steady or gone against the previous day."""
+    return pj.payload_schema_drift(_bus(spark, tables_dir, *POSITION, "enqueued_time", "body"))

@@ -436,3 +436,32 @@ def test_deflate_payloads(spark, small_dir, con):
     assert len(rows) == con.sql("SELECT count(*) FROM plain_archive").fetchall()[0][0]
     for r in rows:
         assert pyref.inflate(r.compressed_decoded_body) == r.decoded_body
+
+
+def test_payload_schema_drift(spark, small_dir, positions):
+    per_day = defaultdict(Counter)
+    totals = Counter()
+    for topic, part, off, enq, _, body in positions:
+        t = pyref.decode(body)
+        v = pyref.loads(t) if t is not None else pyref.INVALID
+        if v is pyref.INVALID:
+            continue
+        day = enq.astimezone(dt.timezone.utc).date()
+        for rec in pyref.records(v):
+            if isinstance(rec, dict):
+                totals[(topic, day)] += 1
+                for k in rec:
+                    per_day[(topic, day)][k] += 1
+    want = set()
+    for topic in {t for t, _ in totals}:
+        days = sorted(d for t, d in totals if t == topic)
+        for i, day in enumerate(days):
+            prev = per_day[(topic, days[i - 1])] if i else None
+            for field, n in per_day[(topic, day)].items():
+                change = "steady" if prev is not None and field in prev else "new"
+                want.add((topic, day, field, n, round(n / totals[(topic, day)], 9), change))
+            if prev is not None:
+                for field in set(prev) - set(per_day[(topic, day)]):
+                    want.add((topic, day, field, 0, 0.0, "gone"))
+    got = {(r.topic, r.day, r.field, r.records, round(r.share, 9), r.change) for r in bj.payload_schema_drift(spark, small_dir).collect()}
+    assert got == want
