@@ -100,3 +100,21 @@ FROM ({DECODED_BUS_DUCKDB}) b JOIN stream_checkpoints c
   ON c.query_name = 'capture-archive' AND c.batch_id >= 20 AND c.topic = b.topic AND c."partition" = b."partition"
  AND b."offset" >= c.start_offset AND b."offset" < c.end_offset
 """
+
+
+def capture_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capture the bus into both archives and report, per micro-batch, the messages archived, the time the
+    batch took (from the capture query's progress reports) and the resulting messages per second."""
+    run = run_folder(spark, "throughput")
+    capture = ArchiveCapture(
+        f"{run}/archive", f"{run}/checkpoint", spread_to=spark.sparkContext.defaultParallelism
+    )
+    progress = capture.run_available(landed_table_stream(spark, f"{tables_dir.rstrip('/')}/bus_messages.parquet"))
+    # Durations per batch id: one small value per micro-batch of this run (a batch may be reported twice).
+    durations = {int(p["batchId"]): int(p["durationMs"].get("triggerExecution", 0)) for p in progress}
+    timing = spark.createDataFrame(sorted(durations.items()), "batch_id bigint, duration_ms bigint")
+    archived = capture.read_layout(spark, "plain").groupBy("batch_id").agg(F.count(F.lit(1)).alias("messages"))
+    return archived.join(F.broadcast(timing), "batch_id").select(
+        "batch_id", "messages", "duration_ms",
+        F.when(F.col("duration_ms") > 0, F.col("messages") / (F.col("duration_ms") / 1000.0)).alias("messages_per_second"),
+    )

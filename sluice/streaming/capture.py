@@ -144,12 +144,16 @@ class ArchiveCapture:
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         return writer.start()
 
-    def run_available(self, stream: DataFrame, backlog: DataFrame | None = None) -> None:
-        """Capture everything available now and return when it is archived; errors propagate."""
+    def run_available(self, stream: DataFrame, backlog: DataFrame | None = None) -> list[dict]:
+        """Capture everything available now and return when it is archived; errors propagate.
+
+        Returns the query's progress reports (one small dict per recent micro-batch).
+        """
         query = self.start(stream, backlog=backlog)
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+        return list(query.recentProgress)
 
     def read_layout(self, spark: SparkSession, layout: str) -> DataFrame:
         """One layout read back as (batch_id, decoded_body) text; packed frames and keyed bodies are restored."""
