@@ -30,6 +30,8 @@ from sluice.sinks.archives import keyed_rows, write_batch_directory, write_json_
 
 LAYOUTS = ("plain", "packed", "keyed")
 MARKS_SUFFIX = "_start_marks"
+# File in the archive root naming the checkpoint that writes it; names starting with '_' are not data.
+BINDING_FILE = "_capture_checkpoint"
 
 
 class CaptureRefused(RuntimeError):
@@ -101,11 +103,18 @@ class ArchiveCapture:
         return not fs.exists(spark, f"{self.checkpoint}/offsets")
 
     def check_binding(self, spark: SparkSession) -> None:
-        """Refuse a new checkpoint on an archive root that already holds data."""
+        """Bind the archive root to this capture's checkpoint, refusing a new checkpoint on a root that already
+        holds data and any checkpoint other than the one the root is bound to."""
+        binding = f"{self.archive_root}/{BINDING_FILE}"
+        bound_to = fs.read_text(spark, binding)
+        if bound_to is not None and bound_to.strip() != self.checkpoint:
+            raise CaptureRefused(f"archive {self.archive_root} is written by the capture checkpointed at {bound_to.strip()}")
         if self.is_new(spark) and any(fs.holds_data(spark, self.layout_root(l)) for l in self.layouts):
             raise CaptureRefused(
                 f"archive {self.archive_root} already holds data; resume with its checkpoint or use a new root"
             )
+        if bound_to is None:
+            fs.write_text(spark, binding, self.checkpoint)
 
     def save_start_marks(self, messages_now: DataFrame) -> None:
         """Record, per (topic, partition), the highest offset already on the bus when a new capture starts."""

@@ -308,3 +308,19 @@ def test_archive_footprint_matches_the_file_system(spark, tmp):
         want[layout] = (len([s for s in sizes if s > 0]), sum(sizes))
     got = {r.layout: (r.files, r.bytes) for r in archive_footprint(spark, root).collect()}
     assert got == want
+
+
+def test_archive_is_bound_to_one_checkpoint(spark, tmp):
+    bus = f"{tmp}/bus"
+    land(spark, bus, [msg(0, "x")])
+    ArchiveCapture(f"{tmp}/archive", f"{tmp}/ck1").run_available(stream(spark, bus))
+    land(spark, bus, [msg(1, "y")])
+    # Another existing checkpoint (it has offsets of its own) may not write into this archive either.
+    other = ArchiveCapture(f"{tmp}/other", f"{tmp}/ck2")
+    other.run_available(stream(spark, bus))
+    with pytest.raises(CaptureRefused):
+        ArchiveCapture(f"{tmp}/archive", f"{tmp}/ck2").run_available(stream(spark, bus))
+    # The bound checkpoint resumes and takes the new message.
+    cap = ArchiveCapture(f"{tmp}/archive", f"{tmp}/ck1")
+    cap.run_available(stream(spark, bus))
+    assert sorted(t for _, t in layout_rows(spark, cap, "plain")) == ["x", "y"]
