@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators.broadcast import broadcast_if_small
+
 PARTITION = ["topic", "partition"]
 
 
@@ -41,7 +43,7 @@ def consumer_lag_by_partition(messages: DataFrame, checkpoints: DataFrame) -> Da
     pending_row = F.col("mark").isNull() | (F.col("offset") >= F.col("mark"))
     # A single pass over the positions gives the latest offset and the pending ones for every query.
     per_query = (
-        positions.join(F.broadcast(keyed), PARTITION)
+        positions.join(broadcast_if_small(keyed), PARTITION)
         .groupBy("query_name", *PARTITION)
         .agg(
             F.max("offset").alias("latest_offset"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import decode_body
+from sluice.operators.broadcast import broadcast_if_small
 from sluice.operators.checkpoints import messages_of_batches
 from sluice.operators.counts import count_by_payload
 from sluice.plans.sql_common import DECODED_BUS_DUCKDB
@@ -114,7 +115,7 @@ def capture_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     durations = {int(p["batchId"]): int(p["durationMs"].get("triggerExecution", 0)) for p in progress}
     timing = spark.createDataFrame(sorted(durations.items()), "batch_id bigint, duration_ms bigint")
     archived = capture.read_layout(spark, "plain").groupBy("batch_id").agg(F.count(F.lit(1)).alias("messages"))
-    return archived.join(F.broadcast(timing), "batch_id").select(
+    return archived.join(broadcast_if_small(timing), "batch_id").select(
         "batch_id", "messages", "duration_ms",
         F.when(F.col("duration_ms") > 0, F.col("messages") / (F.col("duration_ms") / 1000.0)).alias("messages_per_second"),
     )

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice import fs
 from sluice.functions import decode_body, pack_frame
+from sluice.operators.broadcast import broadcast_if_small
 from sluice.sinks.archives import keyed_rows, write_batch_directory, write_json_lines
 
 LAYOUTS = ("plain", "packed", "keyed")
@@ -122,9 +123,9 @@ class ArchiveCapture:
         marks.write.mode("overwrite").parquet(self.marks_path)
 
     def _after_marks(self, spark: SparkSession, stream: DataFrame) -> DataFrame:
-        # One row per topic partition: a small, bounded table, safe to broadcast into the stream.
+        # One row per topic partition: broadcast into the stream once its size is checked.
         marks = spark.read.parquet(self.marks_path)
-        joined = stream.join(F.broadcast(marks), ["topic", "partition"], "left")
+        joined = stream.join(broadcast_if_small(marks), ["topic", "partition"], "left")
         return joined.where(F.col("start_mark").isNull() | (F.col("offset") > F.col("start_mark"))).drop("start_mark")
 
     def start(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions import encode_body
+from sluice.operators.broadcast import broadcast_if_small
 
 DEFAULT_EVENTS_PER_ROUND = 1_000
 DEFAULT_TARGET_PER_MINUTE = 100_000
@@ -44,7 +45,7 @@ def number_rows(df: DataFrame, out: str = "row_no") -> DataFrame:
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per Spark partition: small enough to broadcast whatever the data size.
     starts = counts.select("_part", (F.sum("_n").over(_running()) - F.col("_n")).alias("_start"))
-    numbered = tagged.join(F.broadcast(starts), "_part")
+    numbered = tagged.join(broadcast_if_small(starts), "_part")
     in_part = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     return numbered.withColumn(out, F.col("_start") + in_part).drop("_part", "_mid", "_start")
 
