@@ -33,14 +33,6 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Immediate sub-folders of a folder, as full paths; empty when the folder is absent."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, s = _fs_and_path(spark, src)
     _, d = _fs_and_path(spark, dst)
@@ -74,12 +66,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """Total bytes under a path (one metadata call)."""
-    fs, p = _fs_and_path(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
 def is_smaller_than(spark: SparkSession, path: str, limit: int, max_entries: int = 1000) -> bool:
     """True when the data under ``path`` totals fewer than ``limit`` bytes.
 

@@ -13,7 +13,7 @@ from sluice.plans.sql_common import DECODED_BUS_DUCKDB
 from sluice.session import run_folder
 from sluice.sinks.archives import replace_table, write_packed_archive, write_plain_archive
 from sluice.sources.archives import restore_archive, scan_parquet_archive
-from sluice.sources.bus import landed_messages, landed_table_stream, publish_to_bus, read_bus_stream
+from sluice.sources.bus import landed_messages, landed_table_stream, publish_to_bus
 from sluice.sources.tables import read_table
 from sluice.streaming.capture import ArchiveCapture
 
@@ -25,12 +25,6 @@ def land_bus(spark: SparkSession, tables_dir: str, run: str, max_records_per_fil
     return bus
 
 
-def capture_bus(spark: SparkSession, bus: str, run: str, layouts=("plain", "packed"), **kwargs) -> ArchiveCapture:
-    capture = ArchiveCapture(f"{run}/archive", f"{run}/checkpoint", layouts=tuple(layouts), **kwargs)
-    capture.run_available(read_bus_stream(spark, "parquet", bus))
-    return capture
-
-
 def capture_table(spark: SparkSession, tables_dir: str, run: str, layouts=("plain", "packed")) -> ArchiveCapture:
     """Capture the stored ``bus_messages`` table, streamed in place, into archives under ``run``."""
     capture = ArchiveCapture(
