@@ -465,3 +465,20 @@ def test_payload_schema_drift(spark, small_dir, positions):
                     want.add((topic, day, field, 0, 0.0, "gone"))
     got = {(r.topic, r.day, r.field, r.records, round(r.share, 9), r.change) for r in bj.payload_schema_drift(spark, small_dir).collect()}
     assert got == want
+
+
+def test_write_keyed_archive_contents(spark, small_dir, con):
+    texts = [t for (t,) in con.sql("SELECT decoded_body FROM plain_archive WHERE decoded_body IS NOT NULL").fetchall()]
+    rows = fj.write_keyed_archive(spark, small_dir).collect()
+    assert Counter((r.md5_hash_decoded_body, r.decompressed_decoded_body) for r in rows) == Counter((pyref.md5(t), t) for t in texts)
+    assert all(pyref.inflate(r.compressed_decoded_body) == r.decompressed_decoded_body for r in rows)
+
+
+def test_union_archives_contents(spark, small_dir, con):
+    plain = con.sql("SELECT batch_id, captured_at, decoded_body FROM plain_archive").fetchall()
+    packed = con.sql("SELECT batch_id, captured_at, decoded_body FROM packed_archive").fetchall()
+    keyed = con.sql("SELECT archive_file, compressed_decoded_body, md5_hash_decoded_body FROM keyed_archive").fetchall()
+    want = [(b, c, t, None, None) for b, c, t in plain]
+    want += [(b, c, pyref.unpack(v)[0], None, None) for b, c, v in packed]
+    want += [(None, None, pyref.inflate(z), f, k) for f, z, k in keyed]
+    assert multiset(aj.union_archives(spark, small_dir).collect()) == multiset(want)
