@@ -25,12 +25,20 @@ def land_bus(spark: SparkSession, tables_dir: str, run: str, max_records_per_fil
     return bus
 
 
+# Files of the stored table taken per micro-batch: a large table is captured in bounded batches.
+FILES_PER_BATCH = 64
+
+
+def _table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed_table_stream(spark, f"{tables_dir.rstrip('/')}/bus_messages.parquet", {"maxFilesPerTrigger": FILES_PER_BATCH})
+
+
 def capture_table(spark: SparkSession, tables_dir: str, run: str, layouts=("plain", "packed")) -> ArchiveCapture:
     """Capture the stored ``bus_messages`` table, streamed in place, into archives under ``run``."""
     capture = ArchiveCapture(
         f"{run}/archive", f"{run}/checkpoint", layouts=tuple(layouts), spread_to=spark.sparkContext.defaultParallelism
     )
-    capture.run_available(landed_table_stream(spark, f"{tables_dir.rstrip('/')}/bus_messages.parquet"))
+    capture.run_available(_table_stream(spark, tables_dir))
     return capture
 
 
@@ -104,7 +112,7 @@ def capture_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     capture = ArchiveCapture(
         f"{run}/archive", f"{run}/checkpoint", spread_to=spark.sparkContext.defaultParallelism
     )
-    progress = capture.run_available(landed_table_stream(spark, f"{tables_dir.rstrip('/')}/bus_messages.parquet"))
+    progress = capture.run_available(_table_stream(spark, tables_dir))
     # Durations per batch id: one small value per micro-batch of this run (a batch may be reported twice).
     durations = {int(p["batchId"]): int(p["durationMs"].get("triggerExecution", 0)) for p in progress}
     timing = spark.createDataFrame(sorted(durations.items()), "batch_id bigint, duration_ms bigint")
