@@ -86,3 +86,12 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = spark.read.option("basePath", f"{run}/quarantine").parquet(f"{run}/quarantine")
     return out.select("topic", "partition", "offset", "enqueued_time", "partition_key", "body", "reason")
 
+
+
+def capture_unique_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capture the bus into a keyed archive holding each distinct payload once, across micro-batches and
+    restarts; read back as (key, restored text)."""
+    run = run_folder(spark, "unique")
+    bs.run(bs.capture_unique_payloads(_table_stream(spark, tables_dir), f"{run}/keyed", f"{run}/checkpoint"))
+    back = scan_gzip_json(spark, f"{run}/keyed")
+    return back.select("md5_hash_decoded_body", inflate_text("compressed_decoded_body").alias("decompressed_decoded_body"))

@@ -482,3 +482,9 @@ def test_union_archives_contents(spark, small_dir, con):
     want += [(b, c, pyref.unpack(v)[0], None, None) for b, c, v in packed]
     want += [(None, None, pyref.inflate(z), f, k) for f, z, k in keyed]
     assert multiset(aj.union_archives(spark, small_dir).collect()) == multiset(want)
+
+
+def test_capture_unique_payloads(spark, small_dir, bus):
+    texts = {pyref.decode(b) for *_, b in bus} - {None}
+    rows = [(r.md5_hash_decoded_body, r.decompressed_decoded_body) for r in sj.capture_unique_payloads(spark, small_dir).collect()]
+    assert sorted(rows) == sorted((pyref.md5(t), t) for t in texts)

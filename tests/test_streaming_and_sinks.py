@@ -324,3 +324,13 @@ def test_archive_is_bound_to_one_checkpoint(spark, tmp):
     cap = ArchiveCapture(f"{tmp}/archive", f"{tmp}/ck1")
     cap.run_available(stream(spark, bus))
     assert sorted(t for _, t in layout_rows(spark, cap, "plain")) == ["x", "y"]
+
+
+def test_unique_payloads_across_batches_and_restart(spark, tmp):
+    bus = f"{tmp}/bus"
+    land(spark, bus, [msg(0, "a"), msg(1, "a"), msg(2, "b")])
+    bs.run(bs.capture_unique_payloads(stream(spark, bus), f"{tmp}/keyed", f"{tmp}/ck"))
+    land(spark, bus, [msg(3, "a"), msg(4, "c")])
+    bs.run(bs.capture_unique_payloads(stream(spark, bus), f"{tmp}/keyed", f"{tmp}/ck"))
+    back = src.restore_archive(spark, f"{tmp}/keyed", "keyed").collect()
+    assert sorted(r.decoded_body for r in back) == ["a", "b", "c"]
