@@ -114,7 +114,7 @@ def union_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports ------------------------------------------------------------------------------------------------------
 
 PACKING_OVERHEAD_SQL = """
-SELECT header_class, count(*) AS payloads, sum(n) AS text_bytes, sum(n + h) AS packed_bytes,
+SELECT header_class, count(*) AS payloads, CAST(sum(n) AS BIGINT) AS text_bytes, CAST(sum(n + h) AS BIGINT) AS packed_bytes,
        CASE WHEN sum(n) = 0 THEN NULL ELSE 100.0 * (sum(n + h) - sum(n)) / sum(n) END AS overhead_pct
 FROM (SELECT n, CASE WHEN n <= 255 THEN 'C4' WHEN n <= 65535 THEN 'C5' ELSE 'C6' END AS header_class,
              CASE WHEN n <= 255 THEN 2 WHEN n <= 65535 THEN 3 ELSE 5 END AS h
@@ -170,7 +170,7 @@ def validate_customer_records(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- storage ------------------------------------------------------------------------------------------------------
 
 STORAGE_FOOTPRINT_SQL = """
-SELECT layout, count(*) AS files, sum(length) AS bytes, sum(length) / 1024.0 AS kb, sum(length) / 1048576.0 AS mb
+SELECT layout, count(*) AS files, CAST(sum(length) AS BIGINT) AS bytes, sum(length) / 1024.0 AS kb, sum(length) / 1048576.0 AS mb
 FROM (SELECT split_part(path, '/', 3) AS layout, length, regexp_extract(path, '[^/]*$') AS name FROM stored_files)
 WHERE name NOT LIKE '.%' AND name NOT LIKE '\\_%' ESCAPE '\\' AND length > 0 GROUP BY 1
 """
@@ -182,7 +182,7 @@ def storage_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STORAGE_BY_LAYOUT_AND_DAY_SQL = """
-SELECT layout, day, count(*) AS files, sum(length) AS bytes
+SELECT layout, day, count(*) AS files, CAST(sum(length) AS BIGINT) AS bytes
 FROM (SELECT split_part(path, '/', 3) AS layout, CAST(timezone('UTC', modification_time) AS DATE) AS day, length,
              regexp_extract(path, '[^/]*$') AS name FROM stored_files)
 WHERE name NOT LIKE '.%' AND name NOT LIKE '\\_%' ESCAPE '\\' GROUP BY 1, 2
@@ -195,7 +195,7 @@ def storage_by_layout_and_day(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 SMALL_FILE_REPORT_SQL = """
-SELECT layout, CAST(batch AS BIGINT) AS batch_id, count(*) AS files, sum(length) AS bytes,
+SELECT layout, CAST(batch AS BIGINT) AS batch_id, count(*) AS files, CAST(sum(length) AS BIGINT) AS bytes,
        count(*) FILTER (WHERE length < 131072) AS small_files
 FROM (SELECT regexp_extract(path, '^/archive/([^/]+)/batch_id=([0-9]+)/([^/]+)$', 1) AS layout,
              regexp_extract(path, '^/archive/([^/]+)/batch_id=([0-9]+)/([^/]+)$', 2) AS batch,

@@ -60,7 +60,7 @@ def hot_partition_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PAYLOAD_SIZE_STATS_SQL = f"""
 SELECT topic, count(*) AS messages, count(n) AS decoded, min(n) AS min_bytes, max(n) AS max_bytes, avg(n) AS avg_bytes,
-       sum(n) AS total_bytes, count(*) FILTER (WHERE n <= 255) AS small_payloads,
+       CAST(sum(n) AS BIGINT) AS total_bytes, count(*) FILTER (WHERE n <= 255) AS small_payloads,
        count(*) FILTER (WHERE n > 255 AND n <= 65535) AS medium_payloads, count(*) FILTER (WHERE n > 65535) AS large_payloads
 FROM (SELECT topic, octet_length(encode(decoded_text)) AS n FROM ({DECODED_BUS_DUCKDB})) GROUP BY topic
 """
