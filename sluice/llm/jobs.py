@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import language, line_dedup, packing, token_archive
+from sluice.llm import decontamination, language, line_dedup, ngram_join, packing, token_archive, toxicity
+from sluice.operators.broadcast import broadcast_if_small
 from sluice.session import run_folder
 
 
@@ -46,3 +47,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     languages = language.learn_languages(documents.where("NOT held_out"))
     found = language.identify_language(F.col("text"), languages)
     return documents.select("doc_id", "held_out", found.alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document, learned from four fifths of the labels; ``held_out`` marks the rest."""
+    documents = _documents(spark, folder).select("doc_id", "text")
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold != 0).select("doc_id", "toxic")
+    # Labels are few beside the texts; of more than the classifier uses, a share is drawn before texts are read.
+    share = min(1.0, toxicity.SAMPLE_TEXTS / max(1, labels.count()))
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    model = toxicity.learn_toxicity(documents.join(broadcast_if_small(drawn), "doc_id"))
+    scored = documents.select("doc_id", (fold == 0).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item, its score and how much of it is there."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
+    return decontamination.find_leaks(_documents(spark, folder), items)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of three-word runs are at least nine tenths the same."""
+    return ngram_join.near_duplicate_groups(_documents(spark, folder), n=3, percent=90)
