@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 998_244_353)
@@ -118,13 +119,13 @@ def compare_fingerprints(a: str, b: str) -> float:
     return min((start + end) * step, min(n, m)) / max(n, m)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fingerprint(texts: pd.Series) -> pd.Series:
     """The fingerprint of a text column. Equal texts have equal fingerprints; null counts as empty."""
     return texts.map(fingerprint_text)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """How much two fingerprints' texts have in common, from 0 to 1; null if either is null."""
     return pd.Series([None if x is None or y is None else compare_fingerprints(x, y) for x, y in zip(a, b)], dtype="float64")
