@@ -5,13 +5,15 @@ ones first. Similar sets must share an n-gram among the first few of each, so on
 met there pass a length filter, a positional filter (how much can still be common behind the shared n-gram) and a
 suffix filter (how much can be common given the counts of n-grams by hash range), and are then verified once.
 
-Exact copies count once. To keep a large group of near copies from being compared pair by pair, each prefix n-gram
-first compares its documents with one of them only. What has been linked is a component by then, and only pairs
+Only sets of similar size can be similar, so n-grams are joined within classes of size; a set near the upper end of
+its class also joins the next. Exact copies count once. To keep a large group of near copies from being compared pair by pair, each prefix n-gram
+first compares its documents with one of them only, the one with the fewest n-grams of its own. What has been linked is a component by then, and only pairs
 across components are left to be verified. No link between components is missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,23 +89,25 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, sizes, prefixes, spreads = [], [], [], []
+            digests, sizes, prefixes, spreads, oddness = [], [], [], [], []
             for text in batch.column(1).to_pylist():
                 found = ngram_set(text, n)
                 size = len(found)
                 # Rare first: by the order of magnitude of the count, then by hash.
-                common = np.frexp(counts.value[(found % np.uint64(COUNTERS)).astype(np.int64)].astype(np.float64))[1]
-                first = np.lexsort((found, common))[: size - -(-size * percent // 100) + 1]
+                common = counts.value[(found % np.uint64(COUNTERS)).astype(np.int64)].astype(np.float64)
+                first = np.lexsort((found, np.frexp(common)[1]))[: size - -(-size * percent // 100) + 1]
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if size else None)
                 sizes.append(size)
                 prefixes.append(found[first].tobytes())
                 spreads.append(np.bincount((found >> np.uint64(59)).astype(np.int64), minlength=HASH_RANGES).tolist())
+                oddness.append(float((1 / common).sum()))
             yield pa.record_batch(
-                [batch.column(0), pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()), pa.array(prefixes, pa.binary()), pa.array(spreads, pa.list_(pa.int32()))],
-                ["doc_id", "digest", "size", "prefix", "spread"],
+                [batch.column(0), pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()), pa.array(prefixes, pa.binary()), pa.array(spreads, pa.list_(pa.int32())), pa.array(oddness, pa.float32())],
+                ["doc_id", "digest", "size", "prefix", "spread", "oddness"],
             )
 
-    texts.mapInArrow(features, "doc_id bigint, digest binary, size int, prefix binary, spread array<int>").write.parquet(f"{path}/features")
+    kept = "doc_id bigint, digest binary, size int, prefix binary, spread array<int>, oddness float"
+    texts.mapInArrow(features, kept).write.parquet(f"{path}/features")
     sets = spark.read.parquet(f"{path}/features")
     copies = (
         sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
@@ -112,7 +116,7 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
     members = sets.join(broadcast_if_small(copies), "digest", "left").withColumn("first", F.coalesce("first", "doc_id"))
     # One row per distinct set; a repeated row of the same document would pair with itself only.
     distinct = members.where("digest IS NOT NULL AND doc_id = first")
-    _postings(distinct).write.parquet(f"{path}/postings")
+    _postings(distinct, percent).write.parquet(f"{path}/postings")
     postings = spark.read.parquet(f"{path}/postings")
     links = _links(postings, texts, n, percent, path)
     components = connected_components(links).withColumnRenamed("node", "first")
@@ -121,31 +125,41 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
     )
 
 
-def _postings(sets: DataFrame) -> DataFrame:
+def _join_keys(prefix: bytes, size: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of a prefix combined with the set's classes of size, and the place of each in the prefix."""
+    grams = np.frombuffer(prefix, np.uint64)
+    slack = math.log(100 / percent) + 1e-9
+    classes = sorted({int(math.log(size) / (4 * slack)), int((math.log(size) + slack) / (4 * slack))})
+    keys = [(grams ^ grams >> np.uint64(31)) * MULTIPLIER + np.uint64(c) for c in classes]
+    return np.concatenate(keys), np.tile(np.arange(len(grams), dtype=np.int32), len(classes))
+
+
+def _postings(sets: DataFrame, percent: int) -> DataFrame:
     """A row for each prefix n-gram that more than one set may have, with what the filters need to know."""
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for prefix in batch.column(0).to_pylist():
-            yield np.frombuffer(prefix, np.uint64)
+        for prefix, size in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            yield _join_keys(prefix, size, percent)[0]
 
-    repeated = sets.sparkSession.sparkContext.broadcast(repeated_keys(sets.select("prefix"), keys_of))
+    repeated = sets.sparkSession.sparkContext.broadcast(repeated_keys(sets.select("prefix", "size"), keys_of))
 
     def spread_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prefixes = [np.frombuffer(p, np.uint64) for p in batch.column("prefix").to_pylist()]
-            grams = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
-            row = np.repeat(np.arange(len(prefixes)), [len(p) for p in prefixes])
-            place = np.concatenate([np.arange(len(p)) for p in prefixes]) if prefixes else row
-            kept = np.flatnonzero(may_repeat(repeated.value, grams))
+            if not batch.num_rows:
+                continue
+            found = [_join_keys(p, s, percent) for p, s in zip(batch.column("prefix").to_pylist(), batch.column("size").to_pylist())]
+            keys, places = (np.concatenate(x) for x in zip(*found))
+            row = np.repeat(np.arange(len(found)), [len(k) for k, _ in found])
+            kept = np.flatnonzero(may_repeat(repeated.value, keys))
             for begin in range(0, len(kept), 50_000):
                 part = kept[begin : begin + 50_000]
                 rows = batch.take(pa.array(row[part]))
-                yield pa.record_batch(
-                    [pa.array(grams[part].view(np.int64)), rows.column("doc_id"), rows.column("size"), pa.array(place[part].astype(np.int32)), rows.column("spread")],
-                    ["gram", "doc", "size", "place", "spread"],
-                )
+                columns = [pa.array(keys[part].view(np.int64)), pa.array(places[part]), *(rows.column(c) for c in ("doc_id", "size", "spread", "oddness"))]
+                yield pa.record_batch(columns, ["gram", "place", "doc", "size", "spread", "oddness"])
 
-    return sets.select("doc_id", "size", "prefix", "spread").mapInArrow(spread_out, "gram bigint, doc bigint, size int, place int, spread array<int>")
+    return sets.select("doc_id", "size", "prefix", "spread", "oddness").mapInArrow(
+        spread_out, "gram bigint, place int, doc bigint, size int, spread array<int>, oddness float"
+    )
 
 
 def _filtered(pairs: DataFrame, percent: int) -> DataFrame:
@@ -165,13 +179,14 @@ def _filtered(pairs: DataFrame, percent: int) -> DataFrame:
 def _links(postings: DataFrame, texts: DataFrame, n: int, percent: int, path: str) -> DataFrame:
     """Verified links that connect every two linked documents, though not all links within a component."""
     spark = postings.sparkSession
-    shared = postings.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     posting = F.struct("doc", "size", "place", "spread")
-    rows = postings.join(shared, "gram", "left_semi").select("gram", "doc", posting.alias("x"))
-    # Compare all documents of an n-gram with one; the same one for all n-grams of a group of copies.
-    lead = rows.groupBy("gram").agg(F.min_by("x", F.xxhash64("doc")).alias("y"))
+    rows = postings.select("gram", "doc", posting.alias("x"))
+    # Compare all documents of an n-gram with one; within a group of copies mostly the same for all n-grams.
+    lead = postings.groupBy("gram").agg(F.min_by(posting, F.struct("oddness", "doc")).alias("y"), F.count("*").alias("n")).where("n > 1").drop("n")
     _filtered(rows.join(lead, "gram"), percent).write.parquet(f"{path}/pairs")
     tried = spark.read.parquet(f"{path}/pairs")
+    rows.join(lead.select("gram"), "gram", "left_semi").write.parquet(f"{path}/shared")
+    rows = spark.read.parquet(f"{path}/shared")
     involved = rows.select(F.col("doc").alias("doc_id")).distinct()
     texts.join(broadcast_if_small(involved, 1_000_000), "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(f"{path}/texts")
     stored = spark.read.parquet(f"{path}/texts")
