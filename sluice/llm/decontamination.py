@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.worker import small_batches
+
 WORDS = re.compile(r"\w+")
 SEQUENCE = 5
 BLOCK = 32
@@ -174,7 +176,7 @@ def find_leaks(
         def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(sent.value)
             bounds = index.bounds(threshold)
-            for batch in batches:
+            for batch in small_batches(batches):
                 rows = [
                     (doc_id, *leak)
                     for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())

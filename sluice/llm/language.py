@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.worker import worker_cache
+from sluice.llm.worker import small_batches, worker_cache
 
 DIMENSIONS = 1024
 # Documents that profiles are learned from, about; a profile hardly changes beyond some thousands.
@@ -84,7 +84,7 @@ def learn_languages(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMEN
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, langs = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for begin in range(0, len(texts), GROUP):
                 found, _ = profiles(texts[begin : begin + GROUP])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.seen_filters import may_repeat, repeated_keys
+from sluice.llm.worker import small_batches
 from sluice.operators.broadcast import broadcast_if_small
 from sluice.session import run_folder
 
@@ -56,7 +57,7 @@ def drop_common_lines(
     repeated = spark.sparkContext.broadcast(repeated_keys(documents.select("text"), keys_of))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             doc_ids, found = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 digests = list(set(filter(None, line_digests(text, min_chars))))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
 from sluice.llm.seen_filters import may_repeat, repeated_keys
+from sluice.llm.worker import small_batches
 from sluice.operators.broadcast import broadcast_if_small
 from sluice.session import run_folder
 
@@ -52,7 +53,7 @@ def count_ngrams(texts: DataFrame, n: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
+        for batch in small_batches(batches):
             column = batch.column(0).to_pylist()
             for begin in range(0, len(column), 256):
                 found = np.concatenate([ngram_set(text, n) for text in column[begin : begin + 256]])
@@ -88,7 +89,7 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
     counts = spark.sparkContext.broadcast(count_ngrams(texts.select("text"), n))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             digests, sizes, prefixes, spreads, oddness = [], [], [], [], []
             for text in batch.column(1).to_pylist():
                 found = ngram_set(text, n)
@@ -144,7 +145,7 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     repeated = sets.sparkSession.sparkContext.broadcast(repeated_keys(sets.select("prefix", "size"), keys_of))
 
     def spread_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             if not batch.num_rows:
                 continue
             found = [_join_keys(p, s, percent) for p, s in zip(batch.column("prefix").to_pylist(), batch.column("size").to_pylist())]
@@ -211,7 +212,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, known = None, None
-        for batch in batches:
+        for batch in small_batches(batches):
             kept = []
             for i, (a, one, other) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("a", "one", "other")))):
                 if a != last:

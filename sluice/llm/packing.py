@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.tokens import TextEncoder, slices
+from sluice.llm.tokens import TextEncoder
+from sluice.llm.worker import small_batches
 
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 )
-# Tokens that are packed together: about two thousand sequences of 2048, so that open ends hardly count.
-POOL_TOKENS = 4_000_000
+# Tokens that are packed together: about a thousand sequences of 2048, so that open ends hardly count.
+POOL_TOKENS = 2_000_000
 
 
 class OpenSequences:
@@ -117,15 +118,13 @@ def pack_documents(
             names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
             return pa.record_batch([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, columns)], names)
 
-        for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for begin, stop in slices(texts):
-                for doc_id, ids in zip(doc_ids[begin:stop], encoder.encode(texts[begin:stop])):
-                    pool.append((doc_id, ids + end))
-                    held += len(ids) // 4 + 1
-                    if held >= pool_tokens:
-                        yield packed()
-                        held = 0
+        for batch in small_batches(batches):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+                pool.append((doc_id, ids + end))
+                held += len(ids) // 4 + 1
+                if held >= pool_tokens:
+                    yield packed()
+                    held = 0
         if pool:
             yield packed()
 

@@ -14,6 +14,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sluice.llm.worker import small_batches
+
 FILTER_BITS = 1 << 27
 SEGMENT_BYTES = 1 << 13
 PENDING = 1 << 19
@@ -53,7 +55,7 @@ def repeated_keys(table: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters, pending, held = SeenFilters(bits), [], 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for keys in keys_of(batch):
                 pending.append(keys)
                 held += len(keys)

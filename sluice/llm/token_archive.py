@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm import range_coder
-from sluice.llm.tokens import TextEncoder, slices
+from sluice.llm.tokens import TextEncoder
+from sluice.llm.worker import small_batches
 from sluice.operators.broadcast import broadcast_if_small
 
 ID_BITS = 16
@@ -67,16 +68,14 @@ def write_archive(documents: DataFrame, path: str, tokenizer_file: str, end_id:
             }
             return pa.RecordBatch.from_pylist([row], schema=CHUNK_ARROW)
 
-        for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for begin, stop in slices(texts):
-                for doc_id, one in zip(ids[begin:stop], encoder.encode(texts[begin:stop])):
-                    doc_ids.append(doc_id)
-                    encoded.append(one + end)
-                    held += len(one) // 4 + 1
-                    if held >= CHUNK_TOKENS:
-                        yield coded()
-                        doc_ids, encoded, held, chunk = [], [], 0, chunk + 1
+        for batch in small_batches(batches):
+            for doc_id, one in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+                doc_ids.append(doc_id)
+                encoded.append(one + end)
+                held += len(one) // 4 + 1
+                if held >= CHUNK_TOKENS:
+                    yield coded()
+                    doc_ids, encoded, held, chunk = [], [], 0, chunk + 1
         if encoded:
             yield coded()
 

@@ -13,7 +13,7 @@ from sluice.llm.worker import worker_cache
 # such pieces encode to the same ids alone as within their text. The characters 1C to 1F count as white space
 # in Python only.
 PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-CACHED_PIECES = 400_000
+CACHED_PIECES = 150_000
 LONGEST_CACHED = 64
 
 
@@ -43,15 +43,3 @@ class TextEncoder:
             if i >= room or len(piece) > LONGEST_CACHED:
                 del known[piece]
         return encoded
-
-
-def slices(texts: list[str | None], characters: int = 4_000_000):
-    """Consecutive (from, to) ranges of ``texts`` of about so many characters, one text at least."""
-    begin, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= characters:
-            yield begin, i + 1
-            begin, size = i + 1, 0
-    if begin < len(texts):
-        yield begin, len(texts)

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.worker import small_batches
+
 WORDS = re.compile(r"[^\W\d_]+")
 # Names of groups, by kind; a swap stays within its kind.
 GROUPS = (
@@ -111,7 +113,7 @@ def learn_toxicity(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Tox
     sample = known.where(F.pmod(F.xxhash64("text", "toxic"), F.lit(1_000_003)) < share * 1_000_003)
 
     def word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [sorted(words_of(text)) for text in batch.column(0).to_pylist()]
             yield pa.record_batch([pa.array(sets, pa.list_(pa.string())), batch.column(1)], ["words", "toxic"])
 

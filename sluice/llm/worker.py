@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import sys
 import types
+from collections.abc import Iterator
+
+import pyarrow as pa
 
 
 def worker_cache(name: str) -> dict:
@@ -14,3 +17,10 @@ def worker_cache(name: str) -> dict:
     """
     holder = sys.modules.setdefault("sluice_worker_cache", types.ModuleType("sluice_worker_cache"))
     return holder.__dict__.setdefault(name, {})
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts at a time become Python objects."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)
