@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def holds_data(spark: SparkSession, path: str) -> bool:
     """True when the folder holds at least one data file (names starting with '.' or '_' are not data)."""
     fs, p = _fs_and_path(spark, path)

@@ -77,14 +77,14 @@ def approx_distinct_payloads(messages: DataFrame, lg_nominal_entries: int = 16)
 def heavy_hitter_payloads(messages: DataFrame, top: int = 20, max_items_tracked: int = 10_000, min_share: float = 0.0075) -> DataFrame:
     """Most frequent payload texts, found with a frequent-items sketch over their content keys.
 
-    Pass one builds the sketch and counts all messages; with ``max_items_tracked`` slots the count error is a
+    Pass one builds the sketch, from decodable messages only, and counts all messages; with ``max_items_tracked`` slots the count error is a
     small fraction of the message count. Keys estimated below ``min_share`` of all messages are dropped. The
     winners (at most ``top`` rows) are fetched and pass two looks up their texts with a literal key filter.
     """
     keyed = messages.select(content_key(decode_body("body", "null")).alias("k"))
     summary = keyed.agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(k, {int(top)}, {int(max_items_tracked)})").alias("top"),
+        F.expr(f"approx_top_k(k, {int(top)}, {int(max_items_tracked)}) FILTER (WHERE k IS NOT NULL)").alias("top"),
     ).first()
     n, items = summary["n"], summary["top"] or []
     winners = {e["item"]: e["count"] for e in items if e["item"] is not None and e["count"] >= n * min_share}

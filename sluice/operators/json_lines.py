@@ -83,9 +83,9 @@ def typed_value(v, name: str, dtype: str):
         return as_double(sub)
     if dtype == "boolean":
         return F.when(F.schema_of_variant(sub) == "BOOLEAN", F.variant_get(sub, "$", "boolean"))
-    # Strings stay strings; objects and arrays keep their JSON text.
+    # Strings stay strings; every other value of a field of mixed types keeps its JSON text.
     s = F.schema_of_variant(sub)
-    return F.when(s == "STRING", as_string(sub)).when(s.startswith("OBJECT") | s.startswith("ARRAY"), F.to_json(sub))
+    return F.when(s == "STRING", as_string(sub)).when(s != "VOID", F.to_json(sub))
 
 
 def typed_rows(objects: DataFrame, fields: dict[str, str], keep: list[str] | None = None) -> DataFrame:

@@ -286,3 +286,9 @@ def train_compression_dictionary(spark: SparkSession, tables_dir: str, max_bytes
     run = run_folder(spark, "dictionary")
     spark.createDataFrame([(bytearray(dictionary),)], "dictionary binary").write.mode("overwrite").parquet(f"{run}/dictionary")
     return dc.evaluate_dictionary(plain, dictionary)
+
+
+def parse_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived payloads with their sensor reading as typed fields; fields that are missing or mistyped are null."""
+    archive = read_table(spark, tables_dir, "plain_archive", spread=False, columns=["batch_id", "decoded_body"])
+    return pl.parse_payloads(archive, "sensor_id string, temperature double, humidity double, timestamp double")

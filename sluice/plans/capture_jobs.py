@@ -107,14 +107,14 @@ FROM ({DECODED_BUS_DUCKDB}) b JOIN stream_checkpoints c
 
 def capture_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture the bus into both archives and report, per micro-batch, the messages archived, the time the
-    batch took (from the capture query's progress reports) and the resulting messages per second."""
+    batch took to archive and the resulting messages per second."""
     run = run_folder(spark, "throughput")
     capture = ArchiveCapture(
         f"{run}/archive", f"{run}/checkpoint", spread_to=spark.sparkContext.defaultParallelism
     )
-    progress = capture.run_available(_table_stream(spark, tables_dir))
-    # Durations per batch id: one small value per micro-batch of this run (a batch may be reported twice).
-    durations = {int(p["batchId"]): int(p["durationMs"].get("triggerExecution", 0)) for p in progress}
+    capture.run_available(_table_stream(spark, tables_dir))
+    # One small value per micro-batch; Spark's own progress reports go back a hundred batches only.
+    durations = {batch: round(1000 * seconds) for batch, seconds in capture.batch_seconds.items()}
     timing = spark.createDataFrame(sorted(durations.items()), "batch_id bigint, duration_ms bigint")
     archived = capture.read_layout(spark, "plain").groupBy("batch_id").agg(F.count(F.lit(1)).alias("messages"))
     return archived.join(broadcast_if_small(timing), "batch_id").select(

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from sluice.functions import content_key, decode_body, frame_problem, hex_upper, inflate_text, pack_frame, unpack_frame, utf8_length
 from sluice.operators import json_lines as jl
 from sluice.operators.counts import count_by_payload
+from sluice.operators.payload_json import as_string, field
 from sluice.operators.storage import list_files, percent_saved
 from sluice.plans.sql_common import DECODED_BUS_DUCKDB
 from sluice.session import run_folder
@@ -25,9 +26,10 @@ def _t(spark: SparkSession, tables_dir: str, name: str, *columns: str, spread: b
 
 
 def store_keyed_archive(keyed: DataFrame, root: str) -> None:
-    """Store keyed-archive rows as gzip JSON lines, one directory per source file name."""
+    """Store keyed-archive rows as gzip JSON lines, one file per source file name, in a directory of that name."""
     (
         keyed.select("compressed_decoded_body", "md5_hash_decoded_body", "archive_file")
+        .repartition("archive_file")
         .write.mode("overwrite")
         .option("ignoreNullFields", "false")
         .option("compression", "gzip")
@@ -123,7 +125,7 @@ def scan_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     classified = classified.persist()
     jl.rejected_lines(classified).write.mode("overwrite").parquet(f"{run}/rejected")
     objects = jl.object_lines(classified)
-    out = objects.select("file_path", "line_no", jl.typed_value(F.col("v"), "decoded_body", "string").alias("decoded_body"))
+    out = objects.select("file_path", "line_no", as_string(field(F.col("v"), "decoded_body")).alias("decoded_body"))
     out.write.mode("overwrite").parquet(f"{run}/objects")
     classified.unpersist()
     return spark.read.parquet(f"{run}/objects")
@@ -148,10 +150,12 @@ def _write_landed_as_gzip(spark: SparkSession, tables_dir: str, root: str, level
     lines = _t(spark, tables_dir, "landed_json_lines")
     # Range-partition on (file, line) so that each task writes a run of consecutive lines in order; a large
     # file is spread over several tasks and becomes several gzip members in line order.
-    ordered = lines.repartitionByRange("file_path", "line_no").sortWithinPartitions("file_path", "line_no")
+    # The file's key comes first in that order, as the write below would otherwise sort by it and lose the lines'.
+    lines = lines.withColumn("file_key", F.md5("file_path"))
+    ordered = lines.repartitionByRange("file_key", "line_no").sortWithinPartitions("file_key", "line_no")
     if per_file:
         # One directory per landed file, named by the MD5 of its path (safe in any file system).
-        writer = ordered.select(F.md5("file_path").alias("file_key"), "line").write.mode("overwrite").partitionBy("file_key")
+        writer = ordered.select("file_key", "line").write.mode("overwrite").partitionBy("file_key")
     else:
         writer = ordered.select("line").write.mode("overwrite")
     (

@@ -56,15 +56,14 @@ def publish_events(
     bodies = texts.select(encode_body("decoded_body").alias("body"))
     if total_events is not None:
         bodies = bodies.limit(int(total_events))
-    bodies.write.mode("overwrite").parquet(f"{run}/encoded")
-    numbered = pb.number_rows(spark.read.parquet(f"{run}/encoded"))
+    numbered = pb.number_rows(bodies, f"{run}/encoded")
     staged = numbered.withColumn("round", (F.col("row_no") / F.lit(num_events_per_batch)).cast("bigint"))
     staged.write.mode("overwrite").partitionBy("round").parquet(f"{run}/rounds")
     topic = f"{run}/topic"
     pb.publish_rounds(
         spark.read.parquet(f"{run}/rounds"), "round",
         lambda r: publish_to_bus(_as_messages(r.drop("round"), REPLAY_TOPIC), topic),
-        target_events_per_minute,
+        target_events_per_minute, events_per_round=num_events_per_batch,
     )
     return spark.read.schema("body binary").parquet(topic)
 
@@ -81,12 +80,13 @@ def publish_customer_events(
     encoded = pb.encode_records(records, exclude=["round_no", "seq_in_round"], keep=["round_no", "seq_in_round"])
     sized = encoded.withColumn("message_bytes", F.octet_length("body"))
     batched = next_fit_batches(sized, ["round_no"], ["seq_in_round"], "message_bytes", max_bytes).drop("message_bytes")
-    batched.write.mode("overwrite").partitionBy("round_no").parquet(f"{run}/rounds")
+    # Numbered over all rounds, so that every message of the topic has an offset of its own.
+    numbered = pb.number_rows(batched.orderBy("round_no", "seq_in_round"), f"{run}/ordered")
+    numbered.write.mode("overwrite").partitionBy("round_no").parquet(f"{run}/rounds")
     topic = f"{run}/topic"
 
     def send(round_rows: DataFrame) -> None:
-        ordered = pb.number_rows(round_rows.orderBy("seq_in_round"))
-        publish_to_bus(_as_messages(ordered, CUSTOMER_TOPIC), topic, extra_columns=("round_no", "seq_in_round", "send_batch"))
+        publish_to_bus(_as_messages(round_rows, CUSTOMER_TOPIC), topic, extra_columns=("round_no", "seq_in_round", "send_batch"))
 
     pb.publish_rounds(spark.read.parquet(f"{run}/rounds"), "round_no", send, target_events_per_minute)
     return spark.read.parquet(topic).select(F.col("round_no").cast("bigint"), "seq_in_round", "send_batch", "body")

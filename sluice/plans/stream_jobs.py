@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice import fs
 from sluice.functions import inflate_text
 from sluice.session import run_folder
 from sluice.sources.archives import scan_gzip_json
@@ -78,11 +79,18 @@ def capture_keyed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select("md5_hash_decoded_body", "compressed_decoded_body", inflate_text("compressed_decoded_body").alias("decompressed_decoded_body"))
 
 
+QUARANTINE_SCHEMA = (
+    "topic string, partition int, offset bigint, enqueued_time timestamp, partition_key string, body binary, reason string"
+)
+
+
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture that moves undecodable or non-JSON messages to a quarantine table; the table read back."""
     run = run_folder(spark, "quarantine")
     capture = ArchiveCapture(f"{run}/archive", f"{run}/checkpoint", spread_to=spark.sparkContext.defaultParallelism)
     bs.run(bs.QuarantineCapture(capture, f"{run}/quarantine").start(_table_stream(spark, tables_dir)))
+    if not fs.exists(spark, f"{run}/quarantine"):  # no bad message
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
     out = spark.read.option("basePath", f"{run}/quarantine").parquet(f"{run}/quarantine")
     return out.select("topic", "partition", "offset", "enqueued_time", "partition_key", "body", "reason")
 

@@ -41,11 +41,12 @@ def _check_codec(codec: str) -> str:
 def write_batch_directories(df: DataFrame, root: str, codec: str = "zstd") -> None:
     """Write rows carrying ``batch_id`` into ``<root>/batch_id=<n>``, replacing only the batches present.
 
-    Rows are range-partitioned on (batch_id, row hash): neighbouring small batches share a task, so each
-    directory gets few files, while one very large batch spans several tasks and is still written in parallel.
+    Rows are range-partitioned on (batch_id, place in the input): neighbouring small batches share a task, so each
+    directory gets few files, while one very large batch spans several tasks and is still written in parallel, even if its
+    rows are all alike.
     """
-    payload = [c for c in df.columns if c != "batch_id"]
-    clustered = df.repartitionByRange("batch_id", F.xxhash64(*payload).alias("_spread")) if payload else df
+    placed = df.withColumn("_place", F.monotonically_increasing_id())
+    clustered = placed.repartitionByRange("batch_id", "_place").drop("_place")
     writer = clustered.write.mode("overwrite").option("compression", _check_codec(codec)).partitionBy("batch_id")
     if fs.exists(df.sparkSession, root):
         # Replace only the batches present; other batch directories of the archive stay as they are.

@@ -29,12 +29,15 @@ CSV_NULL = "\u0000null\u0000"
 
 
 def scan_parquet_archive(spark: SparkSession, root: str, schema: T.StructType = PLAIN_SCHEMA, extra_columns: bool = False) -> DataFrame:
-    """Every ``batch_id=<n>`` directory under ``root`` as one table; ``batch_id`` comes from the directory name.
+    """Every ``batch_id=<n>`` directory under ``root``, or matching it as a path pattern, as one table; ``batch_id`` comes from the directory name.
 
     The schema is declared, so a root holding the other layout fails instead of being read as the wrong type.
     With ``extra_columns`` the file schema is read from the footers instead (e.g. a ``captured_at`` column).
     """
-    reader = spark.read.option("basePath", root)
+    # Of a pattern such as <root>/batch_id=1*, the base is what precedes the first part with a wildcard.
+    parts = root.rstrip("/").split("/")
+    fixed = next((i for i, part in enumerate(parts) if any(c in part for c in "*?[{")), len(parts))
+    reader = spark.read.option("basePath", "/".join(parts[:fixed]))
     if not extra_columns:
         reader = reader.schema(schema)
     df = reader.parquet(root)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice import fs
+
 BUS_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -69,17 +71,14 @@ LANDED_SCHEMA = T.StructType(
 def landed_table_stream(spark: SparkSession, table_path: str, options: dict | None = None) -> DataFrame:
     """A stored landed-message table (``enqueued_time`` as broker time) read in place as a bus stream.
 
-    The file stream source reads folders, so the table's folder is watched with a filter on the table's
-    name; nothing is copied.
+    The file stream source reads folders. A table stored as a folder of part files is streamed itself; for one
+    stored as a single file its folder is watched with a filter on the file's name. Nothing is copied.
     """
-    path = table_path.rstrip("/")
-    folder, name = path.rsplit("/", 1)
-    opts = {"pathGlobFilter": name, **(options or {})}
-    if "." in name:
-        stream = spark.readStream.schema(LANDED_SCHEMA).options(**{k: str(v) for k, v in opts.items()}).parquet(folder)
-    else:
-        stream = spark.readStream.schema(LANDED_SCHEMA).options(**{k: str(v) for k, v in (options or {}).items()}).parquet(path)
-    return landed_messages(stream)
+    path, opts = table_path.rstrip("/"), {k: str(v) for k, v in (options or {}).items()}
+    if not fs.is_folder(spark, path):
+        path, name = path.rsplit("/", 1)
+        opts = {"pathGlobFilter": name, **opts}
+    return landed_messages(spark.readStream.schema(LANDED_SCHEMA).options(**opts).parquet(path))
 
 
 def read_bus(spark: SparkSession, path: str) -> DataFrame:

@@ -16,8 +16,10 @@ its MD5, as gzip JSON lines, undecodable messages left out).
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +56,9 @@ class ArchiveCapture:
     # Called between two layout writes with (layout, batch_id); lets callers stop a batch midway.
     between_writes: Callable[[str, int], None] | None = field(default=None, repr=False)
 
+    # Seconds that each micro-batch of this object's runs took to archive, by batch id.
+    batch_seconds: dict[int, float] = field(default_factory=dict, repr=False)
+
     def __post_init__(self):
         unknown = set(self.layouts) - set(LAYOUTS)
         if unknown:
@@ -74,9 +79,11 @@ class ArchiveCapture:
         # The emptiness check reads at most one raw row and runs before any write.
         if batch.isEmpty():
             return
+        began = time.monotonic()
         if self.spread_to and batch.rdd.getNumPartitions() < self.spread_to:
             batch = batch.repartition(self.spread_to)
-        texts = batch.select(decode_body("body", self.on_error).alias("decoded_body"))
+        captured_at = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+        texts = batch.select(decode_body("body", self.on_error).alias("decoded_body"), captured_at.alias("captured_at"))
         shared = len(self.layouts) > 1
         if shared:
             # Every layout reads the same decoded batch; decode it once.
@@ -89,13 +96,14 @@ class ArchiveCapture:
         finally:
             if shared:
                 texts.unpersist()
+        self.batch_seconds[batch_id] = time.monotonic() - began
 
     def _write_layout(self, texts: DataFrame, layout: str, batch_id: int) -> None:
         root = self.layout_root(layout)
         if layout == "plain":
             write_batch_directory(texts, root, batch_id, self.codec)
         elif layout == "packed":
-            write_batch_directory(texts.select(pack_frame("decoded_body").alias("decoded_body")), root, batch_id, self.codec)
+            write_batch_directory(texts.select(pack_frame("decoded_body").alias("decoded_body"), "captured_at"), root, batch_id, self.codec)
         else:
             write_json_lines(keyed_rows(texts, level=self.keyed_level), f"{root}/batch_id={int(batch_id)}", compression="gzip")
 

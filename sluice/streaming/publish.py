@@ -36,12 +36,15 @@ def encode_records(records: DataFrame, exclude: list[str], keep: list[str] | Non
     return records.select(*(keep or []), encode_body(record_json(fields)).alias("body"))
 
 
-def number_rows(df: DataFrame, out: str = "row_no") -> DataFrame:
+def number_rows(df: DataFrame, store: str, out: str = "row_no") -> DataFrame:
     """Dense 0-based row numbers in the DataFrame's current partition order, without a global sort.
 
-    The input must be deterministic when recomputed (e.g. read from files); cache or write it first otherwise.
+    The rows are written once to ``store``, a new folder, with their place in that order; numbers follow from what
+    is stored, so computing ``df`` again in other partitions cannot lose or repeat rows.
     """
-    tagged = df.withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    placed = df.withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    placed.write.parquet(store)
+    tagged = df.sparkSession.read.parquet(store)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per Spark partition: small enough to broadcast whatever the data size.
     starts = counts.select("_part", (F.sum("_n").over(_running()) - F.col("_n")).alias("_start"))
@@ -62,9 +65,13 @@ def publish_rounds(
     send: Callable[[DataFrame], None],
     target_per_minute: int = DEFAULT_TARGET_PER_MINUTE,
     sleep: Callable[[float], None] = time.sleep,
+    events_per_round: int | None = None,
 ) -> int:
     """Send each round in ascending order through ``send`` and pause after it; returns messages sent.
 
+    The pause is that of a full round of ``events_per_round`` messages, also after a shorter last one; where
+    rounds have no set size it follows each round's own.
+
     ``rounds`` should be stored (e.g. Parquet partitioned by round) so that each round's read is pruned to
     its own files.
     """
@@ -73,5 +80,5 @@ def publish_rounds(
     for row in sizes:
         send(rounds.where(F.col(round_column) == row[round_column]))
         sent += row["n"]
-        sleep(60.0 * row["n"] / target_per_minute)
+        sleep(60.0 * (events_per_round or row["n"]) / target_per_minute)
     return sent

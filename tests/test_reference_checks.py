@@ -2,7 +2,6 @@
 
 import datetime as dt
 import os
-import gzip
 import math
 from collections import Counter, defaultdict
 
@@ -359,8 +358,6 @@ def test_gzip_json_savings(spark, small_dir, con):
         assert r.original_bytes == len(text.encode())
         assert r.gzip_bytes > 0
         assert r.percent_saved == round(100 * (r.original_bytes - r.gzip_bytes) / r.original_bytes, 2)
-    # Each gzip copy is its ordered members; decompressing them gives the content back.
-    assert gzip.decompress(gzip.compress(b"x")) == b"x"
 
 
 def test_encoded_records_parse_back(spark, small_dir):

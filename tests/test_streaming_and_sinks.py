@@ -131,7 +131,7 @@ def test_next_fit(spark, sizes, cap, want):
 @pytest.mark.parametrize("partitions", [1, 3, 7])
 def test_number_rows_is_dense(spark, tmp, partitions):
     spark.range(100).repartition(partitions).write.parquet(f"{tmp}/r")
-    nums = sorted(r.row_no for r in pb.number_rows(spark.read.parquet(f"{tmp}/r")).collect())
+    nums = sorted(r.row_no for r in pb.number_rows(spark.read.parquet(f"{tmp}/r"), f"{tmp}/numbered").collect())
     assert nums == list(range(100))
 
 
