@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.worker import small_batches, worker_cache
+from sluice.llm.worker import give_back_memory, small_batches, worker_cache
 
 DIMENSIONS = 1024
 # Documents that profiles are learned from, about; a profile hardly changes beyond some thousands.
 SAMPLE_DOCUMENTS = 20_000
 UNKNOWN = "und"
-GROUP = 256
-TRIGRAMS_AT_ONCE = 8192
+GROUP = 128
+TRIGRAMS_AT_ONCE = 4096
 
 
 def letter_vector(code: int) -> np.ndarray:
@@ -127,6 +127,7 @@ def identify_language(text: Column, languages: dict[str, np.ndarray]) -> Column:
             found += [
                 (names[b], float(min(1.0, max(0.0, c[b])))) if n else (UNKNOWN, 0.0) for b, c, n in zip(best, cosine, letters)
             ]
+        give_back_memory()
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return nearest(text)
