@@ -118,7 +118,7 @@ def pack_documents(
             names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
             return pa.record_batch([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, columns)], names)
 
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, cache=encoder.cache):
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
                 pool.append((doc_id, ids + end))
                 held += len(ids) // 4 + 1

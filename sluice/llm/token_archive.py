@@ -68,7 +68,7 @@ def write_archive(documents: DataFrame, path: str, tokenizer_file: str, end_id:
             }
             return pa.RecordBatch.from_pylist([row], schema=CHUNK_ARROW)
 
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, cache=encoder.cache):
             for doc_id, one in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
                 doc_ids.append(doc_id)
                 encoded.append(one + end)

@@ -24,7 +24,8 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_file: str):
-        self.state = worker_cache(f"tokenizer {tokenizer_file}")
+        self.cache = f"tokenizer {tokenizer_file}"
+        self.state = worker_cache(self.cache)
         if not self.state:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
             from tokenizers import Tokenizer

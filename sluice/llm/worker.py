@@ -16,8 +16,12 @@ def worker_cache(name: str) -> dict:
     UDF code travels with each task, and its module globals start anew there, so what is worth keeping hangs
     on a module of its own in the worker process.
     """
+    return _caches().setdefault(name, {})
+
+
+def _caches() -> dict[str, dict]:
     holder = sys.modules.setdefault("sluice_worker_cache", types.ModuleType("sluice_worker_cache"))
-    return holder.__dict__.setdefault(name, {})
+    return holder.__dict__.setdefault("caches", {})
 
 
 def give_back_memory() -> None:
@@ -27,8 +31,16 @@ def give_back_memory() -> None:
         trim(0)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that few texts at a time become Python objects."""
+def small_batches(
+    batches: Iterator[pa.RecordBatch], rows: int = 512, cache: str | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts at a time become Python objects.
+
+    What a worker keeps for tasks of another kind is dropped first; ``cache`` names what this kind uses.
+    """
+    for name in [name for name in _caches() if name != cache]:
+        _caches()[name].clear()
+    give_back_memory()
     for batch in batches:
         for begin in range(0, batch.num_rows, rows):
             yield batch.slice(begin, rows)
