@@ -119,7 +119,8 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
     distinct = members.where("digest IS NOT NULL AND doc_id = first")
     _postings(distinct, percent).write.parquet(f"{path}/postings")
     postings = spark.read.parquet(f"{path}/postings")
-    links = _links(postings, texts, n, percent, path)
+    spreads = sets.where("digest IS NOT NULL").select("doc_id", "size", "spread")
+    links = _links(postings, spreads, texts, n, percent, path)
     components = connected_components(links).withColumnRenamed("node", "first")
     return members.join(broadcast_if_small(components), "first", "left").select(
         "doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
@@ -136,7 +137,10 @@ def _join_keys(prefix: bytes, size: int, percent: int) -> tuple[np.ndarray, np.n
 
 
 def _postings(sets: DataFrame, percent: int) -> DataFrame:
-    """A row for each prefix n-gram that more than one set may have, with what the filters need to know."""
+    """A row for each prefix n-gram that more than one set may have, with its place there and the set's size.
+
+    These rows are many and are shuffled, so they hold numbers only.
+    """
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for prefix, size in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -155,54 +159,58 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
             for begin in range(0, len(kept), 50_000):
                 part = kept[begin : begin + 50_000]
                 rows = batch.take(pa.array(row[part]))
-                columns = [pa.array(keys[part].view(np.int64)), pa.array(places[part]), *(rows.column(c) for c in ("doc_id", "size", "spread", "oddness"))]
-                yield pa.record_batch(columns, ["gram", "place", "doc", "size", "spread", "oddness"])
+                columns = [pa.array(keys[part].view(np.int64)), pa.array(places[part]), *(rows.column(c) for c in ("doc_id", "size", "oddness"))]
+                yield pa.record_batch(columns, ["gram", "place", "doc", "size", "oddness"])
 
-    return sets.select("doc_id", "size", "prefix", "spread", "oddness").mapInArrow(
-        spread_out, "gram bigint, place int, doc bigint, size int, spread array<int>, oddness float"
+    return sets.select("doc_id", "size", "prefix", "oddness").mapInArrow(
+        spread_out, "gram bigint, place int, doc bigint, size int, oddness float"
     )
 
 
-def _filtered(pairs: DataFrame, percent: int) -> DataFrame:
+def _filtered(pairs: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
     """Pairs (x, y: rows of postings with the same n-gram) that can still reach the threshold, each once."""
-    total = F.col("x.size") + F.col("y.size")
 
-    def enough(common):  # 100 * common >= percent * union
+    def enough(common, total):  # 100 * common >= percent * union
         return (100 + percent) * common >= percent * total
 
-    shorter = F.least("x.size", "y.size")
+    total = F.col("x.size") + F.col("y.size")
     behind = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    spread = F.aggregate(F.zip_with("x.spread", "y.spread", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
-    kept = pairs.where(enough(shorter)).where(enough(behind)).where(enough(spread))
-    return kept.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).where("a != b").distinct()
+    met = (
+        pairs.where("x.doc != y.doc").where(enough(F.least("x.size", "y.size"), total)).where(enough(behind, total))
+        .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
+    )
+    one = spreads.select(F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("spread").alias("spread_a"))
+    other = spreads.select(F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("spread").alias("spread_b"))
+    common = F.aggregate(F.zip_with("spread_a", "spread_b", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
+    return met.join(one, "a").join(other, "b").where(enough(common, F.col("size_a") + F.col("size_b"))).select("a", "b").distinct()
 
 
-def _links(postings: DataFrame, texts: DataFrame, n: int, percent: int, path: str) -> DataFrame:
+def _links(postings: DataFrame, spreads: DataFrame, texts: DataFrame, n: int, percent: int, path: str) -> DataFrame:
     """Verified links that connect every two linked documents, though not all links within a component."""
     spark = postings.sparkSession
-    posting = F.struct("doc", "size", "place", "spread")
-    rows = postings.select("gram", "doc", posting.alias("x"))
+    posting = F.struct("doc", "size", "place")
+    rows = postings.select("gram", posting.alias("x"))
     # Compare all documents of an n-gram with one; within a group of copies mostly the same for all n-grams.
     lead = postings.groupBy("gram").agg(F.min_by(posting, F.struct("oddness", "doc")).alias("y"), F.count("*").alias("n")).where("n > 1").drop("n")
-    _filtered(rows.join(lead, "gram"), percent).write.parquet(f"{path}/pairs")
-    tried = spark.read.parquet(f"{path}/pairs")
-    rows.join(lead.select("gram"), "gram", "left_semi").write.parquet(f"{path}/shared")
+    rows.join(lead, "gram").write.parquet(f"{path}/shared")
     rows = spark.read.parquet(f"{path}/shared")
-    involved = rows.select(F.col("doc").alias("doc_id")).distinct()
+    _filtered(rows, spreads, percent).write.parquet(f"{path}/pairs")
+    tried = spark.read.parquet(f"{path}/pairs")
+    involved = rows.select(F.col("x.doc").alias("doc_id")).distinct()
     texts.join(broadcast_if_small(involved, 1_000_000), "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(f"{path}/texts")
     stored = spark.read.parquet(f"{path}/texts")
     _verified(tried, stored, n, percent).write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")
     # Then every pair that is not yet in one component.
     component = connected_components(links)
-    placed = rows.join(broadcast_if_small(component), rows["doc"] == component["node"], "left").select(
-        "gram", "x", F.coalesce("component", "doc").alias("component")
+    placed = rows.join(broadcast_if_small(component), F.col("x.doc") == component["node"], "left").select(
+        "gram", "x", F.coalesce("component", "x.doc").alias("component")
     )
     open_grams = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("gram")
     left = placed.join(open_grams, "gram", "left_semi")
     right = left.select("gram", F.col("x").alias("y"), F.col("component").alias("other"))
     across = left.join(right, "gram").where("component < other")
-    rest = _filtered(across, percent).join(tried, ["a", "b"], "left_anti")
+    rest = _filtered(across, spreads, percent).join(tried, ["a", "b"], "left_anti")
     _verified(rest, stored, n, percent).write.parquet(f"{path}/more-links")
     return links.union(spark.read.parquet(f"{path}/more-links"))
 
