@@ -103,3 +103,10 @@ def capture_unique_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     bs.run(bs.capture_unique_payloads(_table_stream(spark, tables_dir), f"{run}/keyed", f"{run}/checkpoint"))
     back = scan_gzip_json(spark, f"{run}/keyed")
     return back.select("md5_hash_decoded_body", inflate_text("compressed_decoded_body").alias("decompressed_decoded_body"))
+
+
+def latest_customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current record of each customer account, kept up to date from the bus read as a stream."""
+    run = run_folder(spark, "profiles")
+    bs.run(bs.keep_customer_profiles(_table_stream(spark, tables_dir), f"{run}/profiles", f"{run}/checkpoint"))
+    return bs.current_customer_profiles(spark, f"{run}/profiles")
