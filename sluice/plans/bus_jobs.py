@@ -144,6 +144,11 @@ def sensor_minute_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pj.sensor_minute_averages(pj.sensor_readings(_bus(spark, tables_dir, *POSITION, "partition_key", "enqueued_time", "body", topic=pj.SENSOR_TOPIC)))
 
 
+def sensor_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of more than six hours in which a sensor took no readings, late uploads counted."""
+    return pj.sensor_outages(pj.delivered_readings(_bus(spark, tables_dir, *POSITION, "partition_key", "enqueued_time", "body", topic=pj.SENSOR_TOPIC)))
+
+
 def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level field profile of the JSON payloads per topic."""
     return pj.payload_field_profile(_bus(spark, tables_dir, *POSITION, "body"))
