@@ -18,7 +18,7 @@ from sluice.functions.codec import (
     utf8_text,
 )
 from sluice.functions.compress import deflate_text, inflate_text
-from sluice.functions.jsonfn import is_json, json_type
+from sluice.functions.jsonfn import is_json, json_type, json_value
 
 __all__ = [
     "body_status",
@@ -34,6 +34,7 @@ __all__ = [
     "is_json",
     "is_padded_base64",
     "json_type",
+    "json_value",
     "pack_frame",
     "strip_line_breaks",
     "unpack_frame",

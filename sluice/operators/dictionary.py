@@ -13,7 +13,7 @@ from __future__ import annotations
 import zlib
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,18 +46,30 @@ def build_dictionary(shingles: DataFrame, max_bytes: int = 16_384) -> bytes:
     return b"".join(reversed(pieces))
 
 
-def _deflate_size(dictionary: bytes | None):
-    @F.pandas_udf(T.LongType())
-    def size(texts: pd.Series) -> pd.Series:
+def deflate_with(dictionary: bytes, text: str | Column) -> Column:
+    """The text compressed with a preset dictionary; an empty dictionary gives plain zlib data."""
+
+    @F.pandas_udf(T.BinaryType())
+    def deflated(texts: pd.Series) -> pd.Series:
         def one(t):
             if t is None:
                 return None
             c = zlib.compressobj(9, zlib.DEFLATED, 15, 9, zlib.Z_DEFAULT_STRATEGY, dictionary) if dictionary else zlib.compressobj(9)
-            return len(c.compress(t.encode("utf-8")) + c.flush())
+            return c.compress(t.encode("utf-8")) + c.flush()
 
         return texts.map(one)
 
-    return size
+    return deflated(text)
+
+
+def inflate_with(dictionary: bytes, data: str | Column) -> Column:
+    """The text that ``deflate_with`` compressed with the same dictionary; data that it did not make raises an error."""
+
+    @F.pandas_udf(T.StringType())
+    def inflated(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None else zlib.decompressobj(15, dictionary).decompress(v).decode("utf-8"))
+
+    return inflated(data)
 
 
 def evaluate_dictionary(texts: DataFrame, dictionary: bytes, column: str = "decoded_body") -> DataFrame:
@@ -66,8 +78,8 @@ def evaluate_dictionary(texts: DataFrame, dictionary: bytes, column: str = "deco
         raise ValueError("a zlib preset dictionary holds at most 32 KiB")
     sized = texts.where(F.col(column).isNotNull()).select(
         utf8_length(column).alias("n"),
-        _deflate_size(None)(F.col(column)).alias("plain"),
-        _deflate_size(dictionary)(F.col(column)).alias("with_dict"),
+        F.length(deflate_with(b"", column)).alias("plain"),
+        F.length(deflate_with(dictionary, column)).alias("with_dict"),
     )
     per_class = sized.groupBy(header_class("n").alias("header_class")).agg(
         F.count(F.lit(1)).alias("payloads"),

@@ -4,7 +4,7 @@ The model is deliberately simple and fully aggregate-based, so it runs as a few
 whatever the history size:
 
 1. hourly messages and decoded payload bytes per topic, with empty hours filled as zero;
-2. a least-squares linear trend of the daily totals per topic (sums of x, y, xy and x² aggregated once);
+2. a least-squares linear trend of the totals of whole days per topic (sums of x, y, xy and x² aggregated once);
 3. an hour-of-day profile: each hour's average share of its day's total.
 
 The forecast for hour h of the next day is the trend's next-day total times the profile share of h, never
@@ -39,14 +39,20 @@ def forecast_next_day(messages: DataFrame) -> DataFrame:
     """Per topic and hour of the day after the history: forecast messages and payload bytes."""
     hourly = hourly_volume(messages).withColumn("day", F.floor(F.col("hour_index") / DAY_HOURS).cast("bigint"))
     hourly = hourly.withColumn("hod", (F.col("hour_index") % DAY_HOURS).cast("int"))
-    daily = hourly.groupBy("topic", "day").agg(F.sum("messages").alias("dm"), F.sum("payload_bytes").alias("db"))
+    daily = hourly.groupBy("topic", "day").agg(
+        F.sum("messages").alias("dm"), F.sum("payload_bytes").alias("db"), (F.count("*") == DAY_HOURS).alias("whole")
+    )
+    # History begins and ends within a day. Such days would bend the trend, so they count only if there are no others.
+    topic = Window.partitionBy("topic")
+    daily = daily.withColumn("last_day", F.max("day").over(topic)).withColumn("any_whole", F.max("whole").over(topic))
+    daily = daily.where("whole OR NOT any_whole").drop("whole", "any_whole")
 
     def trend(y: str) -> list:
         return [F.sum(F.col("day") * F.col(y)).alias(f"sxy_{y}"), F.sum(y).alias(f"sy_{y}")]
 
     fit = daily.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n"), F.sum("day").alias("sx"), F.sum(F.col("day") * F.col("day")).alias("sxx"),
-        F.max("day").alias("last_day"), *trend("dm"), *trend("db"),
+        F.max("last_day").alias("last_day"), *trend("dm"), *trend("db"),
     )
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
 

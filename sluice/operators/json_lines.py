@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions import is_json
+from sluice.functions import json_value
 from sluice.operators.payload_json import as_bigint, as_double, as_string, field
 
 # Characters JSON treats as whitespace.
@@ -20,8 +20,7 @@ JSON_BLANK = r"\A[ \t\r\n]*\z"
 def classify_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """Add ``kind`` ('object', 'blank' or 'rejected') and ``v`` (the parsed object, as a variant)."""
     c = F.col(column)
-    valid = is_json(c)
-    v = F.when(valid, F.try_parse_json(c))
+    v = json_value(c)
     kind = (
         F.when(c.rlike(JSON_BLANK), F.lit("blank"))
         .when(F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), F.lit("object"))

@@ -5,15 +5,15 @@
   so readers see the old or the new archive, never a half-rewritten directory. The previous files are kept
   beside the archive for the caller to check and remove.
 * ``insert_new_by_key`` appends only rows whose key is not in the table yet; existing files are not touched.
-* ``merge_counts`` keeps counts in a table hash-partitioned into buckets and rewrites only the buckets that
-  the new counts touch (dynamic partition overwrite), never the whole table.
+* ``merge_counts`` appends changes of counts and ``read_counts`` sums them, so a merge leaves existing files as they
+  are; ``fold_counts`` writes a table with many changes anew.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice import fs
@@ -43,13 +43,17 @@ def compact_batch_directories(
         F.least(F.col("files"), F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes)))).cast("int").alias("slots"),
     )
     rows = spark.read.schema(schema).option("basePath", root).parquet(root)
-    slotted = rows.join(plan, "batch_id").withColumn(
-        "slot", F.pmod(F.xxhash64(*[F.col(c) for c in schema.fieldNames() if c != "batch_id"], F.monotonically_increasing_id()), F.col("slots"))
-    )
+    # Every slot is a shuffle partition of its own, so no file receives the rows of two.
+    before = F.sum("slots").over(Window.orderBy("batch_id")) - F.col("slots")
+    numbered = plan.select("batch_id", "slots", before.cast("int").alias("first_slot"))
+    total = plan.agg(F.sum("slots")).first()[0] or 1
+    columns = [F.col(c) for c in schema.fieldNames() if c != "batch_id"]
+    slot = F.pmod(F.xxhash64(*columns, "row_in_scan"), F.col("slots")).cast("int")
+    slotted = rows.withColumn("row_in_scan", F.monotonically_increasing_id()).join(numbered, "batch_id").withColumn("slot", F.col("first_slot") + slot)
     staged = f"{root}.compacting-{uuid.uuid4().hex[:8]}"
     (
-        slotted.repartition("batch_id", "slot")
-        .drop("slot", "slots")
+        slotted.repartitionById(total, "slot")
+        .drop("slot", "slots", "first_slot", "row_in_scan")
         .write.mode("errorifexists")
         .option("compression", codec)
         .partitionBy("batch_id")
@@ -85,37 +89,19 @@ def insert_new_by_key(
     rows.write.format(fmt).options(**(options or {})).mode("append").save(path)
 
 
-def bucket_of(column: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+def merge_counts(new_counts: DataFrame, path: str) -> None:
+    """Add counts (a key column and ``count``) to a count table, which may not exist yet.
 
+    The new counts are appended as changes, so the cost grows with them and not with the table.
+    """
+    new_counts.write.mode("append").parquet(path)
 
-def write_bucketed_counts(counts: DataFrame, path: str, key: str = "decoded_body", buckets: int = 64) -> None:
-    """Create a count table hash-partitioned into ``buckets`` directories by key."""
-    counts.withColumn("bucket", bucket_of(key, buckets)).write.mode("overwrite").partitionBy("bucket").parquet(path)
 
+def read_counts(spark: SparkSession, path: str, key: str = "decoded_body") -> DataFrame:
+    """The current count of each key: the sum of its changes. Null is a key of its own."""
+    return spark.read.parquet(path).groupBy(key).agg(F.sum("count").cast("bigint").alias("count"))
 
-def merge_counts(spark: SparkSession, path: str, new_counts: DataFrame, work_dir: str, key: str = "decoded_body", buckets: int = 64) -> None:
-    """Add new counts to a bucketed count table: matched keys have their count increased, new keys are
-    inserted, and only the buckets holding new keys are rewritten. Null is a key of its own."""
-    table = spark.read.parquet(path)
-    incoming = new_counts.withColumn("bucket", bucket_of(key, buckets))
-    touched = incoming.select("bucket").distinct()
-    current = table.join(touched, "bucket", "left_semi")
-    merged = (
-        current.select(key, "count", "bucket")
-        .unionByName(incoming.select(key, "count", "bucket"))
-        .groupBy("bucket", key)
-        .agg(F.sum("count").cast("bigint").alias("count"))
-    )
-    # The table cannot be read and overwritten by one job, so the merged buckets are staged first.
-    staged = f"{work_dir.rstrip('/')}/merge-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .select(key, "count", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-    fs.delete(spark, staged)
+
+def fold_counts(spark: SparkSession, path: str, target: str, key: str = "decoded_body") -> None:
+    """Write the count table at ``path`` to ``target``, a new folder, with one row per key again."""
+    read_counts(spark, path, key).write.mode("errorifexists").parquet(target)

@@ -10,13 +10,20 @@ Layouts (each under its own root; a scan never mixes layouts):
 
 from __future__ import annotations
 
-import pandas as pd
+import gzip
+import io
+from collections.abc import Iterator
+from itertools import chain
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions import inflate_text, unpack_frame
 
+# Text that a gzip file is unpacked to before it is passed on.
+UNPACKED_BYTES = 8 << 20
 PLAIN_SCHEMA = T.StructType([T.StructField("decoded_body", T.StringType()), T.StructField("batch_id", T.LongType())])
 PACKED_SCHEMA = T.StructType([T.StructField("decoded_body", T.BinaryType()), T.StructField("batch_id", T.LongType())])
 KEYED_SCHEMA = T.StructType(
@@ -109,30 +116,28 @@ def restore_archive(spark: SparkSession, path: str | None, fmt: str, text_column
     return df.select("batch_id", F.col("decoded_body").alias(text_column))
 
 
-def _gunzip_lines(content):
-    import gzip
-
-    if content is None:
-        return None
-    text = gzip.decompress(bytes(content)).decode("utf-8")
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    return lines
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def gunzip_lines(contents: pd.Series) -> pd.Series:
-    return contents.map(_gunzip_lines)
+def unpacked_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(path, line_no, line) of gzip files given as (path, content), in batches of about ``UNPACKED_BYTES``."""
+    for batch in batches:
+        for path, content in zip(*batch.columns):
+            first, lines, held = 1, [], 0
+            with gzip.open(io.BytesIO(content.as_py())) as unpacked:
+                for line in chain(unpacked, [None]):
+                    if lines and (line is None or held >= UNPACKED_BYTES):
+                        numbers = pa.array(range(first, first + len(lines)), pa.int64())
+                        yield pa.record_batch([pa.array([path.as_py()] * len(lines)), numbers, pa.array(lines)], ["path", "line_no", "line"])
+                        first, lines, held = first + len(lines), [], 0
+                    if line is not None:
+                        lines.append(line.removesuffix(b"\n").decode("utf-8"))
+                        held += len(line)
 
 
 def read_gzip_lines(spark: SparkSession, root: str, glob: str = "*.gz") -> DataFrame:
     """Lines of gzip text files under ``root`` as (path, line_no, line), byte for byte.
 
     Spark's text source drops a byte-order mark at the start of each file and splits on CR as well as LF;
-    this reader splits on LF only and keeps every character. Each file is decompressed by one task, so
+    this reader splits on LF only and keeps every character. Each file is unpacked by one task, as a stream, so
     writers bound file sizes (``maxRecordsPerFile``).
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(root)
-    lines = files.select("path", F.posexplode(gunzip_lines("content")).alias("pos", "line"))
-    return lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return files.select("path", "content").mapInArrow(unpacked_lines, "path string, line_no bigint, line string")

@@ -2,8 +2,10 @@
 
 import base64
 import datetime as dt
+import gzip
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,19 +158,38 @@ def test_compaction_keeps_rows_and_reduces_files(spark, tmp):
     assert back == sorted((r.batch_id, r.decoded_body) for r in df.collect())
 
 
-def test_merge_counts_rewrites_only_touched_buckets(spark, tmp):
+def test_merged_counts_leave_existing_files_untouched(spark, tmp):
     path = f"{tmp}/counts"
-    first = spark.createDataFrame([(t,) for t in ["a", "a", "b", None] + [f"k{i}" for i in range(30)]], "decoded_body string")
-    mt.write_bucketed_counts(count_by_payload(first), path, buckets=8)
-    stamps = {d: os.path.getmtime(os.path.join(path, d)) for d in os.listdir(path) if d.startswith("bucket=")}
+    first = spark.createDataFrame([(t,) for t in ["a", "a", "b", None]], "decoded_body string")
+    mt.merge_counts(count_by_payload(first), path)
+    before = {f: os.stat(f"{path}/{f}").st_mtime_ns for f in os.listdir(path) if f.startswith("part-")}
     second = spark.createDataFrame([("a",), ("c",), (None,)], "decoded_body string")
-    touched = {r.b for r in second.select(mt.bucket_of("decoded_body", 8).alias("b")).collect()}
-    mt.merge_counts(spark, path, count_by_payload(second), f"{tmp}/work", buckets=8)
-    got = {r.decoded_body: r["count"] for r in spark.read.parquet(path).collect()}
-    assert got["a"] == 3 and got["b"] == 1 and got["c"] == 1 and got[None] == 2
-    for d, t in stamps.items():
-        if int(d.split("=")[1]) not in touched:
-            assert os.path.getmtime(os.path.join(path, d)) == t
+    mt.merge_counts(count_by_payload(second), path)
+    assert before and before.items() <= {f: os.stat(f"{path}/{f}").st_mtime_ns for f in os.listdir(path) if f.startswith("part-")}.items()
+    want = {"a": 3, "b": 1, "c": 1, None: 2}
+    assert {r.decoded_body: r["count"] for r in mt.read_counts(spark, path).collect()} == want
+    mt.fold_counts(spark, path, f"{tmp}/folded")
+    assert sorted(map(str, spark.read.parquet(f"{tmp}/folded").collect())) == sorted(map(str, mt.read_counts(spark, path).collect()))
+
+
+def test_compacted_files_keep_near_their_target(spark, tmp):
+    root, target = f"{tmp}/plain", 40_000
+    texts = spark.range(12_000).select((F.col("id") % 3).alias("batch_id"), F.sha2(F.col("id").cast("string"), 256).alias("decoded_body"))
+    texts.repartition(12).write.partitionBy("batch_id").parquet(root)
+    mt.compact_batch_directories(spark, root, src.PLAIN_SCHEMA, target_file_bytes=target)
+    sizes = [os.path.getsize(f"{d}/{f}") for d, _, files in os.walk(root) for f in files if f.endswith(".parquet")]
+    assert len(sizes) > 6 and max(sizes) < 1.25 * target
+    assert spark.read.parquet(root).select("batch_id", "decoded_body").exceptAll(texts).count() == 0
+
+
+def test_gzip_lines_are_unpacked_in_bounded_batches(monkeypatch):
+    monkeypatch.setattr(src, "UNPACKED_BYTES", 10)
+    content = gzip.compress("\ufeffone\r\n\nthree three\nfour".encode())
+    files = pa.record_batch([["a", "empty"], pa.array([content, gzip.compress(b"")])], ["path", "content"])
+    batches = list(src.unpacked_lines([files]))
+    assert len(batches) > 1
+    lines = [(r["line_no"], r["line"]) for b in batches for r in b.to_pylist()]
+    assert lines == [(1, "\ufeffone\r"), (2, ""), (3, "three three"), (4, "four")]
 
 
 def test_text_formats_round_trip(spark, tmp):
