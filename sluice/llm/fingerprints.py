@@ -2,12 +2,15 @@
 
 ``PrefixHashes`` keeps, for every prefix of a text, a polynomial hash modulo a prime. From two such arrays any two
 spans compare in constant time, and a binary search finds how far two texts run alike. A fingerprint stores the
-hash of the whole text and the prefix hashes at evenly spaced marks, counted from both ends, so two fingerprints
-alone tell how much of the texts' beginnings and ends is the same.
+hash of the whole text and the hashes of all spans between cuts whose places depend on the nearby letters only. Two
+texts are thus cut alike wherever they are alike, and their fingerprints alone tell how much of them is the same.
 """
 
 from __future__ import annotations
 
+import base64
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -16,7 +19,11 @@ from pyspark.sql import types as T
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 998_244_353)
 STRETCH = 1 << 14
-MARKS = 32
+# A cut is where the hash of the last WINDOW code points is the largest within REACH places on either side, so spans
+# are about twice REACH long. Where a text repeats itself there may be none; a span ends after LONGEST at the latest,
+# a prime, so that the spans of such a text begin at every place of what it repeats.
+WINDOW, REACH, LONGEST = 8, 16, 251
+MIX = 0x9E3779B1
 
 
 def _powers(base: int) -> np.ndarray:
@@ -35,7 +42,7 @@ class PrefixHashes:
         if base not in self.powers:
             self.powers[base] = _powers(base)
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
-        self.base, self.length = base, len(codes)
+        self.base, self.length, self.codes = base, len(codes), codes
         self.values = np.zeros(len(codes) + 1, np.uint64)
         total, prime = 0, np.uint64(PRIME)
         for begin in range(0, len(codes), STRETCH):
@@ -54,6 +61,16 @@ class PrefixHashes:
             (int(other.values[other_begin]), int(other.values[other_begin + length]), other_begin),
         )
 
+    def span_hashes(self, cuts: np.ndarray) -> np.ndarray:
+        """The hash of each span between neighbouring ``cuts``, the same wherever in a text the span stands."""
+        back, prime = pow(self.base, -1, PRIME), np.uint64(PRIME)
+        if back not in self.powers:
+            self.powers[back] = _powers(back)
+        begin, values = cuts[:-1], self.values[cuts]
+        stretches = np.array([pow(back, i, PRIME) for i in range(0, self.length + 1, STRETCH)], np.uint64)
+        shift = self.powers[back][begin % STRETCH] * stretches[begin // STRETCH] % prime
+        return (values[1:] + prime - values[:-1]) % prime * shift % prime
+
     def common_extension(self, begin: int, other: PrefixHashes, other_begin: int) -> int:
         """How many code points are the same from the given positions on."""
         most = min(self.length - begin, other.length - other_begin)
@@ -77,46 +94,65 @@ def _last_true(most: int, holds) -> int:
     return low
 
 
-def _spacing(length: int) -> int:
-    return 1 << max(0, -(-length // MARKS) - 1).bit_length()
+def _cuts(codes: np.ndarray) -> np.ndarray:
+    """Where the spans of a text begin and end, from 0 to its length."""
+    n = len(codes)
+    cuts = np.zeros(1, np.int64)
+    if n > WINDOW:
+        window, width, factor = codes.astype(np.uint32), 1, MIX
+        while width < WINDOW:
+            window = window[:-width] * np.uint32(factor) + window[width:]
+            width, factor = 2 * width, factor * factor % (1 << 32)
+        window = (window ^ window >> np.uint32(15)) * np.uint32(MIX)
+        # The largest hash of the REACH places from each one on, with zeros on either side of the text.
+        most, width = np.zeros(len(window) + 2 * REACH, np.uint32), 1
+        most[REACH:-REACH] = window
+        while width < REACH:
+            most = np.maximum(most[:-width], most[width:])
+            width *= 2
+        here = (window > most[: len(window)]) & (window >= most[REACH + 1 : REACH + 1 + len(window)])
+        cuts = np.concatenate([cuts, np.flatnonzero(here) + WINDOW])
+    if cuts[-1] < n:
+        cuts = np.append(cuts, n)
+    sizes = cuts[1:] - cuts[:-1]
+    if sizes.max(initial=0) > LONGEST:
+        parts = -(-sizes // LONGEST)
+        within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        cuts = np.append(np.repeat(cuts[:-1], parts) + LONGEST * within, n)
+    return cuts
 
 
 def fingerprint_text(text: str | None) -> str:
-    """``length-whole-start marks-end marks`` in hexadecimal; a null text counts as empty."""
+    """``length-whole-spans``, the first two in hexadecimal; a null text counts as empty.
+
+    ``spans`` is the base64 text of a four-byte hash for each span, followed by one byte for the length of each.
+    """
     hashes = PrefixHashes(text or "")
-    n, step = hashes.length, _spacing(hashes.length)
-    places = np.arange(step, n + 1, step)
-    marks = [hashes.values[places], hashes.values[n - places]]
-    whole = (int(hashes.values[n]) << 32) | int(PrefixHashes(text or "", BASES[1]).values[n])
-    return "-".join([f"{n:x}", f"{whole:016x}", *(m.astype(">u4").tobytes().hex() for m in marks)])
+    cuts = _cuts(hashes.codes)
+    whole = (int(hashes.values[-1]) << 32) | int(PrefixHashes(text or "", BASES[1]).values[-1])
+    spans = hashes.span_hashes(cuts).astype("<u4").tobytes() + np.diff(cuts).astype(np.uint8).tobytes()
+    return f"{hashes.length:x}-{whole:016x}-{base64.b64encode(spans).decode()}"
+
+
+def _spans(fingerprint: str) -> tuple[int, Counter[int]]:
+    """The length of the text, and how often it has each span; a span's last eight bits are its length."""
+    length, _, spans = fingerprint.split("-")
+    data = base64.b64decode(spans)
+    n = len(data) // 5
+    keys = np.frombuffer(data, "<u4", n).astype(np.int64) << 8 | np.frombuffer(data, np.uint8, n, 4 * n)
+    return int(length, 16), Counter(keys.tolist())
 
 
 def compare_fingerprints(a: str, b: str) -> float:
-    """The share of the longer text that lies in the common beginning or the common end, from 0 to 1.
+    """The share of the longer text that lies in spans which both texts have, wherever they stand, from 0 to 1.
 
-    Texts with the same fingerprint give 1, also two empty ones. The share is exact to one mark, a thirty-second
-    part or less of the text on either side.
+    Texts with the same fingerprint give 1, also two empty ones. Around each difference the rest of its span, some
+    tens of code points, counts as different too.
     """
     if a == b:
         return 1.0
-    (n, _, start_a, end_a), (m, _, start_b, end_b) = (x.split("-") for x in (a, b))
-    n, m = int(n, 16), int(m, 16)
-    if not n or not m:
-        return 0.0
-    step = max(_spacing(n), _spacing(m))
-    whole_a, whole_b = int(a.split("-")[1][:8], 16), int(b.split("-")[1][:8], 16)
-
-    def mark(marks: str, length: int, i: int) -> int:
-        at = i * step // _spacing(length) - 1
-        return int(marks[8 * at : 8 * at + 8], 16)
-
-    most = min(n, m) // step
-    start = _last_true(most, lambda i: mark(start_a, n, i) == mark(start_b, m, i))
-    end = _last_true(
-        most,
-        lambda i: _same(BASES[0], (mark(end_a, n, i), whole_a, n - i * step), (mark(end_b, m, i), whole_b, m - i * step)),
-    )
-    return min((start + end) * step, min(n, m)) / max(n, m)
+    (n, spans), (m, others) = _spans(a), _spans(b)
+    return sum(min(spans[key], others[key]) * (key & 255) for key in spans.keys() & others.keys()) / max(n, m)
 
 
 @F.pandas_udf(T.StringType())

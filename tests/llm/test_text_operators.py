@@ -28,6 +28,19 @@ def test_likeness_of_fingerprints():
     assert like(make(words), make("#" + words[::-1])) < 0.1
 
 
+def test_equal_spans_count_wherever_they_stand():
+    make, like = fingerprints.fingerprint_text, fingerprints.compare_fingerprints
+    words = [str(i * 7919) for i in range(3000)]
+    edited = [f"changed{i}" if i in (3, 700, 1500, 2996) else word for i, word in enumerate(words)]
+    text = " ".join(words)
+    assert 0.95 < like(make(text), make(" ".join(edited))) < 1
+    assert 0.95 < like(make(text), make(" ".join(words[1500:] + words[:1500]))) <= 1
+    assert 0.45 < like(make(text), make("x" * 7 + text[5000 : 5000 + len(text) // 2])) <= 0.5
+    for period in ("a", "abc", "0123456789" * 3):
+        run = period * 3000
+        assert like(make(run), make(run[:4000] + "#" + run[4001:])) > 0.9
+
+
 def test_common_lines_stay_in_one_document(table):
     line = "This licence line is longer than forty characters."
     rows = [(i, f"own {i}\n  {line.upper() if i % 2 else line}\t\n{line}") for i in range(5)] + [(7, None), (8, ""), (None, line), (9, line[:20])]
