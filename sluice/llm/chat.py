@@ -5,8 +5,8 @@ trainable. Turns are marked by control strings; where a text itself contains one
 ``unescape`` restores the text exactly.
 
 To keep long conversations from growing with the square of their length, a conversation is cut into pages of
-``PAGE_TURNS`` turn numbers. An example holds the text of its own page up to the reply; if ``page`` is not the
-conversation's first, the last example of each page before it precedes that text.
+``PAGE_TURNS`` turn numbers. An example is stored with the text of its own page up to the reply; ``read_examples``
+puts the pages before it in front, so that each example is read with its whole context.
 """
 
 from __future__ import annotations
@@ -80,6 +80,31 @@ def write_examples(conversations: DataFrame, path: str, page_turns: int = PAGE_T
     format_examples(conversations, page_turns).write.parquet(path)
 
 
+def read_examples(spark: SparkSession, path: str) -> DataFrame:
+    """Stored examples, each with all turns of its conversation up to the reply, as if there were no pages.
+
+    Turns after the last reply of a conversation form a row with nothing to learn.
+    """
+    examples = spark.read.parquet(path)
+    pages = examples.groupBy("conv_id", "page").agg(F.max_by("formatted", "n_turns").alias("text"), F.max("n_turns").alias("turns"))
+    in_order = Window.partitionBy("conv_id").orderBy("page")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    before = pages.select(
+        F.col("conv_id").alias("of"), F.col("page").alias("after"),
+        F.array_join(F.collect_list("text").over(earlier), "").alias("context"),
+        F.coalesce(F.sum("turns").over(earlier), F.lit(0)).alias("turns"),
+        F.lead(F.lit(True), 1, False).over(in_order).alias("continued"),
+    ).where("turns > 0 OR continued")
+    joined = examples.join(before, F.col("conv_id").eqNullSafe(F.col("of")) & F.col("page").eqNullSafe(F.col("after")), "left")
+    # A page that goes on after its last reply ends with a row that only keeps its turns.
+    whole = joined.where(~F.coalesce("continued", F.lit(False)) | F.col("formatted").endswith(END))
+    context = F.coalesce("context", F.lit(""))
+    return whole.select(
+        "conv_id", (F.col("n_turns") + F.coalesce("turns", F.lit(0))).alias("n_turns"), F.concat(context, "formatted").alias("formatted"),
+        F.when(F.col("loss_length") > 0, F.col("loss_start") + F.char_length(context)).otherwise(0).alias("loss_start"), "loss_length",
+    )
+
+
 def read_conversations(spark: SparkSession, path: str) -> DataFrame:
     """Conversations restored from stored examples: ``turns`` (role, text) in order, the ``replies`` to learn as
     they stand under the loss mask, and ``formatted_chars``, the code points stored for them."""

@@ -137,6 +137,18 @@ def test_conversations_come_back_from_their_examples(spark, tmp):
     assert chat.format_examples(chats.limit(0)).count() == 0
 
 
+def test_examples_are_read_with_their_whole_context(spark, tmp):
+    # Made-up turns; some pages end with a reply, some after it, and one reply is empty.
+    roles = ["user", "assistant", "user", "user", "assistant", "assistant", "user", "assistant", "user"]
+    rows = [(conv, i, role, "" if i == 5 else f"é{i} [INST]") for conv in (1, None) for i, role in enumerate(roles)]
+    rows += [(1, None, "system", "no number"), (2, 70, "assistant", "late")]
+    chats = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    chat.write_examples(chats, f"{tmp}/pages", 3)
+    found = chat.read_examples(spark, f"{tmp}/pages")
+    whole = chat.format_examples(chats.withColumn("turn", F.coalesce("turn", F.lit(-1)) + 1), 1000).select(found.columns)
+    assert found.count() == 11 and sorted(map(str, found.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_block_max_search_finds_all_items():
     chance = random.Random(5)
     vocabulary = [f"w{int(chance.paretovariate(0.6)) % 200}" for _ in range(400)]
