@@ -30,9 +30,9 @@ ITEMS_AT_ONCE = 20_000
 K1, B = 1.2, 0.75
 
 
-def sequences(words: list[str]) -> set[tuple[str, ...]]:
-    """All runs of ``SEQUENCE`` words, or all words as one run if there are fewer."""
-    return {tuple(words[i : i + SEQUENCE]) for i in range(max(1, len(words) - SEQUENCE + 1))} if words else set()
+def sequences(words: list[str], length: int = SEQUENCE) -> set[tuple[str, ...]]:
+    """All runs of ``length`` words, or all words as one run if there are fewer."""
+    return {tuple(words[i : i + length]) for i in range(max(1, len(words) - length + 1))} if words else set()
 
 
 class ItemIndex:
@@ -149,7 +149,9 @@ class ItemIndex:
                 hits[item] = max(score, hits.get(item, 0.0))
         if not hits:
             return []
-        held = sequences(words)
+        # A question or answer of fewer than SEQUENCE words is one run, looked for among runs of its own length.
+        lengths = {len(run) for item in hits for part in self.parts[item] for run in part}
+        held = set().union(*(sequences(words, length) for length in lengths))
         shares = {item: min(len(part & held) / len(part) for part in self.parts[item]) for item in hits}
         return [(self.keys[item], hits[item], share) for item, share in sorted(shares.items()) if share >= overlap]
 
@@ -161,10 +163,11 @@ def find_leaks(
 
     One row per document and item: ``score`` is the best passage's BM25 score as a share of the item's own, at
     least ``threshold``; ``share`` is how much of the question's runs of five words, and of the answer's where there
-    is one, the document holds, the smaller of both, at least ``overlap``. Letter case and punctuation don't count.
+    is one, the document holds, the smaller of both, at least ``overlap``. A question or answer of fewer than five words
+    counts as one run. Letter case and punctuation don't count.
 
-    Null and empty texts contain nothing. Items without a question or of fewer than five words are too short to
-    tell and match nothing. Repeated rows give repeated results. Items are indexed ``items_at_once`` at a time, and
+    Null and empty texts contain nothing. Items without a question, or of fewer than five words with their answer, are
+    too short to tell and match nothing. Repeated rows give repeated results. Items are indexed ``items_at_once`` at a time, and
     a block of bounded size is sent to all tasks; documents are not shuffled.
     """
     spark = documents.sparkSession

@@ -170,3 +170,12 @@ def test_leaks_need_question_and_answer(spark, table):
     assert [(r.doc_id, r.item_id, r.share) for r in found] == [(1, 7, 1.0)]
     assert decontamination.find_leaks(table(rows), items, items_at_once=1).count() == 1
     assert decontamination.find_leaks(table(rows), items.limit(0)).count() == 0
+
+
+def test_short_questions_and_answers_are_found(spark, table):
+    question = "which of these seven rivers flows north through the old capital"
+    filler = " ".join(f"word{i}" for i in range(300))
+    rows = [(1, f"{filler} {question}? Amber. {filler}"), (2, f"{filler} {question}? Green. {filler}"), (3, f"{filler} Name it: {question} {filler}")]
+    items = spark.createDataFrame([(7, question, "amber"), (8, "Name it", question)], "item_id int, question string, answer string")
+    found = decontamination.find_leaks(table(rows), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.share) for r in found) == [(1, 7, 1.0), (3, 8, 1.0)]
