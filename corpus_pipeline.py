@@ -17,8 +17,13 @@ from sluice.session import run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that can be told; those without any letters go."""
+    """Documents in a language that can be told; those without any letters go.
+
+    Where no document is labelled there is no language to tell, and all documents with letters stay.
+    """
     languages = language.learn_languages(docs)
+    if not languages:
+        return docs.where(language.has_letters("text")).select(docs.columns)
     found = docs.withColumn("__found", language.identify_language(F.col("text"), languages))
     return found.where(F.col("__found.lang_pred") != language.UNKNOWN).select(docs.columns)
 

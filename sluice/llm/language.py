@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.llm.worker import give_back_memory, small_batches, worker_cache
 
@@ -104,6 +105,12 @@ def learn_languages(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMEN
     return {lang: v / np.linalg.norm(v) for lang, v in sorted(learned.items())}
 
 
+@F.pandas_udf(T.BooleanType())
+def has_letters(texts: pd.Series) -> pd.Series:
+    """Whether a text has any letter; null has none."""
+    return texts.map(lambda text: bool(text) and any(map(str.isalpha, text))).astype(bool)
+
+
 def identify_language(text: Column, languages: dict[str, np.ndarray]) -> Column:
     """``lang_pred`` and ``score`` for a text column: the nearest language and the cosine to it, 0 at least.
 

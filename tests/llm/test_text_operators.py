@@ -5,6 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sluice.llm import chat, decontamination, fingerprints, language, line_dedup, ngram_join, toxicity, url_rules
 from sluice.llm.components import connected_components
 
@@ -179,3 +180,10 @@ def test_short_questions_and_answers_are_found(spark, table):
     items = spark.createDataFrame([(7, question, "amber"), (8, "Name it", question)], "item_id int, question string, answer string")
     found = decontamination.find_leaks(table(rows), items).collect()
     assert sorted((r.doc_id, r.item_id, r.share) for r in found) == [(1, 7, 1.0), (3, 8, 1.0)]
+
+
+def test_documents_without_labels_stay_in_the_pipeline(spark):
+    rows = [(1, "a clean text"), (2, "ещё один"), (3, "12 %"), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(i, text, None, "web", 0) for i, text in rows], "doc_id bigint, text string, lang string, source string, n_chars int")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2] and kept.columns == docs.columns
