@@ -11,5 +11,8 @@ Each module holds one operator over DataFrames; ``jobs`` runs them over a folder
 * ``language`` - language identification
 * ``chat`` - training examples from conversations
 * ``packing`` - fixed-length training sequences with little padding
+* ``dominance_packing`` - as few training sequences as possible over the whole corpus
+* ``conversation_repair`` - cheapest edits that put the roles of a conversation in order
+* ``conversation_trie`` - what conversations share from their first turn on
 * ``decontamination`` - documents that contain benchmark items
 """

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, language, line_dedup, ngram_join, packing, token_archive, toxicity
+from sluice.llm import decontamination, dominance_packing, language, line_dedup, ngram_join, packing, token_archive, toxicity
 from sluice.operators.broadcast import broadcast_if_small
 from sluice.session import run_folder
 
@@ -28,6 +28,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fewest_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in as few training sequences of 2048 tokens as can be found."""
+    pieces = dominance_packing.token_pieces(_documents(spark, folder), _tokenizer("word_bpe_49k.json"), end_id=0)
+    # Only a checksum of the ids is stored with the pieces here.
+    return dominance_packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
 def archived_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in a token archive, and a checksum of its ids as read back from it."""
     path = run_folder(spark, "token-archive")
