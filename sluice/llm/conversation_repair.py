@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -47,7 +46,6 @@ REPAIR = StructType().add("cost", LongType()).add("audit", StringType()).add(
 Step = tuple[dict[int, tuple[int, object]], ...]
 
 
-@lru_cache(None)
 def row_step(code: str) -> Step:
     """What one row allows. ``code`` is the initial of its role, upper case if truncated; x and - must be deleted."""
     extra = TRUNCATED if code.isupper() else 0
@@ -69,6 +67,9 @@ def row_step(code: str) -> Step:
     return tuple(step)
 
 
+STEPS = {code: row_step(code) for code in "suaoSUAOx-"}
+
+
 def from_front(steps: list[Step], begin: int, end: int, state: int) -> dict[int, tuple[int, int]]:
     """Cost of reaching each state after ``steps[begin:end]``, and the rank of its first cheapest way among them.
 
@@ -118,14 +119,13 @@ def cheapest_states(steps: list[Step], state: int, costs: dict[int, int]) -> lis
     return states[1:]
 
 
-@lru_cache(100_000)
 def repair_codes(codes: str, state: int = START, last: int | None = None) -> tuple[int, str, tuple[tuple[int, int], ...]]:
     """Cost, letters and remaining turns of a repaired page that is entered in ``state`` and left in state ``last``.
 
     Without ``last`` the conversation ends there. A remaining turn is the row it comes from and the new role, as a
     state; either is -1 if there is none. Codes ``-`` are further copies of the row before and count as no row.
     """
-    steps = [row_step(code) for code in codes]
+    steps = [STEPS[code] for code in codes]
     ends = {s: CLOSING[s][0] for s in STATES} if last is None else {last: 0}
     total, letters, turns, row = 0, [], [], -1
     for code, step, after in zip(codes, steps, cheapest_states(steps, state, ends)):
@@ -155,7 +155,7 @@ def page_step(codes: pd.Series) -> pd.Series:
     """A page as one step: cost and rank of the first cheapest way between each two states, -1 where there is none."""
 
     def step(page: str) -> list[int]:
-        steps = [row_step(code) for code in page]
+        steps = [STEPS[code] for code in page]
         fronts = [from_front(steps, 0, len(steps), state) for state in STATES]
         return [x for front in fronts for after in STATES for x in front.get(after, (-1, -1))]
 
@@ -179,7 +179,10 @@ def page_crossings(pages: pd.Series) -> pd.Series:
 
 @F.pandas_udf(REPAIR)
 def page_repair(codes: pd.Series, entered: pd.Series, left: pd.Series) -> pd.DataFrame:
-    found = [repair_codes(c, int(e), None if pd.isna(x) else int(x)) for c, e, x in zip(codes, entered, left)]
+    pages = [(c, int(e), None if pd.isna(x) else int(x)) for c, e, x in zip(codes, entered, left)]
+    # Short conversations are much alike.
+    known = {page: repair_codes(*page) for page in set(pages)}
+    found = [known[page] for page in pages]
     turns = [[{"row": row, "state": state} for row, state in kept] for _, _, kept in found]
     return pd.DataFrame({"cost": [f[0] for f in found], "audit": [f[1] for f in found], "turns": turns})
 
