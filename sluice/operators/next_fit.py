@@ -1,76 +1,115 @@
-"""Exact next-fit packing of ordered messages into byte-capped batches, in parallel.
-
-Next-fit is sequential: a message opens a new batch when it does not fit in the open one. Running each round
-in one task would make one very large round one very long task, so the work is split into chunks instead:
-
-1. Rows are range-partitioned on (group, order) and staged, so every chunk is a bounded, contiguous run of
-   the global order; a large group spans several chunks.
-2. Each chunk is simulated in parallel from an assumed state for its first group (the fill of the batch left
-   open by the previous chunk). A chunk reports one summary row: its first and last group, the fill it leaves
-   open and the relative number of its last batch.
-3. The driver walks the summaries (one per chunk) in order, derives the true incoming state of every chunk
-   and re-simulates the chunks whose assumption was wrong. Each pass confirms at least one more chunk in
-   order; in practice the state after the first full batch no longer depends on the assumption, so one or
-   two passes suffice.
-4. A last parallel pass writes absolute batch numbers.
+"""Exact next-fit packing of ordered messages into byte-capped batches, in parallel and without retries.
+
+Next-fit is sequential: a message opens a new batch when it does not fit in the open one. But all that a run of
+messages needs to know of those before it is how full the open batch is. So rows are put in order and cut into chunks
+of bounded size, and each chunk works out a transition: for every fill it may start with, the batches it opens and the
+fill it leaves. Fills that lead to the same first new batch have the same outcome, so a transition is a short table.
+
+Transitions are then chained in order, which handles a few numbers for each chunk, and every chunk numbers its own
+messages from the fill it really starts with. Every message is read twice, whatever the sizes are.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice import fs
+from sluice.operators.broadcast import broadcast_if_small
 from sluice.session import run_folder
 
-CHUNK = "_chunk"
-
-
-def _key(values) -> str:
-    """A group key as text, for comparing chunk boundaries on the driver."""
-    return json.dumps([v.item() if hasattr(v, "item") else v for v in values], default=str)
-
-
-def _simulate(pdf: pd.DataFrame, group: list[str], order: list[str], size: str, cap: int, fill_in: int):
-    """(sorted frame, relative batch per row, per-row 'first segment' flag, final fill, last relative batch)."""
-    pdf = pdf.sort_values(group + order, kind="stable").reset_index(drop=True)
-    sizes = pdf[size].to_numpy(dtype=np.int64)
-    keys = list(pdf[group].itertuples(index=False, name=None))
-    rel = np.empty(len(pdf), dtype=np.int64)
-    first_segment = np.zeros(len(pdf), dtype=bool)
-    batch, fill = 0, fill_in
-    for i, s in enumerate(sizes):
-        if i and keys[i] != keys[i - 1]:
-            batch, fill = 0, 0
-        if fill + s > cap:
-            batch, fill = batch + 1, 0
-        fill += s
-        rel[i] = batch
-        first_segment[i] = keys[i] == keys[0]
-    return pdf, rel, first_segment, fill, batch
-
-
-def _resolve(summaries: list[dict], assumed: dict[int, int]) -> tuple[dict[int, int], dict[int, int], bool]:
-    """Incoming fill and batch base of every chunk derived from the summaries, and whether the derived fills
-    all equal the assumed ones (then every summary rests on true inputs, by induction from the first chunk)."""
-    fill_in, base = {}, {}
-    prev = None
-    for s in summaries:
-        k = s["chunk"]
-        if prev is not None and s["first_group"] == prev["last_group"]:
-            fill_in[k] = prev["fill_out"]
-            prev_base = base[prev["chunk"]] if prev["first_group"] == prev["last_group"] else 0
-            base[k] = prev_base + prev["last_batch"]
-        else:
-            fill_in[k], base[k] = 0, 0
-        prev = s
-    settled = all(fill_in[k] == assumed.get(k, 0) for k in fill_in)
-    return fill_in, base, settled
+CHUNK_ROWS = 10_000
+CHUNK_BYTES = 16 << 20
+NUMBERS = T.ArrayType(T.IntegerType())
+
+
+def transition(sizes: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(limits, batches, fills) of a run of messages, none above ``cap``.
+
+    A start fill above ``limits[i]``, but not above the limits before it, opens ``batches[i]`` batches and leaves the
+    last one at ``fills[i]``. A fill within all limits leaves room for the whole run. Limits fall.
+    """
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    # Where the batch is full that begins with each message.
+    following = np.searchsorted(ends, ends[:-1] + cap, "right") - 1
+    batches, fills = np.ones(len(sizes), np.int64), ends[-1] - ends[:-1]
+    for i in range(len(sizes) - 1, -1, -1):
+        if (then := following[i]) < len(sizes):
+            batches[i], fills[i] = batches[then] + 1, fills[then]
+    limits = cap - ends[1:]
+    # A message is the first that does not fit for some fill if its limit is below all others and one was not passed yet.
+    before = np.concatenate([[cap], limits[:-1]])
+    first = (limits < before) & (before >= 0)
+    return limits[first], batches[first], fills[first]
+
+
+def numbers_from(sizes: np.ndarray, cap: int, fill: int, batch: int) -> np.ndarray:
+    """The batch of each message, where batch number ``batch`` is open and holds ``fill`` bytes."""
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    numbers, begin, room = np.empty(len(sizes), np.int32), 0, cap - fill
+    while begin < len(sizes):
+        end = int(np.searchsorted(ends, ends[begin] + room, "right")) - 1
+        numbers[begin:end] = batch
+        begin, room, batch = end, cap, batch + 1
+    return numbers
+
+
+def _chunks(rows: DataFrame, group: list[str], size: str, cap: int, chunk_rows: int) -> DataFrame:
+    """Ordered ``rows`` as chunks of one group each: an array of rows, their sizes and their transition."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            # Spark's batches are bounded by rows; wide rows are cut further by what they take up.
+            step = max(1, min(chunk_rows, int(batch.num_rows * CHUNK_BYTES / max(1, batch.nbytes))))
+            keys = batch.select(group).to_pandas()
+            new = (keys != keys.shift()) & ~(keys.isna() & keys.shift().isna())
+            starts = np.flatnonzero(new.any(axis=1).to_numpy() | (np.arange(len(keys)) == 0))
+            for begin, end in zip(starts, [*starts[1:], len(keys)]):
+                for at in range(begin, end, step):
+                    part = batch.slice(at, min(step, end - at))
+                    sizes = part.column(size).to_numpy(zero_copy_only=False).astype(np.int64)
+                    whole = pa.StructArray.from_arrays(part.columns, fields=list(part.schema))
+                    offsets = pa.array([0, len(part)], pa.int32())
+                    columns = [pa.array([chunk], pa.int64()), pa.ListArray.from_arrays(offsets, whole), pa.array([sizes]), pa.array([sizes.sum()]), pa.array([sizes.max()])]
+                    yield pa.record_batch(
+                        [*(part.column(c).slice(0, 1) for c in group), *columns, *(pa.array([x]) for x in transition(sizes, cap))],
+                        [*group, "__chunk", "__rows", "__sizes", "__total", "__largest", "__limits", "__batches", "__fills"],
+                    )
+                    chunk += 1
+
+    longs = T.ArrayType(T.LongType())
+    schema = T.StructType([rows.schema[c] for c in group]).add("__chunk", T.LongType()).add("__rows", T.ArrayType(rows.schema)).add("__sizes", longs)
+    schema = schema.add("__total", T.LongType()).add("__largest", T.LongType()).add("__limits", longs).add("__batches", longs).add("__fills", longs)
+    return rows.mapInArrow(cut, schema)
+
+
+def _starts(chunks: DataFrame, group: list[str]) -> DataFrame:
+    """(chunk, fill, batch) at the start of every chunk, from the transitions of its group in order."""
+    columns = ["__chunk", "__total", "__limits", "__batches", "__fills"]
+    ordered = chunks.select(F.struct(*group).alias("__group"), *columns).repartition("__group").sortWithinPartitions("__group", "__chunk")
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, fill, number = None, 0, 0
+        for batch in batches:
+            found = []
+            for of, chunk, total, limits, opened, fills in zip(*(column.to_pylist() for column in batch.columns)):
+                if of != now:
+                    now, fill, number = of, 0, 0
+                found.append((chunk, fill, number))
+                passed = next((i for i, limit in enumerate(limits) if fill > limit), None)
+                fill, number = (fill + total, number) if passed is None else (fills[passed], number + opened[passed])
+            if found:
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], ["__chunk", "__fill", "__batch"])
+
+    return ordered.mapInArrow(chain, "__chunk bigint, __fill bigint, __batch bigint")
 
 
 def next_fit_batches(
@@ -80,79 +119,27 @@ def next_fit_batches(
     size: str,
     max_bytes: int,
     out: str = "send_batch",
-    chunks: int | None = None,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Number batches from 0 within each group by next-fit packing of ``size`` under ``max_bytes``.
 
     A message that would push the open batch over the cap closes it and opens the next; a message larger
-    than the cap fails the job. The result is read back from a staged copy, one row per input row.
+    than the cap fails the job. One row per input row; an empty table gives no rows.
     """
     spark = df.sparkSession
-    if df.where(F.col(size) > F.lit(max_bytes)).limit(1).count():
-        raise ValueError(f"a message exceeds the {max_bytes}-byte batch limit")
-    n_chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     work = run_folder(spark, "nextfit")
-    stage = f"{work}/staged"
-    (
-        df.repartitionByRange(n_chunks, *group, *order)
-        .withColumn(CHUNK, F.spark_partition_id())
-        .write.mode("errorifexists")
-        .parquet(stage)
-    )
-    staged = spark.read.parquet(stage)
-    cols = [c for c in staged.columns if c != CHUNK]
-    summary_schema = T.StructType(
-        [
-            T.StructField("chunk", T.IntegerType()),
-            T.StructField("first_group", T.StringType()),
-            T.StructField("last_group", T.StringType()),
-            T.StructField("fill_out", T.LongType()),
-            T.StructField("last_batch", T.LongType()),
-        ]
-    )
-
-    def summarize(assumed: dict[int, int]) -> list[dict]:
-        def one(pdf: pd.DataFrame) -> pd.DataFrame:
-            k = int(pdf[CHUNK].iloc[0])
-            part, _, _, fill, last = _simulate(pdf, group, order, size, max_bytes, assumed.get(k, 0))
-            first = _key(part[group].iloc[0])
-            final = _key(part[group].iloc[-1])
-            return pd.DataFrame([{"chunk": k, "first_group": first, "last_group": final, "fill_out": fill, "last_batch": last}])
-
-        rows = staged.groupBy(CHUNK).applyInPandas(one, summary_schema).collect()
-        return sorted(
-            (
-                {
-                    "chunk": r["chunk"],
-                    "first_group": r["first_group"],
-                    "last_group": r["last_group"],
-                    "fill_out": r["fill_out"],
-                    "last_batch": r["last_batch"],
-                }
-                for r in rows
-            ),
-            key=lambda s: s["chunk"],
-        )
-
-    assumed: dict[int, int] = {}
-    for _ in range(n_chunks + 1):
-        summaries = summarize(assumed)
-        fill_in, base, settled = _resolve(summaries, assumed)
-        if settled:
-            break
-        assumed = fill_in
-    else:
-        raise RuntimeError("next-fit chunk states did not settle")
-
-    out_schema = T.StructType([*[f for f in staged.schema.fields if f.name != CHUNK], T.StructField(out, T.IntegerType())])
-
-    def number(pdf: pd.DataFrame) -> pd.DataFrame:
-        k = int(pdf[CHUNK].iloc[0])
-        part, rel, first_segment, _, _ = _simulate(pdf, group, order, size, max_bytes, fill_in.get(k, 0))
-        part[out] = (rel + np.where(first_segment, base.get(k, 0), 0)).astype(np.int32)
-        return part[cols + [out]]
-
-    result = f"{work}/numbered"
-    staged.groupBy(CHUNK).applyInPandas(number, out_schema).write.mode("errorifexists").parquet(result)
-    fs.delete(spark, stage)
-    return spark.read.parquet(result)
+    ordered = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    _chunks(ordered, group, size, max_bytes, chunk_rows).write.parquet(f"{work}/chunks")
+    chunks = spark.read.parquet(f"{work}/chunks")
+    if not chunks.where(F.col("__largest") > max_bytes).isEmpty():
+        raise ValueError(f"a message exceeds the {max_bytes}-byte batch limit")
+    _starts(chunks, group).write.parquet(f"{work}/starts")
+    starts = broadcast_if_small(spark.read.parquet(f"{work}/starts"))
+
+    @F.pandas_udf(NUMBERS)
+    def numbers(sizes: pd.Series, fills: pd.Series, batches: pd.Series) -> pd.Series:
+        return pd.Series([numbers_from(s, max_bytes, fill, batch) for s, fill, batch in zip(sizes, fills, batches)])
+
+    numbered = chunks.join(starts, "__chunk").select("__rows", numbers("__sizes", "__fill", "__batch").alias("__numbers"))
+    rows = numbered.select(F.explode(F.arrays_zip("__rows", "__numbers")).alias("x"))
+    return rows.select("x.__rows.*", F.col("x.__numbers").alias(out))

@@ -100,12 +100,12 @@ def compression_savings(files: DataFrame, original_pattern: str = ORIGINAL_PATTE
 
 def archive_footprint(spark: SparkSession, archive_root: str) -> DataFrame:
     """Data files and bytes per layout of a live archive folder (``<root>/<layout>/...``), from file metadata
-    only: non-empty files whose names start with neither '.' nor '_'."""
+    only: non-empty files of whose path below the root no part starts with '.' or '_' (markers and leftovers)."""
     root = archive_root.rstrip("/")
     files = list_files(spark, root)
-    # Listed paths carry the file system's scheme; the layout is the first segment below the root folder name.
-    below = F.regexp_extract("path", r"/" + _last_segment(root) + r"/([^/]+)/", 1)
-    data = files.where(is_data_file() & (F.col("length") > 0)).withColumn("layout", below)
+    # Listed paths carry the file system's scheme, so what lies below the root follows the name of its folder.
+    below = F.regexp_extract("path", r"/" + _last_segment(root) + r"/(.+)", 1)
+    data = files.where(~below.rlike(r"(\A|/)[._]") & (F.col("length") > 0)).withColumn("layout", F.substring_index(below, "/", 1))
     per_layout = data.groupBy("layout").agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes"))
     return per_layout.select("layout", "files", "bytes", (F.col("bytes") / 1024.0).alias("kb"), (F.col("bytes") / 1048576.0).alias("mb"))
 

@@ -12,7 +12,7 @@ from sluice.operators.counts import count_by_payload
 from sluice.plans.sql_common import DECODED_BUS_DUCKDB
 from sluice.session import run_folder
 from sluice.sinks.archives import replace_table, write_packed_archive, write_plain_archive
-from sluice.sources.archives import restore_archive, scan_parquet_archive
+from sluice.sources.archives import scan_parquet_archive
 from sluice.sources.bus import landed_messages, landed_table_stream, publish_to_bus
 from sluice.sources.tables import read_table
 from sluice.streaming.capture import ArchiveCapture
@@ -57,7 +57,7 @@ def payload_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     and keep the counts as a Parquet result table (returned as read back)."""
     run = run_folder(spark, "arrivals")
     capture = capture_table(spark, tables_dir, run, layouts=("packed",))
-    restored = restore_archive(spark, capture.layout_root("packed"), "packed")
+    restored = capture.read_layout(spark, "packed")
     result = f"{run}/payload_counts"
     replace_table(count_by_payload(restored), result)
     return spark.read.parquet(result)

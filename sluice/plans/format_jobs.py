@@ -9,7 +9,9 @@ from pyspark.sql import types as T
 from sluice.functions import content_key, decode_body, frame_problem, hex_upper, inflate_text, pack_frame, unpack_frame, utf8_length
 from sluice.operators import json_lines as jl
 from sluice.operators.counts import count_by_payload
+from sluice.operators.payload_columns import columns_to_payloads, payloads_to_columns
 from sluice.operators.payload_json import as_string, field
+from sluice.operators.stored_files import read_stored_payloads
 from sluice.operators.storage import list_files, percent_saved
 from sluice.plans.sql_common import DECODED_BUS_DUCKDB
 from sluice.session import run_folder
@@ -131,6 +133,10 @@ def scan_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/objects")
 
 
+# Fields of landed objects, for a landing without any from which they could be inferred.
+LANDED_FIELDS = {"decoded_body": "string", "humidity": "double", "sensor_id": "bigint", "temperature": "double", "timestamp": "double"}
+
+
 def transcode_json_to_parquet(spark: SparkSession, tables_dir: str, codec: str = "zstd") -> DataFrame:
     """Landed JSON object lines to typed Parquet (columns inferred over all objects), target replaced."""
     sk._check_codec(codec)
@@ -138,12 +144,37 @@ def transcode_json_to_parquet(spark: SparkSession, tables_dir: str, codec: str =
     classified = jl.classify_lines(_t(spark, tables_dir, "landed_json_lines", spread=True)).persist()
     jl.rejected_lines(classified).write.mode("overwrite").parquet(f"{run}/rejected")
     objects = jl.object_lines(classified)
-    fields = jl.infer_fields(objects)
+    fields = jl.infer_fields(objects) or LANDED_FIELDS
     jl.typed_rows(objects, fields).write.mode("overwrite").option("compression", codec).parquet(f"{run}/typed")
     classified.unpersist()
     return spark.read.parquet(f"{run}/typed")
 
 
+# --- typed payloads ----------------------------------------------------------------------------------------------
+
+def store_payloads_as_columns(spark: SparkSession, tables_dir: str, codec: str = "zstd") -> DataFrame:
+    """Archived payloads stored with their top-level fields as typed columns; the fields and the original text read back."""
+    root = run_folder(spark, "typedpayloads")
+    archive = _t(spark, tables_dir, "plain_archive", "batch_id", "decoded_body", spread=True)
+    payloads_to_columns(archive).write.option("compression", codec).parquet(root)
+    restored = columns_to_payloads(spark.read.parquet(root))
+    return restored.select("batch_id", "decoded_body", "id", "email", "sensor_id", "status", "temperature")
+
+
+# --- archives from their files -----------------------------------------------------------------------------------
+
+def restore_archive_by_pattern(spark: SparkSession, tables_dir: str, pattern: str = "*/batch_id=1*") -> DataFrame:
+    """Payloads of the archive directories that match ``pattern``, from the stored files' bytes.
+
+    Damaged files are listed with the reason in ``damaged``, a table beside the restored rows.
+    """
+    run = run_folder(spark, "restorepattern")
+    read_stored_payloads(_t(spark, tables_dir, "archive_files", spread=True), pattern).write.parquet(f"{run}/restored")
+    restored = spark.read.parquet(f"{run}/restored")
+    restored.where("problem IS NOT NULL").select("path", "problem").write.parquet(f"{run}/damaged")
+    return restored.where("problem IS NULL").select("layout", "batch_id", "decoded_body")
+
+
 # --- gzip text ---------------------------------------------------------------------------------------------------
 
 def _write_landed_as_gzip(spark: SparkSession, tables_dir: str, root: str, level: int, per_file: bool) -> None:

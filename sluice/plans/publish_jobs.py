@@ -30,14 +30,6 @@ def assign_send_batches(spark: SparkSession, tables_dir: str, max_bytes: int = p
     return next_fit_batches(sized, ["file_path"], ["line_no"], "message_bytes", max_bytes)
 
 
-def _as_messages(df: DataFrame, topic: str) -> DataFrame:
-    """Bus rows for numbered bodies: one partition, offsets from the row number, publish time as timestamp."""
-    return df.select(
-        F.lit(topic).alias("topic"), F.lit(0).alias("partition"), F.col("row_no").alias("offset"),
-        F.current_timestamp().alias("timestamp"), F.lit(None).cast("string").alias("partition_key"), "body", *[c for c in df.columns if c not in ("row_no", "body")],
-    )
-
-
 PUBLISHED_BODIES_SQL = """
 SELECT encode(to_base64(encode(decoded_body))) AS body FROM plain_archive WHERE decoded_body IS NOT NULL
 """
@@ -51,20 +43,15 @@ def publish_events(
     total_events: int | None = None,
 ) -> DataFrame:
     """Send archived payload texts (non-null) as base64 messages in paced rounds, up to an exact total."""
-    run = run_folder(spark, "publish")
     texts = read_table(spark, tables_dir, "plain_archive").where(F.col("decoded_body").isNotNull())
-    bodies = texts.select(encode_body("decoded_body").alias("body"))
+    bodies = texts.select(F.lit(None).cast("string").alias("partition_key"), encode_body("decoded_body").alias("body"))
     if total_events is not None:
         bodies = bodies.limit(int(total_events))
-    numbered = pb.number_rows(bodies, f"{run}/encoded")
-    staged = numbered.withColumn("round", (F.col("row_no") / F.lit(num_events_per_batch)).cast("bigint"))
-    staged.write.mode("overwrite").partitionBy("round").parquet(f"{run}/rounds")
-    topic = f"{run}/topic"
-    pb.publish_rounds(
-        spark.read.parquet(f"{run}/rounds"), "round",
-        lambda r: publish_to_bus(_as_messages(r.drop("round"), REPLAY_TOPIC), topic),
-        target_events_per_minute, events_per_round=num_events_per_batch,
+    topic = run_folder(spark, "publish")
+    sent = pb.paced_messages(
+        bodies, REPLAY_TOPIC, spark.sparkContext.defaultParallelism, events_per_round=num_events_per_batch, target_per_minute=target_events_per_minute
     )
+    publish_to_bus(sent, topic)
     return spark.read.schema("body binary").parquet(topic)
 
 
@@ -74,19 +61,15 @@ def publish_customer_events(
     max_bytes: int = pb.DEFAULT_MAX_BYTES,
     target_events_per_minute: int = pb.DEFAULT_TARGET_PER_MINUTE,
 ) -> DataFrame:
-    """Publish queued customer records round by round, in order, split into byte-capped send batches."""
-    run = run_folder(spark, "publishcust")
+    """Publish queued customer records in rounds, each in order and split into byte-capped send batches."""
     records = read_table(spark, tables_dir, "customer_records")
     encoded = pb.encode_records(records, exclude=["round_no", "seq_in_round"], keep=["round_no", "seq_in_round"])
     sized = encoded.withColumn("message_bytes", F.octet_length("body"))
     batched = next_fit_batches(sized, ["round_no"], ["seq_in_round"], "message_bytes", max_bytes).drop("message_bytes")
-    # Numbered over all rounds, so that every message of the topic has an offset of its own.
-    numbered = pb.number_rows(batched.orderBy("round_no", "seq_in_round"), f"{run}/ordered")
-    numbered.write.mode("overwrite").partitionBy("round_no").parquet(f"{run}/rounds")
-    topic = f"{run}/topic"
-
-    def send(round_rows: DataFrame) -> None:
-        publish_to_bus(_as_messages(round_rows, CUSTOMER_TOPIC), topic, extra_columns=("round_no", "seq_in_round", "send_batch"))
-
-    pb.publish_rounds(spark.read.parquet(f"{run}/rounds"), "round_no", send, target_events_per_minute)
-    return spark.read.parquet(topic).select(F.col("round_no").cast("bigint"), "seq_in_round", "send_batch", "body")
+    topic = run_folder(spark, "publishcust")
+    sent = pb.paced_messages(
+        batched.withColumn("partition_key", F.lit(None).cast("string")), CUSTOMER_TOPIC, spark.sparkContext.defaultParallelism,
+        "round_no", ("seq_in_round",), target_per_minute=target_events_per_minute,
+    )
+    publish_to_bus(sent, topic, extra_columns=("round_no", "seq_in_round", "send_batch"))
+    return spark.read.schema("round_no bigint, seq_in_round int, send_batch int, body binary").parquet(topic)

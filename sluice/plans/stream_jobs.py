@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluice import fs
 from sluice.functions import inflate_text
 from sluice.session import run_folder
-from sluice.sources.archives import scan_gzip_json
+from sluice.sources.archives import KEYED_SCHEMA, scan_gzip_json
 from sluice.sources.bus import landed_table_stream
 from sluice.streaming import bus_streams as bs
 from sluice.streaming.capture import ArchiveCapture
@@ -70,12 +70,17 @@ def sensor_minute_averages_with_watermark(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{run}/out")
 
 
+def _keyed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of a captured keyed archive; a capture that found no messages has written none."""
+    return scan_gzip_json(spark, root) if fs.exists(spark, root) else spark.createDataFrame([], KEYED_SCHEMA)
+
+
 def capture_keyed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture the bus into a keyed gzip JSON-lines archive (one directory per micro-batch); read back."""
     run = run_folder(spark, "keyedcap")
     capture = ArchiveCapture(f"{run}/archive", f"{run}/checkpoint", layouts=("keyed",), spread_to=spark.sparkContext.defaultParallelism)
     capture.run_available(_table_stream(spark, tables_dir))
-    back = scan_gzip_json(spark, capture.layout_root("keyed"))
+    back = _keyed_rows(spark, capture.layout_root("keyed"))
     return back.select("md5_hash_decoded_body", "compressed_decoded_body", inflate_text("compressed_decoded_body").alias("decompressed_decoded_body"))
 
 
@@ -101,7 +106,7 @@ def capture_unique_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     restarts; read back as (key, restored text)."""
     run = run_folder(spark, "unique")
     bs.run(bs.capture_unique_payloads(_table_stream(spark, tables_dir), f"{run}/keyed", f"{run}/checkpoint"))
-    back = scan_gzip_json(spark, f"{run}/keyed")
+    back = _keyed_rows(spark, f"{run}/keyed")
     return back.select("md5_hash_decoded_body", inflate_text("compressed_decoded_body").alias("decompressed_decoded_body"))
 
 

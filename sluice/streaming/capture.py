@@ -174,7 +174,13 @@ class ArchiveCapture:
         return list(query.recentProgress)
 
     def read_layout(self, spark: SparkSession, layout: str) -> DataFrame:
-        """One layout read back as (batch_id, decoded_body) text; packed frames and keyed bodies are restored."""
+        """One layout read back as (batch_id, decoded_body) text; packed frames and keyed bodies are restored.
+
+        A capture that has found no messages yet has written nothing, and gives no rows.
+        """
         from sluice.sources.archives import restore_archive
 
+        if not fs.exists(spark, self.layout_root(layout)):
+            named = "archive_file string, md5_hash_decoded_body string" if layout == "keyed" else "batch_id bigint"
+            return spark.createDataFrame([], f"{named}, decoded_body string")
         return restore_archive(spark, self.layout_root(layout), layout)

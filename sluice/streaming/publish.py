@@ -1,24 +1,24 @@
-"""Publishing: encode records as wire messages, split rounds into send batches and send rounds at a paced rate.
+"""Publishing: encode records as wire messages and send them in rounds at a paced rate.
 
 * ``encode_records`` turns any typed rows into base64 JSON bodies (a one-element array per record, nulls
   written explicitly), entirely in JVM expressions.
-* ``number_rows`` gives rows a dense 0-based position without moving them to one task: each Spark partition
-  counts its rows, the (one row per partition) counts become start offsets, and every row adds its position
-  inside its partition.
-* ``publish_rounds`` sends one round at a time to the bus and pauses ``60 * round size / target rate``
-  seconds after each, so the rate never exceeds the target. Errors propagate and stop publishing.
+* ``paced_messages`` lets messages through in rounds, with a pause after each. Spark's writers take rows as they
+  come, so any sink behind it is fed at that rate, and one job publishes all rounds. Errors stop the job.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Iterator
+from datetime import datetime, timezone
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions import encode_body
-from sluice.operators.broadcast import broadcast_if_small
 
 DEFAULT_EVENTS_PER_ROUND = 1_000
 DEFAULT_TARGET_PER_MINUTE = 100_000
@@ -36,49 +36,55 @@ def encode_records(records: DataFrame, exclude: list[str], keep: list[str] | Non
     return records.select(*(keep or []), encode_body(record_json(fields)).alias("body"))
 
 
-def number_rows(df: DataFrame, store: str, out: str = "row_no") -> DataFrame:
-    """Dense 0-based row numbers in the DataFrame's current partition order, without a global sort.
-
-    The rows are written once to ``store``, a new folder, with their place in that order; numbers follow from what
-    is stored, so computing ``df`` again in other partitions cannot lose or repeat rows.
-    """
-    placed = df.withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    placed.write.parquet(store)
-    tagged = df.sparkSession.read.parquet(store)
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per Spark partition: small enough to broadcast whatever the data size.
-    starts = counts.select("_part", (F.sum("_n").over(_running()) - F.col("_n")).alias("_start"))
-    numbered = tagged.join(broadcast_if_small(starts), "_part")
-    in_part = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return numbered.withColumn(out, F.col("_start") + in_part).drop("_part", "_mid", "_start")
-
-
-def _running():
-    from pyspark.sql import Window
-
-    return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def publish_rounds(
-    rounds: DataFrame,
-    round_column: str,
-    send: Callable[[DataFrame], None],
+def paced_messages(
+    messages: DataFrame,
+    topic: str,
+    senders: int,
+    round_column: str | None = None,
+    order: tuple[str, ...] = (),
+    events_per_round: int = DEFAULT_EVENTS_PER_ROUND,
     target_per_minute: int = DEFAULT_TARGET_PER_MINUTE,
-    sleep: Callable[[float], None] = time.sleep,
-    events_per_round: int | None = None,
-) -> int:
-    """Send each round in ascending order through ``send`` and pause after it; returns messages sent.
-
-    The pause is that of a full round of ``events_per_round`` messages, also after a shorter last one; where
-    rounds have no set size it follows each round's own.
-
-    ``rounds`` should be stored (e.g. Parquet partitioned by round) so that each round's read is pruned to
-    its own files.
+) -> DataFrame:
+    """``messages`` (body and more) as messages of ``topic``, let through round by round.
+
+    They are dealt to ``senders`` tasks. Each fills the topic partition of its number, with offsets from 0. A round is
+    ``events_per_round`` messages, or else all with one value in ``round_column``, which go to one sender in the
+    ``order`` of those columns. After each round its sender pauses
+    for 60 seconds x round size x senders / ``target_per_minute``; a round cut short by the end counts as full. So all
+    senders together never pass the target. ``timestamp`` is the time at which a round was sent.
     """
-    sizes = rounds.groupBy(round_column).agg(F.count(F.lit(1)).alias("n")).orderBy(round_column).collect()
-    sent = 0
-    for row in sizes:
-        send(rounds.where(F.col(round_column) == row[round_column]))
-        sent += row["n"]
-        sleep(60.0 * (events_per_round or row["n"]) / target_per_minute)
-    return sent
+    dealt = messages.repartition(senders, *([round_column] if round_column else []))
+    if round_column:
+        dealt = dealt.sortWithinPartitions(round_column, *order)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        sender, sent, held = TaskContext.get().partitionId(), 0, 0
+        last = None
+
+        def pause() -> None:
+            nonlocal held
+            time.sleep(60 * senders * (held if round_column else events_per_round) / target_per_minute)
+            held = 0
+
+        for batch in batches:
+            if round_column:
+                values = [last, *batch.column(round_column).to_pylist()]
+                ends = [i for i in range(batch.num_rows) if (i or held) and values[i] != values[i + 1]]
+                last = values[-1]
+            else:
+                ends = list(range(events_per_round - held, batch.num_rows, events_per_round))
+            for begin, end in zip([0, *ends], [*ends, batch.num_rows]):
+                if begin in ends and held:
+                    pause()
+                if part := end - begin:
+                    now = pa.array([datetime.now(timezone.utc)] * part, pa.timestamp("us", "UTC"))
+                    places = [pa.array([topic] * part), pa.array([sender] * part, pa.int32()), pa.array(np.arange(sent, sent + part)), now]
+                    yield pa.record_batch([*places, *batch.slice(begin, part).columns], ["topic", "partition", "offset", "timestamp", *batch.schema.names])
+                    sent, held = sent + part, held + part
+        if held:
+            pause()
+
+    schema = T.StructType().add("topic", T.StringType()).add("partition", T.IntegerType()).add("offset", T.LongType()).add("timestamp", T.TimestampType())
+    return dealt.mapInArrow(send, T.StructType([*schema, *messages.schema]))

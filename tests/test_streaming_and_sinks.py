@@ -130,20 +130,28 @@ def test_next_fit(spark, sizes, cap, want):
     assert got == want
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 7])
-def test_number_rows_is_dense(spark, tmp, partitions):
-    spark.range(100).repartition(partitions).write.parquet(f"{tmp}/r")
-    nums = sorted(r.row_no for r in pb.number_rows(spark.read.parquet(f"{tmp}/r"), f"{tmp}/numbered").collect())
-    assert nums == list(range(100))
-
-
-def test_publish_rounds_paces_and_sends_all(spark, tmp):
-    df = spark.createDataFrame([(i, i // 4) for i in range(10)], "v int, round int")
-    df.write.partitionBy("round").parquet(f"{tmp}/rounds")
-    sent, pauses = [], []
-    n = pb.publish_rounds(spark.read.parquet(f"{tmp}/rounds"), "round", lambda r: sent.append(r.count()), 1200, pauses.append)
-    assert n == 10 and sent == [4, 4, 2]
-    assert pauses == [0.2, 0.2, 0.1]
+@pytest.mark.parametrize("senders", [1, 3])
+def test_messages_are_paced_and_all_sent(spark, tmp, senders):
+    bodies = spark.range(26).selectExpr("CAST(NULL AS string) AS partition_key", "encode(string(id), 'UTF-8') AS body")
+    publish_to_bus(pb.paced_messages(bodies, "t", senders, events_per_round=4, target_per_minute=1200), f"{tmp}/topic")
+    sent = read_bus(spark, f"{tmp}/topic").collect()
+    assert sorted(int(r.body) for r in sent) == list(range(26))
+    assert len({r.partition for r in sent}) == senders
+    for sender in range(senders):
+        own = sorted((r.offset, r.timestamp) for r in sent if r.partition == sender)
+        assert [offset for offset, _ in own] == list(range(len(own)))
+        rounds = [time for _, time in own[::4]]
+        assert all(time == rounds[i // 4] for i, (_, time) in enumerate(own))
+        assert all((b - a).total_seconds() >= 0.2 * senders for a, b in zip(rounds, rounds[1:]))
+
+
+def test_named_rounds_are_paced_by_their_size(spark, tmp):
+    rows = spark.createDataFrame([(r, i) for r, n in enumerate([5, 1, 10, 2]) for i in range(n)], "round int, i int")
+    bodies = rows.selectExpr("round", "CAST(NULL AS string) AS partition_key", "encode(string(i), 'UTF-8') AS body")
+    publish_to_bus(pb.paced_messages(bodies, "t", 1, "round", ("body",), target_per_minute=1200), f"{tmp}/topic", extra_columns=("round",))
+    times = {r["round"]: r["timestamp"] for r in spark.read.parquet(f"{tmp}/topic").collect()}
+    for size, before in [(5, 0), (1, 1), (10, 2)]:
+        assert (times[before + 1] - times[before]).total_seconds() >= 60 * size / 1200
 
 
 def test_compaction_keeps_rows_and_reduces_files(spark, tmp):
@@ -231,7 +239,7 @@ def test_next_fit_across_chunks_matches_sequential(spark, seed, cap):
     rows = [("hot", i, rng.randint(1, cap)) for i in range(400)]
     rows += [(f"g{g}", i, rng.randint(1, cap)) for g in range(12) for i in range(rng.randint(1, 15))]
     df = spark.createDataFrame(rows, "g string, i int, s bigint")
-    got = {(r.g, r.i): r.send_batch for r in next_fit_batches(df, ["g"], ["i"], "s", cap, chunks=9).collect()}
+    got = {(r.g, r.i): r.send_batch for r in next_fit_batches(df, ["g"], ["i"], "s", cap, chunk_rows=7).collect()}
     want = {}
     for g in {r[0] for r in rows}:
         items = sorted((i, s) for gg, i, s in rows if gg == g)
@@ -240,6 +248,17 @@ def test_next_fit_across_chunks_matches_sequential(spark, seed, cap):
     assert got == want
 
 
+def test_next_fit_runs_the_same_jobs_for_messages_of_equal_size(spark):
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for name, size in [("varied", "1 + id * 7919 % 97"), ("equal", "33")]:
+        spark.sparkContext.setJobGroup(name, name)
+        rows = spark.range(600).selectExpr("0 AS g", "id AS i", f"CAST({size} AS bigint) AS s")
+        found = next_fit_batches(rows, ["g"], ["i"], "s", 100, chunk_rows=10).orderBy("i").collect()
+        jobs.append(len(tracker.getJobIdsForGroup(name)))
+    assert [r.send_batch for r in found] == [i // 3 for i in range(600)]
+    assert jobs[0] == jobs[1] > 0
+
+
 def test_generated_records_follow_the_event_schema(spark):
     from sluice.operators.generate import customer_records
     from sluice.operators.validation import validate_customer_records
