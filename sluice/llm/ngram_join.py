@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
@@ -167,51 +167,55 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _filtered(pairs: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
-    """Pairs (x, y: rows of postings with the same n-gram) that can still reach the threshold, each once."""
+def _enough(common: Column, total: Column, percent: int) -> Column:
+    """Whether sets of ``total`` n-grams in all, ``common`` of them in both, are similar enough."""
+    return F.lit(100 + percent).cast("bigint") * common >= F.lit(percent).cast("bigint") * total
 
-    def enough(common, total):  # 100 * common >= percent * union
-        return (100 + percent) * common >= percent * total
 
+def _filtered(pairs: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
+    """Pairs (x, y: rows of postings with the same n-gram) that can still reach the threshold, each once."""
     total = F.col("x.size") + F.col("y.size")
     behind = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
     met = (
-        pairs.where("x.doc != y.doc").where(enough(F.least("x.size", "y.size"), total)).where(enough(behind, total))
+        pairs.where("x.doc != y.doc").where(_enough(F.least("x.size", "y.size"), total, percent)).where(_enough(behind, total, percent))
         .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
     )
     one = spreads.select(F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("spread").alias("spread_a"))
     other = spreads.select(F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("spread").alias("spread_b"))
     common = F.aggregate(F.zip_with("spread_a", "spread_b", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
-    return met.join(one, "a").join(other, "b").where(enough(common, F.col("size_a") + F.col("size_b"))).select("a", "b").distinct()
+    near = _enough(common, F.col("size_a") + F.col("size_b"), percent)
+    return met.join(one, "a").join(other, "b").where(near).select("a", "b").distinct()
 
 
 def _links(postings: DataFrame, spreads: DataFrame, texts: DataFrame, n: int, percent: int, path: str) -> DataFrame:
     """Verified links that connect every two linked documents, though not all links within a component."""
     spark = postings.sparkSession
     posting = F.struct("doc", "size", "place")
-    rows = postings.select("gram", posting.alias("x"))
+    # The first n-gram that two linked sets share lies early in the smaller one: at least what it must have in common
+    # with a set of its own size still follows. Texts made from one template share only n-grams behind that.
+    early = _enough(F.col("size") - F.col("place"), 2 * F.col("size"), percent)
+    rows = postings.select("gram", posting.alias("x"), early.alias("early"))
     # Compare all documents of an n-gram with one; within a group of copies mostly the same for all n-grams.
-    lead = postings.groupBy("gram").agg(F.min_by(posting, F.struct("oddness", "doc")).alias("y"), F.count("*").alias("n")).where("n > 1").drop("n")
+    lead = postings.groupBy("gram").agg(
+        F.min_by(posting, F.struct("oddness", "doc")).alias("y"), F.count("*").alias("n"), F.max(early).alias("any_early")
+    ).where("n > 1 AND any_early").select("gram", "y")
     rows.join(lead, "gram").write.parquet(f"{path}/shared")
     rows = spark.read.parquet(f"{path}/shared")
     _filtered(rows, spreads, percent).write.parquet(f"{path}/pairs")
     tried = spark.read.parquet(f"{path}/pairs")
-    involved = rows.select(F.col("x.doc").alias("doc_id")).distinct()
-    texts.join(broadcast_if_small(involved, 1_000_000), "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(f"{path}/texts")
-    stored = spark.read.parquet(f"{path}/texts")
-    _verified(tried, stored, n, percent).write.parquet(f"{path}/links")
+    _verified(tried, texts, n, percent).write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")
-    # Then every pair that is not yet in one component.
+    # Then every pair that is not yet in one component, found from an early n-gram of the smaller set.
     component = connected_components(links)
     placed = rows.join(broadcast_if_small(component), F.col("x.doc") == component["node"], "left").select(
-        "gram", "x", F.coalesce("component", "x.doc").alias("component")
+        "gram", "x", "early", F.coalesce("component", "x.doc").alias("component")
     )
     open_grams = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("gram")
     left = placed.join(open_grams, "gram", "left_semi")
-    right = left.select("gram", F.col("x").alias("y"), F.col("component").alias("other"))
-    across = left.join(right, "gram").where("component < other")
-    rest = _filtered(across, spreads, percent).join(tried, ["a", "b"], "left_anti")
-    _verified(rest, stored, n, percent).write.parquet(f"{path}/more-links")
+    right = left.where("early").select("gram", F.col("x").alias("y"), F.col("component").alias("other"))
+    across = left.join(right, "gram").where("component != other AND x.size >= y.size")
+    _filtered(across, spreads, percent).join(tried, ["a", "b"], "left_anti").write.parquet(f"{path}/more-pairs")
+    _verified(spark.read.parquet(f"{path}/more-pairs"), texts, n, percent).write.parquet(f"{path}/more-links")
     return links.union(spark.read.parquet(f"{path}/more-links"))
 
 
@@ -232,6 +236,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
             rows = batch.take(pa.array(kept, pa.int64()))
             yield pa.record_batch([rows.column("a"), rows.column("b")], ["a", "b"])
 
+    # Only texts of these pairs are shuffled.
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = texts.join(broadcast_if_small(needed, 1_000_000), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one"))
     other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other"))
     return pairs.join(other, "b").join(one, "a").select("a", "b", "one", "other").mapInArrow(similar, "a bigint, b bigint")
