@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from sluice.functions import content_key, decode_body, frame_problem, hex_upper, inflate_text, pack_frame, unpack_frame, utf8_length
 from sluice.operators import json_lines as jl
+from sluice.operators import masking
 from sluice.operators.counts import count_by_payload
 from sluice.operators.payload_columns import columns_to_payloads, payloads_to_columns
 from sluice.operators.payload_json import as_string, field
@@ -161,6 +162,26 @@ def store_payloads_as_columns(spark: SparkSession, tables_dir: str, codec: str =
     return restored.select("batch_id", "decoded_body", "id", "email", "sensor_id", "status", "temperature")
 
 
+def mask_personal_data(spark: SparkSession, tables_dir: str, secret: str = "local-secret") -> DataFrame:
+    """The plain archive written anew with pseudonyms for names, addresses and phone numbers; read back."""
+    root = run_folder(spark, "masked")
+    archive = _t(spark, tables_dir, "plain_archive", "batch_id", "captured_at", "decoded_body", spread=True)
+    sk.write_batch_directories(archive.withColumn("decoded_body", masking.mask_personal_data("decoded_body", secret)), root)
+    stored = spark.read.schema("captured_at timestamp, decoded_body string, batch_id bigint").parquet(root)
+    return stored.select("batch_id", "captured_at", "decoded_body")
+
+
+def repair_archive_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plain and the packed archive after batches missing or damaged in one were rebuilt from the other."""
+    run = run_folder(spark, "repair")
+    for layout in ("plain", "packed"):
+        archive = _t(spark, tables_dir, f"{layout}_archive", "batch_id", "captured_at", "decoded_body")
+        sk.write_batch_directories(archive, f"{run}/{layout}")
+    mt.repair_layouts(spark, f"{run}/plain", f"{run}/packed")
+    layouts = [src.restore_archive(spark, f"{run}/{x}", x).select(F.lit(x).alias("layout"), "batch_id", "decoded_body") for x in ("plain", "packed")]
+    return layouts[0].union(layouts[1])
+
+
 # --- archives from their files -----------------------------------------------------------------------------------
 
 def restore_archive_by_pattern(spark: SparkSession, tables_dir: str, pattern: str = "*/batch_id=1*") -> DataFrame:

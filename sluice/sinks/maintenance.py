@@ -7,17 +7,23 @@
 * ``insert_new_by_key`` appends only rows whose key is not in the table yet; existing files are not touched.
 * ``merge_counts`` appends changes of counts and ``read_counts`` sums them, so a merge leaves existing files as they
   are; ``fold_counts`` writes a table with many changes anew.
+* ``repair_layouts`` rebuilds batches that one archive layout lacks, or holds damaged, from the other.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice import fs
+from sluice.functions import frame_problem, pack_frame, unpack_frame
+from sluice.operators.broadcast import broadcast_if_small
 from sluice.operators.storage import list_files
+from sluice.sinks.archives import write_batch_directories
+from sluice.sources.archives import PACKED_SCHEMA, PLAIN_SCHEMA, scan_parquet_archive
 
 
 def compact_batch_directories(
@@ -105,3 +111,34 @@ def read_counts(spark: SparkSession, path: str, key: str = "decoded_body") -> Da
 def fold_counts(spark: SparkSession, path: str, target: str, key: str = "decoded_body") -> None:
     """Write the count table at ``path`` to ``target``, a new folder, with one row per key again."""
     read_counts(spark, path, key).write.mode("errorifexists").parquet(target)
+
+
+def repair_layouts(spark: SparkSession, plain_root: str, packed_root: str) -> DataFrame:
+    """Make good what an interrupted capture left undone in its plain and packed archives, each from the other.
+
+    A batch that the packed archive lacks, or holds with a malformed frame, is written anew from the plain one; a batch
+    that only the packed archive has is added to the plain one. Directories of other batches are not touched, so a
+    second repair finds nothing to do. Returns the repaired batches as (batch_id, layout).
+    """
+
+    def scan(root: str, schema: T.StructType) -> DataFrame:
+        return scan_parquet_archive(spark, root, T.StructType([*schema, T.StructField("captured_at", T.TimestampType())]))
+
+    held = scan(plain_root, PLAIN_SCHEMA).groupBy("batch_id").agg(F.lit(True).alias("in_plain"))
+    problem = frame_problem("decoded_body").isNotNull()
+    frames = scan(packed_root, PACKED_SCHEMA).groupBy("batch_id").agg(F.max(problem).alias("damaged"))
+    layout = F.when(F.col("in_plain").isNull(), "plain").when(F.coalesce("damaged", F.lit(True)), "packed")
+    # One row per batch, stored since the repair changes what the list was made from.
+    listed = f"{packed_root.rstrip('/')}.repaired-{uuid.uuid4().hex[:8]}"
+    held.join(frames, "batch_id", "full").select("batch_id", layout.alias("layout")).where("layout IS NOT NULL").write.parquet(listed)
+    faults = spark.read.schema("batch_id bigint, layout string").parquet(listed)
+
+    def rewrite(layout: str, root: str, source: str, schema: T.StructType, body: Column) -> None:
+        batches = faults.where(F.col("layout") == layout).select("batch_id")
+        if not batches.isEmpty():
+            rows = scan(source, schema).join(broadcast_if_small(batches), "batch_id")
+            write_batch_directories(rows.withColumn("decoded_body", body), root)
+
+    rewrite("packed", packed_root, plain_root, PLAIN_SCHEMA, pack_frame("decoded_body"))
+    rewrite("plain", plain_root, packed_root, PACKED_SCHEMA, unpack_frame("decoded_body"))
+    return faults
