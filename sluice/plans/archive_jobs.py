@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions import inflate_text
+from sluice.functions import content_key, inflate_text, pack_frame, unpack_frame
 from sluice.operators import archive_reports as ar
 from sluice.operators import checkpoints as ck
 from sluice.operators import payloads as pl
 from sluice.operators import storage as st
 from sluice.operators import validation as va
 from sluice.operators.counts import count_by_payload as count_by_payload_op
+from sluice.session import run_folder
 from sluice.sources.tables import read_table
 
 
@@ -292,3 +294,24 @@ def parse_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived payloads with their sensor reading as typed fields; fields that are missing or mistyped are null."""
     archive = read_table(spark, tables_dir, "plain_archive", spread=False, columns=["batch_id", "decoded_body"])
     return pl.parse_payloads(archive, "sensor_id string, temperature double, humidity double, timestamp double")
+
+
+def migrate_keyed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move the keyed archive into a packed one that holds each verified payload once; the new archive read back.
+
+    Rows that do not restore, or whose key is that of another text, go to ``quarantine`` beside it with the reason.
+    """
+    run = run_folder(spark, "migrate")
+    keyed = read_table(spark, tables_dir, "keyed_archive").withColumn("text", inflate_text("compressed_decoded_body"))
+    # Inflated once for both outputs.
+    checked = keyed.withColumn(
+        "reason",
+        F.when(F.col("text").isNull(), "unreadable").when(~F.lower("md5_hash_decoded_body").eqNullSafe(content_key("text")), "key_mismatch"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    checked.where("reason IS NOT NULL").drop("text").write.parquet(f"{run}/quarantine")
+    payloads = checked.where("reason IS NULL").groupBy("text").agg(F.count("*").alias("copies"), F.min("archive_file").alias("first_file"))
+    packed = payloads.select(content_key("text").alias("md5_key"), pack_frame("text").alias("decoded_body"), "copies", "first_file")
+    packed.write.option("compression", "zstd").parquet(f"{run}/packed")
+    checked.unpersist()
+    stored = spark.read.schema("md5_key string, decoded_body binary, copies bigint, first_file string").parquet(f"{run}/packed")
+    return stored.withColumn("decoded_body", unpack_frame("decoded_body"))

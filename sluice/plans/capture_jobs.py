@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice import fs
 from sluice.functions import decode_body
 from sluice.operators.broadcast import broadcast_if_small
 from sluice.operators.checkpoints import messages_of_batches
-from sluice.operators.counts import count_by_payload
+from sluice.operators.counts import count_by_payload, payload_catalog
 from sluice.plans.sql_common import DECODED_BUS_DUCKDB
 from sluice.session import run_folder
 from sluice.sinks.archives import replace_table, write_packed_archive, write_plain_archive
@@ -121,3 +122,12 @@ def capture_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
         "batch_id", "messages", "duration_ms",
         F.when(F.col("duration_ms") > 0, F.col("messages") / (F.col("duration_ms") / 1000.0)).alias("messages_per_second"),
     )
+
+
+def capture_payload_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capture the bus into both archives, stamped with the capture time, and list the distinct payloads in them."""
+    capture = capture_table(spark, tables_dir, run_folder(spark, "catalog"))
+    root = capture.layout_root("plain")
+    columns = "decoded_body string, captured_at timestamp, batch_id bigint"
+    archive = spark.read.schema(columns).parquet(root) if fs.exists(spark, root) else spark.createDataFrame([], columns)
+    return payload_catalog(archive)
