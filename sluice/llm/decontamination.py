@@ -12,7 +12,8 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -35,20 +36,37 @@ def sequences(words: list[str], length: int = SEQUENCE) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + length]) for i in range(max(1, len(words) - length + 1))} if words else set()
 
 
+@dataclass
+class ItemStatistics:
+    """What the scores depend on besides an item's own words: counts over all items, however they are indexed."""
+
+    items: int
+    words: int
+    longest: int
+    found_in: dict[str, int]
+
+
+def count_items(lengths: list[int], word_sets: Iterable[Iterable[str]]) -> ItemStatistics:
+    return ItemStatistics(len(lengths), sum(lengths), max(lengths, default=0), Counter(word for words in word_sets for word in words))
+
+
 class ItemIndex:
-    """BM25 postings of test items. Weights are shares of the score that an item has as its own query."""
+    """BM25 postings of test items. Weights are shares of the score that an item has as its own query.
 
-    def __init__(self, items: list[tuple[int, str, str | None]]):
+    ``statistics`` are those of all items, if ``items`` are only some of them.
+    """
+
+    def __init__(self, items: list[tuple[int, str, str | None]], statistics: ItemStatistics | None = None):
         split = [(key, WORDS.findall(question.lower()), WORDS.findall((answer or "").lower())) for key, question, answer in items]
         split = sorted(x for x in split if len(x[1]) + len(x[2]) >= SEQUENCE)
         self.keys = [key for key, _, _ in split]
         self.parts = [[s for s in (sequences(question), sequences(answer)) if s] for _, question, answer in split]
         counts = [Counter(question + answer) for _, question, answer in split]
         lengths = [c.total() for c in counts]
-        self.longest = max(lengths, default=0)
-        found_in = Counter(word for c in counts for word in c)
-        rarity = {w: math.log(1 + (len(split) - n + 0.5) / (n + 0.5)) for w, n in found_in.items()}
-        usual = sum(lengths) / max(1, len(lengths))
+        known = statistics or count_items(lengths, counts)
+        self.longest = known.longest
+        rarity = {w: math.log(1 + (known.items - n + 0.5) / (n + 0.5)) for w, n in known.found_in.items()}
+        usual = known.words / max(1, known.items)
         postings: dict[str, list[tuple[int, float]]] = {}
         for i, (count, length) in enumerate(zip(counts, lengths)):
             weights = {w: rarity[w] * n * (K1 + 1) / (n + K1 * (1 - B + B * length / usual)) for w, n in count.items()}
@@ -156,6 +174,20 @@ class ItemIndex:
         return [(self.keys[item], hits[item], share) for item, share in sorted(shares.items()) if share >= overlap]
 
 
+def _item_words(items: DataFrame) -> DataFrame:
+    """(item_id, length, words) of the items that are long enough, with their distinct words."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(key, WORDS.findall(q.lower()) + WORDS.findall((a or "").lower())) for key, q, a in zip(*(c.to_pylist() for c in batch.columns))]
+            rows = [row for row in rows if len(row[1]) >= SEQUENCE]
+            columns = [[key for key, _ in rows], [len(words) for _, words in rows], [sorted(set(words)) for _, words in rows]]
+            types = (pa.int64(), pa.int64(), pa.list_(pa.string()))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["item_id", "length", "words"])
+
+    return items.select(F.col("item_id").cast("bigint"), "question", "answer").mapInArrow(split, "item_id bigint, length bigint, words array<string>")
+
+
 def find_leaks(
     documents: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.5, items_at_once: int = ITEMS_AT_ONCE
 ) -> DataFrame:
@@ -168,7 +200,8 @@ def find_leaks(
 
     Null and empty texts contain nothing. Items without a question, or of fewer than five words with their answer, are
     too short to tell and match nothing. Repeated rows give repeated results. Items are indexed ``items_at_once`` at a time, and
-    a block of bounded size is sent to all tasks; documents are not shuffled.
+    a block of bounded size is sent to all tasks; documents are not shuffled. Scores rest on counts over all items and
+    do not depend on how they are divided.
     """
     spark = documents.sparkSession
     known = items.where("question IS NOT NULL AND item_id IS NOT NULL")
@@ -177,7 +210,7 @@ def find_leaks(
 
     def scan(sent):
         def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(sent.value)
+            index = ItemIndex(*sent.value)
             bounds = index.bounds(threshold)
             for batch in small_batches(batches):
                 rows = [
@@ -191,9 +224,17 @@ def find_leaks(
 
         return texts.mapInArrow(leaks, "doc_id bigint, item_id bigint, score double, share double")
 
+    block_of = F.pmod(F.xxhash64(F.col("item_id").cast("bigint")), F.lit(blocks))
+    split = _item_words(known)
+    total = split.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0)), F.coalesce(F.max("length"), F.lit(0))).first() if blocks > 1 else None
+    words = split.select(block_of.alias("block"), F.explode("words").alias("word"))
+    found_in = words.groupBy("word").agg(F.count("*").alias("n"))
     result = None
     for block in range(blocks):
-        rows = known.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).select("item_id", "question", "answer").collect()
-        found = scan(spark.sparkContext.broadcast([tuple(row) for row in rows]))
+        rows = [tuple(row) for row in known.where(block_of == block).select("item_id", "question", "answer").collect()]
+        # A single block knows all items; of several, each is sent the counts of its own words.
+        counts = found_in.join(words.where(F.col("block") == block), "word", "left_semi").collect() if blocks > 1 else []
+        statistics = ItemStatistics(*total, {row.word: row.n for row in counts}) if blocks > 1 else None
+        found = scan(spark.sparkContext.broadcast((rows, statistics)))
         result = found if result is None else result.union(found)
     return result

@@ -187,3 +187,13 @@ def test_documents_without_labels_stay_in_the_pipeline(spark):
     docs = spark.createDataFrame([(i, text, None, "web", 0) for i, text in rows], "doc_id bigint, text string, lang string, source string, n_chars int")
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2] and kept.columns == docs.columns
+
+
+def test_leak_scores_do_not_depend_on_how_items_are_divided(spark, data_dir):
+    documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    items = spark.read.parquet(f"{data_dir}/sf0.01/benchmark.parquet").selectExpr("item_id", "text AS question", "CAST(NULL AS string) AS answer")
+    whole, parts = (
+        {(r.doc_id, r.item_id): (round(r.score, 9), r.share) for r in decontamination.find_leaks(documents, items, items_at_once=n).collect()}
+        for n in (1000, 9)
+    )
+    assert whole and whole == parts
