@@ -157,6 +157,12 @@ class _Magnitudes:
         self.base = np.where(code < 2, code, (2 + (code & 1)) << self.rest.astype(np.int32)).astype(np.int32)
 
 
+def magnitude_classes(count: int) -> list[tuple[int, int]]:
+    """The classes of the numbers below ``count``, as (first, end): runs of numbers with one leading pair of bits."""
+    firsts = [0, 1] + [start << bit for bit in range(count.bit_length()) for start in (2, 3)]
+    return [(first, min(end, count)) for first, end in zip(firsts, firsts[1:] + [count]) if first < count]
+
+
 def _run(coder, ids: np.ndarray, id_bits: int) -> None:
     """Drive ``coder`` over all lanes; ``ids`` (place, lane) is read when coding and filled when decoding."""
     lanes = ids.shape[1]

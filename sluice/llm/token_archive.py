@@ -1,8 +1,9 @@
 """A compressed file format for tokenised corpora.
 
 An archive is a folder of Parquet files. Each row is a chunk: a run of whole documents in ascending ``doc_id``
-order, their token counts, and their ids as independently coded, checksummed blocks (``range_coder``). A chunk can
-be read alone, and a damaged block is found by its checksum. Ids are below 2 to the power of ``ID_BITS``.
+order, their token counts, and their ids as independently coded, checksummed blocks (``range_coder``). Blocks hold
+each id's rank by frequency in the chunk, so that every block starts out knowing which ids are common; the chunk lists
+its ids by rank. A chunk can be read alone, and a damaged block is found by its checksum. Vocabularies have any size.
 """
 
 from __future__ import annotations
@@ -20,24 +21,44 @@ from sluice.llm.tokens import TextEncoder
 from sluice.llm.worker import small_batches
 from sluice.operators.broadcast import broadcast_if_small
 
-ID_BITS = 16
 BLOCK = 1024
 CHUNK_TOKENS = 2_000_000
 CHUNK_SCHEMA = (
-    "shard int, chunk int, doc_ids array<bigint>, n_tokens array<bigint>, "
+    "shard int, chunk int, doc_ids array<bigint>, n_tokens array<bigint>, ranked binary, "
     "blocks array<binary>, checksums array<bigint>"
 )
 DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
-def encode_chunk(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
-    """The coded blocks of a chunk's ids, and the crc32 of each block's ids."""
-    ids = ids.astype("<u4")
-    return range_coder.encode_blocks(ids, BLOCK, ID_BITS), [zlib.crc32(ids[i : i + BLOCK]) for i in range(0, len(ids), BLOCK)]
+def rank_ids(ids: np.ndarray) -> np.ndarray:
+    """The distinct ids, the most frequent first.
+
+    The coder tells ranks apart by magnitude class before it codes the rest of their bits evenly, so within a class the
+    order is free: ids ascend there, which lets their differences compress well.
+    """
+    counts = np.bincount(ids)
+    known = np.flatnonzero(counts)
+    ranked = known[np.argsort(-counts[known], kind="stable")]
+    for first, end in range_coder.magnitude_classes(len(ranked)):
+        ranked[first:end].sort()
+    return ranked
 
 
-def decode_chunk(blocks: list[bytes], checksums: list[int], total: int) -> np.ndarray:
-    ids = range_coder.decode_blocks(blocks, total, BLOCK, ID_BITS).astype("<u4")
+def encode_chunk(ids: np.ndarray) -> tuple[bytes, list[bytes], list[int]]:
+    """A chunk's ids by rank, the coded blocks of its ranks, and the crc32 of each block's ids."""
+    ids = ids.astype("<u4")
+    ranked = rank_ids(ids)
+    ranks = np.zeros(int(ranked.max()) + 1, np.uint32)
+    ranks[ranked] = np.arange(len(ranked))
+    blocks = range_coder.encode_blocks(ranks[ids], BLOCK, len(ranked).bit_length())
+    checksums = [zlib.crc32(ids[i : i + BLOCK]) for i in range(0, len(ids), BLOCK)]
+    return zlib.compress(np.diff(ranked, prepend=0).astype("<i8").tobytes()), blocks, checksums
+
+
+def decode_chunk(ranked: bytes, blocks: list[bytes], checksums: list[int], total: int) -> np.ndarray:
+    by_rank = np.cumsum(np.frombuffer(zlib.decompress(ranked), "<i8")).astype("<u4")
+    ranks = range_coder.decode_blocks(blocks, total, BLOCK, len(by_rank).bit_length())
+    ids = by_rank[np.minimum(ranks, len(by_rank) - 1)]  # a damaged block may hold any rank
     for i, checksum in enumerate(checksums):
         if zlib.crc32(ids[i * BLOCK : (i + 1) * BLOCK]) != checksum:
             raise ValueError(f"block {i} of a token archive is damaged")
@@ -61,10 +82,10 @@ def write_archive(documents: DataFrame, path: str, tokenizer_file: str, end_id:
         encoded: list[bytes] = []
 
         def coded() -> pa.RecordBatch:
-            blocks, checksums = encode_chunk(np.frombuffer(b"".join(encoded), "<u4"))
+            ranked, blocks, checksums = encode_chunk(np.frombuffer(b"".join(encoded), "<u4"))
             row = {
                 "shard": shard, "chunk": chunk, "doc_ids": doc_ids, "n_tokens": [len(x) // 4 for x in encoded],
-                "blocks": blocks, "checksums": checksums,
+                "ranked": ranked, "blocks": blocks, "checksums": checksums,
             }
             return pa.RecordBatch.from_pylist([row], schema=CHUNK_ARROW)
 
@@ -91,7 +112,7 @@ def write_archive(documents: DataFrame, path: str, tokenizer_file: str, end_id:
 CHUNK_ARROW = pa.schema(
     [
         ("shard", pa.int32()), ("chunk", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())),
-        ("blocks", pa.list_(pa.binary())), ("checksums", pa.list_(pa.int64())),
+        ("ranked", pa.binary()), ("blocks", pa.list_(pa.binary())), ("checksums", pa.list_(pa.int64())),
     ]
 )
 
@@ -108,7 +129,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                 row = batch.slice(i, 1).to_pylist()[0]
                 counts = np.array(row["n_tokens"], np.int64)
                 ends = np.cumsum(counts)
-                ids = decode_chunk(row["blocks"], row["checksums"], int(ends[-1])).tobytes()
+                ids = decode_chunk(row["ranked"], row["blocks"], row["checksums"], int(ends[-1])).tobytes()
                 spans = [ids[4 * (e - c) : 4 * e] for e, c in zip(ends.tolist(), counts.tolist())]
                 yield pa.record_batch(
                     [pa.array(row["doc_ids"], pa.int64()), pa.array(row["chunk_start"] + ends - counts), pa.array(counts), pa.array(spans, pa.binary())],

@@ -1,5 +1,7 @@
 """Token archive and packing: exact round trips, also of odd texts."""
 
+import zlib
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,7 +9,7 @@ from hypothesis import strategies as st
 
 from sluice.llm import range_coder
 from sluice.llm.packing import best_fit_decreasing, pack_documents
-from sluice.llm.token_archive import decode_chunk, encode_chunk, read_archive, write_archive
+from sluice.llm.token_archive import BLOCK, decode_chunk, encode_chunk, read_archive, write_archive
 from sluice.llm.tokens import TextEncoder
 
 ODD = [(3, None), (1, ""), (2, "one  two\n\n three "), (9, "same"), (9, "same"), (None, "no id"), (5, "x\x1c!\x1c <|endoftext|> été　" * 50), (4, "long " * 5000)]
@@ -23,11 +25,26 @@ def test_coded_ids_come_back(ids, block):
 
 def test_repetitive_ids_shrink_and_damage_is_found():
     ids = np.tile(np.arange(40, dtype=np.uint32) * 1000, 200)
-    blocks, checksums = encode_chunk(ids)
+    ranked, blocks, checksums = encode_chunk(ids)
     assert sum(map(len, blocks)) < len(ids) / 2
     blocks[1] = bytes([blocks[1][0] ^ 255]) + blocks[1][1:]
     with pytest.raises(ValueError, match="block 1"):
-        decode_chunk(blocks, checksums, len(ids))
+        decode_chunk(ranked, blocks, checksums, len(ids))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.integers(0, 3_000_000) | st.integers(0, 3), min_size=1, max_size=300))
+def test_chunks_hold_ids_of_any_size(ids):
+    ids = np.array(ids, np.uint32)
+    assert decode_chunk(*encode_chunk(ids), len(ids)).tolist() == ids.tolist()
+
+
+def test_archive_is_smaller_than_deflated_blocks():
+    # Ids with the frequencies of words in a text, made up for the test.
+    ids = np.minimum(np.random.default_rng(5).zipf(1.3, 60_000), 49_999).astype(np.uint32) * 7919 % 50_000
+    ranked, blocks, _ = encode_chunk(ids)
+    deflated = [zlib.compress(ids[i : i + BLOCK].astype("<u2").tobytes(), 9) for i in range(0, len(ids), BLOCK)]
+    assert len(ranked) + sum(map(len, blocks)) < 0.9 * sum(map(len, deflated))
 
 
 @settings(max_examples=60, deadline=None)
