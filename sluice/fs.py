@@ -38,6 +38,24 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the whole outputs in ``folder``, named ``<number>-<id>``, by number.
+
+    An output is whole once the job that wrote it has left its ``_SUCCESS`` mark, its last step. Outputs of jobs that
+    failed or still run are thus never seen.
+    """
+    fs, p = _fs_and_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    whole = [name for name in names if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, f"{name}/_SUCCESS"))]
+    return [f"{folder}/{name}" for name in sorted(whole, key=lambda name: (output_number(name), name))]
+
+
+def output_number(path: str) -> int:
+    return int(path.rsplit("/", 1)[-1].split("-")[0])
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, s = _fs_and_path(spark, src)
     _, d = _fs_and_path(spark, dst)

@@ -15,7 +15,7 @@ from sluice.session import run_folder
 from sluice.sinks.archives import replace_table, write_packed_archive, write_plain_archive
 from sluice.sources.archives import scan_parquet_archive
 from sluice.sources.bus import landed_messages, landed_table_stream, publish_to_bus
-from sluice.sources.tables import read_table
+from sluice.sources.tables import read_result_table, read_table
 from sluice.streaming.capture import ArchiveCapture
 
 
@@ -61,7 +61,7 @@ def payload_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     restored = capture.read_layout(spark, "packed")
     result = f"{run}/payload_counts"
     replace_table(count_by_payload(restored), result)
-    return spark.read.parquet(result)
+    return read_result_table(spark, result)
 
 
 def capture_stream_to_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from sluice.session import run_folder
 from sluice.sinks import archives as sk
 from sluice.sinks import maintenance as mt
 from sluice.sources import archives as src
-from sluice.sources.tables import read_table
+from sluice.sources.tables import read_result_table, read_table
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str, *columns: str, spread: bool = False) -> DataFrame:
@@ -278,7 +278,7 @@ def restore_and_group_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).parquet(f"{run}/rejected")
     texts = checked.where(F.col("problem").isNull()).select(unpack_frame("decoded_body").alias("decoded_body"))
     sk.replace_table(count_by_payload(texts), f"{run}/result")
-    return spark.read.parquet(f"{run}/result")
+    return read_result_table(spark, f"{run}/result")
 
 
 # --- maintenance --------------------------------------------------------------------------------------------------

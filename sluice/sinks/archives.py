@@ -7,12 +7,15 @@ Every writer names its codec and save mode explicitly. Archives are written one
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice import fs
 from sluice.functions import content_key, deflate_text, pack_frame
-from sluice.sources.archives import CSV_NULL
+from sluice.sources.archives import CSV_NULL, compacted_folders
+from sluice.sources.tables import current_version, versions_folder
 
 PARQUET_CODECS = ("none", "uncompressed", "snappy", "gzip", "zstd", "lz4")
 TABLE_FORMATS = ("parquet", "orc", "json", "delta", "iceberg")
@@ -43,12 +46,15 @@ def write_batch_directories(df: DataFrame, root: str, codec: str = "zstd") -> No
 
     Rows are range-partitioned on (batch_id, place in the input): neighbouring small batches share a task, so each
     directory gets few files, while one very large batch spans several tasks and is still written in parallel, even if its
-    rows are all alike.
+    rows are all alike. Batches that have been compacted cannot be replaced, as their captured files are no longer read.
     """
     placed = df.withColumn("_place", F.monotonically_increasing_id())
     clustered = placed.repartitionByRange("batch_id", "_place").drop("_place")
     writer = clustered.write.mode("overwrite").option("compression", _check_codec(codec)).partitionBy("batch_id")
     if fs.exists(df.sparkSession, root):
+        compacted = compacted_folders(df.sparkSession, root)
+        if compacted and not df.where(F.col("batch_id") <= fs.output_number(compacted[-1])).isEmpty():
+            raise ValueError(f"batches up to {fs.output_number(compacted[-1])} of {root} have been compacted")
         # Replace only the batches present; other batch directories of the archive stay as they are.
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(root)
@@ -134,10 +140,20 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace a result table with new rows; nothing of the previous content remains."""
-    write_table(df, path, fmt, mode="overwrite")
+    """Replace a result table with new rows; ``read_result_table`` then finds nothing of the previous content.
+
+    Files are written as a new version beside the current one, which readers keep using until the new one is whole, also
+    if the job fails. Earlier versions stay for scans under way; the caller removes them. Delta and Iceberg tables keep
+    versions themselves.
+    """
+    if fmt in ("delta", "iceberg"):
+        write_table(df, path, fmt, mode="overwrite")
+        return
+    current = current_version(df.sparkSession, path)
+    number = 0 if current == path else fs.output_number(current) + 1
+    write_table(df, f"{versions_folder(path)}/{number}-{uuid.uuid4().hex[:8]}", fmt, mode="overwrite")
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append rows to a table by path, creating it when absent; earlier rows are never touched."""
-    write_table(df, path, fmt, mode="append")
+    write_table(df, current_version(df.sparkSession, path), fmt, mode="append")

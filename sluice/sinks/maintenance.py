@@ -1,9 +1,8 @@
 """Table maintenance without a transactional table format: compaction, keyed inserts and count merges.
 
-* ``compact_batch_directories`` rewrites every ``batch_id=<n>`` directory of an archive into about
-  ``bytes / target`` files in one shuffle, writes the result beside the archive and swaps it in with renames,
-  so readers see the old or the new archive, never a half-rewritten directory. The previous files are kept
-  beside the archive for the caller to check and remove.
+* ``compact_batch_directories`` rewrites the ``batch_id=<n>`` directories captured since the last compaction into about
+  ``bytes / target`` files each. Readers turn to the new files once all are whole; until then, and if the job fails,
+  they read the captured ones, which compaction leaves in place.
 * ``insert_new_by_key`` appends only rows whose key is not in the table yet; existing files are not touched.
 * ``merge_counts`` appends changes of counts and ``read_counts`` sums them, so a merge leaves existing files as they
   are; ``fold_counts`` writes a table with many changes anew.
@@ -21,9 +20,9 @@ from pyspark.sql import types as T
 from sluice import fs
 from sluice.functions import frame_problem, pack_frame, unpack_frame
 from sluice.operators.broadcast import broadcast_if_small
-from sluice.operators.storage import list_files
+from sluice.operators.storage import is_data_file, list_files
 from sluice.sinks.archives import write_batch_directories
-from sluice.sources.archives import PACKED_SCHEMA, PLAIN_SCHEMA, scan_parquet_archive
+from sluice.sources.archives import PACKED_SCHEMA, PLAIN_SCHEMA, compacted_folders, scan_parquet_archive
 
 
 def compact_batch_directories(
@@ -32,16 +31,26 @@ def compact_batch_directories(
     schema,
     target_file_bytes: int = 134_217_728,
     codec: str = "zstd",
-) -> str:
+    through: int | None = None,
+) -> int | None:
     """Rewrite each batch directory of a Parquet archive into fewer files; rows and values are unchanged.
 
-    Returns the folder now holding the previous files (``<root>.replaced-<id>``); it is not removed here.
+    Each call takes the batches after those compacted before, up to ``through`` (default: all), so its cost grows with
+    new batches only. A batch that may still be written must come after ``through``. One compaction runs at a time.
+    Returns the last compacted batch, or None. The captured directories up to it are no longer read by new scans and
+    can be removed by the caller when earlier scans have ended.
     """
     root = root.rstrip("/")
-    files = list_files(spark, root)
-    data = files.where(~F.substring_index("path", "/", -1).startswith(".") & ~F.substring_index("path", "/", -1).startswith("_"))
+    earlier = compacted_folders(spark, root)
+    done = fs.output_number(earlier[-1]) if earlier else None
+    batch = F.regexp_extract("path", r"batch_id=(\d+)/", 1).cast("bigint")
+    data = list_files(spark, root).where(is_data_file() & batch.isNotNull())
+    if done is not None:
+        data = data.where(batch > done)
+    if through is not None:
+        data = data.where(batch <= through)
     per_batch = data.select(
-        F.regexp_extract("path", r"batch_id=(\d+)/", 1).cast("bigint").alias("batch_id"), "length"
+        batch.alias("batch_id"), "length"
     ).groupBy("batch_id").agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
     # One row per batch directory: the number of output files it gets (never more than it has now).
     plan = per_batch.select(
@@ -52,26 +61,21 @@ def compact_batch_directories(
     # Every slot is a shuffle partition of its own, so no file receives the rows of two.
     before = F.sum("slots").over(Window.orderBy("batch_id")) - F.col("slots")
     numbered = plan.select("batch_id", "slots", before.cast("int").alias("first_slot"))
-    total = plan.agg(F.sum("slots")).first()[0] or 1
+    total, last = plan.agg(F.sum("slots"), F.max("batch_id")).first()
+    if last is None:
+        return done
     columns = [F.col(c) for c in schema.fieldNames() if c != "batch_id"]
     slot = F.pmod(F.xxhash64(*columns, "row_in_scan"), F.col("slots")).cast("int")
     slotted = rows.withColumn("row_in_scan", F.monotonically_increasing_id()).join(numbered, "batch_id").withColumn("slot", F.col("first_slot") + slot)
-    staged = f"{root}.compacting-{uuid.uuid4().hex[:8]}"
     (
         slotted.repartitionById(total, "slot")
         .drop("slot", "slots", "first_slot", "row_in_scan")
         .write.mode("errorifexists")
         .option("compression", codec)
         .partitionBy("batch_id")
-        .parquet(staged)
+        .parquet(f"{root}/_compacted/{last}-{uuid.uuid4().hex[:8]}")
     )
-    replaced = f"{root}.replaced-{uuid.uuid4().hex[:8]}"
-    if not fs.rename(spark, root, replaced):
-        raise RuntimeError(f"could not move {root} aside")
-    if not fs.rename(spark, staged, root):
-        fs.rename(spark, replaced, root)
-        raise RuntimeError(f"could not move compacted archive into {root}")
-    return replaced
+    return last
 
 
 def insert_new_by_key(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice import fs
 from sluice.functions import inflate_text, unpack_frame
 
 # Text that a gzip file is unpacked to before it is passed on.
@@ -35,20 +36,35 @@ KEYED_SCHEMA = T.StructType(
 CSV_NULL = "\u0000null\u0000"
 
 
+def compacted_folders(spark: SparkSession, root: str) -> list[str]:
+    """Where compaction has put batches of the archive: ``<root>/_compacted/<last batch>-<id>``, in order of batches."""
+    return fs.finished_outputs(spark, f"{root.rstrip('/')}/_compacted")
+
+
 def scan_parquet_archive(spark: SparkSession, root: str, schema: T.StructType = PLAIN_SCHEMA, extra_columns: bool = False) -> DataFrame:
     """Every ``batch_id=<n>`` directory under ``root``, or matching it as a path pattern, as one table; ``batch_id`` comes from the directory name.
 
     The schema is declared, so a root holding the other layout fails instead of being read as the wrong type.
     With ``extra_columns`` the file schema is read from the footers instead (e.g. a ``captured_at`` column).
+    Batches that have been compacted are read from their compacted files; a path pattern reads what it matches.
     """
     # Of a pattern such as <root>/batch_id=1*, the base is what precedes the first part with a wildcard.
     parts = root.rstrip("/").split("/")
     fixed = next((i for i, part in enumerate(parts) if any(c in part for c in "*?[{")), len(parts))
-    reader = spark.read.option("basePath", "/".join(parts[:fixed]))
-    if not extra_columns:
-        reader = reader.schema(schema)
-    df = reader.parquet(root)
-    return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+
+    def scan(path: str, base: str) -> DataFrame:
+        reader = spark.read.option("basePath", base)
+        if not extra_columns:
+            reader = reader.schema(schema)
+        return reader.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+
+    captured = scan(root, "/".join(parts[:fixed]))
+    compacted = compacted_folders(spark, root) if fixed == len(parts) else []
+    if compacted:
+        captured = captured.where(F.col("batch_id") > fs.output_number(compacted[-1]))
+    for folder in compacted:
+        captured = captured.unionByName(scan(folder, folder), allowMissingColumns=extra_columns)
+    return captured
 
 
 def scan_json_lines(spark: SparkSession, path: str, schema: T.StructType | str, rejected_column: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Input tables stored as ``<root>/<name>.parquet``."""
+"""Input tables stored as ``<root>/<name>.parquet``, and result tables that are replaced as a whole."""
 
 from __future__ import annotations
 
@@ -44,3 +44,18 @@ def read_table(
         spread_rows = df.repartition(parallelism)
         df = spread_rows.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
     return df
+
+
+def versions_folder(path: str) -> str:
+    return f"{path.rstrip('/')}/_versions"
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder with the newest whole version of a result table; ``path`` itself if it was never replaced."""
+    versions = fs.finished_outputs(spark, versions_folder(path))
+    return versions[-1] if versions else path
+
+
+def read_result_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A result table as last replaced (and appended to) as a whole, also while another job replaces it."""
+    return spark.read.format(fmt).load(current_version(spark, path))

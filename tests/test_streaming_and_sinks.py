@@ -4,6 +4,7 @@ import base64
 import datetime as dt
 import gzip
 import os
+import shutil
 
 import pyarrow as pa
 import pytest
@@ -15,6 +16,7 @@ from sluice.sinks import archives as sk
 from sluice.sinks import maintenance as mt
 from sluice.sources import archives as src
 from sluice.sources.bus import BUS_SCHEMA, publish_to_bus, read_bus, read_bus_stream
+from sluice.sources.tables import read_result_table
 from sluice.streaming import bus_streams as bs
 from sluice.operators.next_fit import next_fit_batches
 from sluice.streaming import publish as pb
@@ -159,13 +161,53 @@ def test_compaction_keeps_rows_and_reduces_files(spark, tmp):
     df = spark.createDataFrame([(b, f"text {i}") for b in (0, 1) for i in range(50)], "batch_id bigint, decoded_body string")
     df.repartition(5).write.partitionBy("batch_id").parquet(root)
     before = {b: len([f for f in os.listdir(f"{root}/batch_id={b}") if f.endswith(".parquet")]) for b in (0, 1)}
-    mt.compact_batch_directories(spark, root, src.PLAIN_SCHEMA)
-    after = {b: len([f for f in os.listdir(f"{root}/batch_id={b}") if f.endswith(".parquet")]) for b in (0, 1)}
+    assert mt.compact_batch_directories(spark, root, src.PLAIN_SCHEMA) == 1
+    (compacted,) = src.compacted_folders(spark, root)
+    after = {b: len([f for f in os.listdir(f"{compacted}/batch_id={b}") if f.endswith(".parquet")]) for b in (0, 1)}
     assert all(after[b] <= before[b] for b in after) and sum(after.values()) < sum(before.values())
     back = sorted((r.batch_id, r.decoded_body) for r in src.scan_parquet_archive(spark, root).collect())
     assert back == sorted((r.batch_id, r.decoded_body) for r in df.collect())
 
 
+def test_compaction_takes_new_batches_and_readers_see_each_row_once(spark, tmp):
+    def seen():
+        return sorted((r.batch_id, r.decoded_body) for r in src.scan_parquet_archive(spark, root).collect())
+
+    root = f"{tmp}/plain"
+    rows = [(b, f"text {b} {i}") for b in range(5) for i in range(4)]
+    archive = spark.createDataFrame(rows, "batch_id bigint, decoded_body string")
+    sk.write_batch_directories(archive.where("batch_id < 3"), root)
+    open_scan = src.scan_parquet_archive(spark, root)
+    assert mt.compact_batch_directories(spark, root, src.PLAIN_SCHEMA, through=1) == 1
+    assert open_scan.count() == 12 and seen() == rows[:12]
+    sk.write_batch_directories(archive.where("batch_id >= 3"), root)
+    assert seen() == rows
+    os.makedirs(f"{root}/_compacted/9-failed/batch_id=9")  # what a failed compaction leaves
+    assert mt.compact_batch_directories(spark, root, src.PLAIN_SCHEMA) == 4
+    assert seen() == rows and [f.rsplit("/")[-1][0] for f in src.compacted_folders(spark, root)] == ["1", "4"]
+    assert mt.compact_batch_directories(spark, root, src.PLAIN_SCHEMA) == 4 and len(src.compacted_folders(spark, root)) == 2
+    with pytest.raises(ValueError, match="compacted"):
+        sk.write_batch_directories(archive.where("batch_id = 2"), root)
+    for b in range(5):
+        shutil.rmtree(f"{root}/batch_id={b}")
+    assert seen() == rows
+
+
+def test_readers_keep_a_whole_table_while_it_is_replaced(spark, tmp):
+    path = f"{tmp}/counts"
+    first, second = (spark.range(n).withColumn("count", F.lit(n)) for n in (3, 5))
+    sk.replace_table(first, path)
+    open_scan = read_result_table(spark, path)
+    failing = second.withColumn("count", F.when(F.col("id") == 4, F.raise_error(F.lit("stopped"))).otherwise(1))
+    with pytest.raises(Exception, match="stopped"):
+        sk.replace_table(failing, path)
+    assert read_result_table(spark, path).count() == 3
+    sk.replace_table(second, path)
+    assert open_scan.count() == 3 and read_result_table(spark, path).count() == 5
+    sk.append_table(first, path)
+    assert read_result_table(spark, path).count() == 8
+
+
 def test_merged_counts_leave_existing_files_untouched(spark, tmp):
     path = f"{tmp}/counts"
     first = spark.createDataFrame([(t,) for t in ["a", "a", "b", None]], "decoded_body string")
@@ -185,9 +227,10 @@ def test_compacted_files_keep_near_their_target(spark, tmp):
     texts = spark.range(12_000).select((F.col("id") % 3).alias("batch_id"), F.sha2(F.col("id").cast("string"), 256).alias("decoded_body"))
     texts.repartition(12).write.partitionBy("batch_id").parquet(root)
     mt.compact_batch_directories(spark, root, src.PLAIN_SCHEMA, target_file_bytes=target)
-    sizes = [os.path.getsize(f"{d}/{f}") for d, _, files in os.walk(root) for f in files if f.endswith(".parquet")]
+    (compacted,) = src.compacted_folders(spark, root)
+    sizes = [os.path.getsize(f"{d}/{f}") for d, _, files in os.walk(compacted) for f in files if f.endswith(".parquet")]
     assert len(sizes) > 6 and max(sizes) < 1.25 * target
-    assert spark.read.parquet(root).select("batch_id", "decoded_body").exceptAll(texts).count() == 0
+    assert spark.read.parquet(compacted).select("batch_id", "decoded_body").exceptAll(texts).count() == 0
 
 
 def test_gzip_lines_are_unpacked_in_bounded_batches(monkeypatch):
