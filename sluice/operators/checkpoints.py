@@ -1,14 +1,15 @@
 """Analytics over a capture's checkpoint offset log (one row per query, batch, topic and partition with the
 offset range ``[start_offset, end_offset)`` it planned and the time it was committed, null if never).
 
-Questions answered: which messages a restart must reprocess, how far each query lags per partition, and which
-batch covered each message. The last is a range lookup; it runs as an equi-join on offset buckets, so each
-message meets only the few batches whose range shares its bucket, never every batch of its partition.
+Questions answered: which messages a restart must reprocess, how far each query lags per partition, which
+batch covered each message, and how long messages waited for it. The last two are range lookups; they run as
+equi-joins on offset buckets, so each message meets only the few batches whose range shares its bucket, never every
+batch of its partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.broadcast import broadcast_if_small
@@ -123,3 +124,55 @@ def messages_of_batches(messages: DataFrame, checkpoints: DataFrame, query_name:
     ]
     joined = msgs.alias("m").join(ranges.alias("r"), cond)
     return joined.select("m.*", F.col("r.batch_id").alias("batch_id")).drop("bucket")
+
+
+def capture_latencies(messages: DataFrame, checkpoints: DataFrame, width: int | None = None) -> DataFrame:
+    """(query_name, topic, hour_start, latency in microseconds) of every distinct message that a query has committed.
+
+    The earliest of several commits counts. Redeliveries fall together in the same aggregation.
+    """
+    log = checkpoints.where(F.col("committed_at").isNotNull())
+    width = width or bucket_width(log)
+    ranges = batch_ranges(log, width).select("query_name", *PARTITION, "bucket", "start_offset", "end_offset", "committed_at")
+    placed = messages.select(*PARTITION, "offset", "enqueued_time", F.floor(F.col("offset") / width).alias("bucket"))
+    covered = placed.join(ranges, [*PARTITION, "bucket"]).where("offset >= start_offset AND offset < end_offset")
+    captured = covered.groupBy("query_name", *PARTITION, "offset").agg(
+        F.min("enqueued_time").alias("enqueued_time"), F.min("committed_at").alias("committed_at")
+    )
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("enqueued_time") / F.lit(3_600_000_000)) * 3600)
+    return captured.select(
+        "query_name", "topic", hour.alias("hour_start"), (F.unix_micros("committed_at") - F.unix_micros("enqueued_time")).alias("latency")
+    )
+
+
+def capture_latency_report(latencies: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+    """Messages, exact latency percentiles and the greatest latency, in seconds, per query, topic and hour.
+
+    A count per second of latency tells in which second each percentile lies, and only that second's messages are put in
+    order. So no task sorts a whole hour of a busy topic.
+    """
+    group = ["query_name", "topic", "hour_start"]
+    second = F.floor(F.col("latency") / F.lit(1_000_000)).alias("second")
+    counts = latencies.groupBy(*group, second).agg(F.count(F.lit(1)).alias("n"), F.max("latency").alias("greatest"))
+    whole = Window.partitionBy(*group)
+    running = F.sum("n").over(whole.orderBy("second"))
+    placed = counts.select(
+        *group, "second", (running - F.col("n")).alias("before"), running.alias("upto"),
+        F.sum("n").over(whole).alias("messages"), F.max("greatest").over(whole).alias("greatest"),
+    )
+    rank = F.floor((F.col("percent") * F.col("messages") + 99) / 100)
+    wanted = (
+        placed.withColumn("percent", F.explode(F.array(*map(F.lit, percents))))
+        .where((rank > F.col("before")) & (rank <= F.col("upto")))
+        .select(*group, "second", "messages", "greatest", "percent", (rank - F.col("before")).alias("place"))
+    )
+    by_second = wanted.groupBy(*group, "second", "messages", "greatest").agg(F.map_from_entries(F.collect_list(F.struct("percent", "place"))).alias("places"))
+    ordered = latencies.select(*group, second, "latency").join(by_second, [*group, "second"]).withColumn(
+        "place", F.row_number().over(Window.partitionBy(*group, "second").orderBy("latency"))
+    )
+    seconds = [
+        (F.max(F.when(F.col("places")[p] == F.col("place"), F.col("latency"))) / F.lit(1e6)).alias(f"p{p}_seconds") for p in percents
+    ]
+    return ordered.groupBy(*group, "messages", "greatest").agg(*seconds).select(
+        *group, "messages", *[f"p{p}_seconds" for p in percents], (F.col("greatest") / F.lit(1e6)).alias("max_seconds")
+    )

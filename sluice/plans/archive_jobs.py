@@ -243,6 +243,27 @@ def pending_after_checkpoint(spark: SparkSession, tables_dir: str, query_name: s
     return ck.pending_after_checkpoint(_t(spark, tables_dir, "bus_messages", "topic", "partition", "offset", "enqueued_time"), _t(spark, tables_dir, "stream_checkpoints"), query_name)
 
 
+CAPTURE_LATENCY_SQL = """
+WITH captured AS (
+  SELECT c.query_name, b.topic, b."partition", b."offset", min(b.enqueued_time) AS enqueued, min(c.committed_at) AS committed
+  FROM bus_messages b JOIN stream_checkpoints c
+    ON b.topic = c.topic AND b."partition" = c."partition" AND b."offset" >= c.start_offset AND b."offset" < c.end_offset
+  WHERE c.committed_at IS NOT NULL GROUP BY 1, 2, 3, 4),
+waits AS (
+  SELECT query_name, topic, date_trunc('hour', enqueued) AS hour_start,
+         list_sort(list((epoch_us(committed) - epoch_us(enqueued)) / 1e6)) AS w FROM captured GROUP BY 1, 2, 3)
+SELECT query_name, topic, hour_start, len(w) AS messages, w[(50 * len(w) + 99) // 100] AS p50_seconds,
+       w[(95 * len(w) + 99) // 100] AS p95_seconds, w[(99 * len(w) + 99) // 100] AS p99_seconds, w[-1] AS max_seconds
+FROM waits
+"""
+
+
+def capture_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long messages waited until each capture query committed them, per topic and hour."""
+    messages = _t(spark, tables_dir, "bus_messages", "topic", "partition", "offset", "enqueued_time")
+    return ck.capture_latency_report(ck.capture_latencies(messages, _t(spark, tables_dir, "stream_checkpoints")))
+
+
 CONSUMER_LAG_BY_PARTITION_SQL = """
 WITH parts AS (SELECT DISTINCT query_name, topic, "partition" FROM stream_checkpoints),
 marks AS (SELECT query_name, topic, "partition", arg_max(end_offset, batch_id) AS mark FROM stream_checkpoints

@@ -10,6 +10,7 @@ from sluice.operators import payload_json as pj
 from sluice.operators import validation as va
 from sluice.operators.payloads import decode_events as decode_op
 from sluice.operators.payloads import select_payload as select_op
+from sluice.operators.sensor_scores import score_readings
 from sluice.plans.sql_common import DECODED_BUS_DUCKDB
 from sluice.sources.tables import read_table
 
@@ -149,6 +150,12 @@ def sensor_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pj.sensor_outages(pj.delivered_readings(_bus(spark, tables_dir, *POSITION, "partition_key", "enqueued_time", "body", topic=pj.SENSOR_TOPIC)))
 
 
+def score_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each temperature reading scored against the same sensor's preceding day, to find faulty sensors."""
+    readings = pj.sensor_readings(_bus(spark, tables_dir, *POSITION, "partition_key", "enqueued_time", "body", topic=pj.SENSOR_TOPIC))
+    return score_readings(readings)
+
+
 def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level field profile of the JSON payloads per topic."""
     return pj.payload_field_profile(_bus(spark, tables_dir, *POSITION, "body"))

@@ -29,6 +29,7 @@ CASES = [
     (aj.compression_savings, aj.COMPRESSION_SAVINGS_SQL),
     (aj.pending_after_checkpoint, aj.PENDING_AFTER_CHECKPOINT_SQL),
     (aj.consumer_lag_by_partition, aj.CONSUMER_LAG_BY_PARTITION_SQL),
+    (aj.capture_latency_report, aj.CAPTURE_LATENCY_SQL),
     (aj.batch_of_message, aj.BATCH_OF_MESSAGE_SQL),
     (cj.rebuild_archive_from_batch, cj.REBUILD_ARCHIVE_FROM_BATCH_SQL),
     (fj.write_plain_archive, fj.PLAIN_ROWS_SQL),
