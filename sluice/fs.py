@@ -38,6 +38,12 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def path_of_uri(spark: SparkSession, uri: str) -> str:
+    """The path that a percent-encoded URI, such as Spark's file metadata holds, stands for."""
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString()
+
+
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the whole outputs in ``folder``, named ``<number>-<id>``, by number.
 

@@ -17,6 +17,7 @@ from sluice.operators.storage import list_files, percent_saved
 from sluice.plans.sql_common import DECODED_BUS_DUCKDB
 from sluice.session import run_folder
 from sluice.sinks import archives as sk
+from sluice.sinks import erasure as er
 from sluice.sinks import maintenance as mt
 from sluice.sources import archives as src
 from sluice.sources.tables import read_result_table, read_table
@@ -302,6 +303,30 @@ def compact_archive(spark: SparkSession, tables_dir: str, target_file_bytes: int
     return out[0].unionByName(out[1])
 
 
+def erase_subject_from_archives(spark: SparkSession, tables_dir: str, key: str = "sensor_id", value: int = 4207) -> DataFrame:
+    """Store all three archives, erase the payloads about one customer or device and return what stays, as stored.
+
+    Values that cannot be read are listed in ``unreadable`` beside the archives, for review.
+    """
+    run = run_folder(spark, "erase")
+    for layout in ("plain", "packed"):
+        sk.write_batch_directories(_t(spark, tables_dir, f"{layout}_archive", "batch_id", "decoded_body"), f"{run}/{layout}")
+    store_keyed_archive(_t(spark, tables_dir, "keyed_archive"), f"{run}/keyed")
+    out = []
+    for layout, (place, column, _) in er.LAYOUTS.items():
+        er.erase_subject(spark, f"{run}/{layout}", layout, key, value)
+        rows = scan_keyed_archive(spark, f"{run}/keyed") if layout == "keyed" else src.scan_parquet_archive(
+            spark, f"{run}/{layout}", src.PACKED_SCHEMA if layout == "packed" else src.PLAIN_SCHEMA
+        )
+        er.unreadable_values(rows, layout).write.parquet(f"{run}/unreadable/{layout}")
+        out.append(rows.select(
+            F.lit(layout).alias("archive"), F.col(place).cast("string").alias("place"),
+            (F.hex(column) if layout == "packed" else F.col(column)).alias("stored_value"),
+            (F.col("md5_hash_decoded_body") if layout == "keyed" else F.lit(None).cast("string")).alias("stored_key"),
+        ))
+    return out[0].unionByName(out[1]).unionByName(out[2])
+
+
 def append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append even batches, then odd batches, to a table path that does not exist yet; read back."""
     target = run_folder(spark, "append") + "/table"
