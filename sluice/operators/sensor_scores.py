@@ -44,23 +44,26 @@ def range_moments(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> tup
     return found
 
 
-def score_readings(readings: DataFrame, min_readings: int = 10) -> DataFrame:
+def score_readings(readings: DataFrame, min_readings: int = 10, sensor_groups: int | None = None) -> DataFrame:
     """Each temperature in standard deviations from the mean of the sensor's readings of the 24 hours before it.
 
     ``readings`` (partition, offset, sensor_id, event_time, temperature) count by event time, so late uploads fall into
     place; simultaneous ones are not each other's baseline. ``score`` is null with fewer than ``min_readings`` (two at
     least) or where all of them are equal. Readings without sensor, time or temperature are left out.
 
-    Every reading goes to its own day and, as baseline only, to the next. A task thus holds two days of one sensor,
-    however long the history is.
+    Every reading goes to its own day and, as baseline only, to the next. Sensors are dealt over ``sensor_groups``
+    (default: the session's number of shuffle partitions), and each group's two days are scored together, however long
+    the history is.
     """
 
     def scored(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("at", kind="stable")
+        # Sensors follow each other on one time line, each with its two days and a free day before them.
+        sensor, start = pd.factorize(days["sensor_id"])[0], days["day"].iloc[0] * DAY
+        days = days.assign(at=days["at"] - start + sensor * (3 * DAY)).sort_values("at", kind="stable")
         at, own = days["at"].to_numpy(), days["own"].to_numpy()
         first, end = np.searchsorted(at, at[own] - DAY), np.searchsorted(at, at[own])
         count, mean, squares = range_moments(days["temperature"].to_numpy(), first, end)
-        out = days[own].drop(columns=["at", "own", "day"])
+        out = days[own].drop(columns=["at", "own", "day", "sensors"])
         known = (count >= max(min_readings, 2)) & (squares > 0)
         deviation = np.sqrt(squares / np.maximum(count - 1, 1), where=known, out=np.ones(len(count)))
         score = pd.Series((out["temperature"].to_numpy() - mean) / deviation, out.index, dtype="Float64")
@@ -70,10 +73,12 @@ def score_readings(readings: DataFrame, min_readings: int = 10) -> DataFrame:
             score=score.mask(~known),
         )
 
+    sensor_groups = sensor_groups or int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     at = F.unix_micros("event_time")
     day = F.floor(at / F.lit(DAY))
     placed = readings.where("sensor_id IS NOT NULL AND event_time IS NOT NULL AND temperature IS NOT NULL").select(
         "partition", "offset", "sensor_id", "event_time", "temperature", at.alias("at"),
         F.inline(F.array(F.struct(day.alias("day"), F.lit(True).alias("own")), F.struct((day + 1).alias("day"), F.lit(False).alias("own")))),
     )
-    return placed.groupBy("sensor_id", "day").applyInPandas(scored, SCORE_SCHEMA)
+    dealt = placed.withColumn("sensors", F.pmod(F.xxhash64("sensor_id"), F.lit(sensor_groups)))
+    return dealt.groupBy("sensors", "day").applyInPandas(scored, SCORE_SCHEMA)
