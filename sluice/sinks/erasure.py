@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from decimal import Decimal
 
@@ -41,6 +42,14 @@ def names_subject(text: str | None, key: str, value: Decimal) -> bool:
     return bool(found)
 
 
+def may_name_subject(text: Column, key: str, value: int | Decimal) -> Column:
+    """A cheap check that no payload about the subject fails: the key stands in it, or an escape that can spell it, and
+    the digits of the value, which any notation of a number keeps in order."""
+    digits = "".join(map(str, Decimal(value).as_tuple().digits)).strip("0") or "0"
+    escape = "\\" if re.search(r'[\x00-\x1f"\\/]', key) else "\\u"
+    return (text.contains(f'"{key}"') | text.contains(escape)) & text.rlike(r"\.?".join(digits))
+
+
 def about_subject(text: Column, key: str, value: int | Decimal) -> Column:
     wanted = Decimal(value)
 
@@ -49,7 +58,8 @@ def about_subject(text: Column, key: str, value: int | Decimal) -> Column:
         return texts.map(lambda text: names_subject(text, key, wanted)).astype(bool)
 
     # Parsing is dear: so marked, the check stays behind the join that leaves only the directories to rewrite.
-    return about.asNondeterministic()(text)
+    # Only payloads that may name the subject are parsed; the others reach Python as null.
+    return about.asNondeterministic()(F.when(may_name_subject(text, key, value), text))
 
 
 def stored_rows(spark: SparkSession, folder: str, layout: str) -> DataFrame:
@@ -97,9 +107,10 @@ def _erase(spark: SparkSession, folder: str, layout: str, key: str, value: int |
     if count:
         held = rows.join(broadcast_if_small(affected.select(directories)), directories, "left_semi")
         kept = held.withColumn("__about", about_subject(text(column), key, value)).where("NOT __about").drop("__about")
-        write_rows(kept, f"{staged}/rows", layout, directories)
-        if fs.holds_data(spark, f"{staged}/rows"):
-            remaining = stored_rows(spark, f"{staged}/rows", layout)
+        # Kept in few files, whatever the number of directories.
+        kept.write.option("compression", "zstd").parquet(f"{staged}/rows")
+        remaining = spark.read.parquet(f"{staged}/rows")
+        if not remaining.isEmpty():
             write_rows(remaining, folder, layout, directories)
             affected = affected.join(remaining.select(directories).distinct(), directories, "left_anti")
         # A directory of which nothing stays gets one file without rows.

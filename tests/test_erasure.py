@@ -10,7 +10,7 @@ from sluice.plans import format_jobs
 from sluice.functions import content_key, deflate_text, pack_frame
 from sluice.sinks import archives as sk
 from sluice.sinks import maintenance as mt
-from sluice.sinks.erasure import erase_subject, names_subject, stored_rows, unreadable_values
+from sluice.sinks.erasure import erase_subject, may_name_subject, names_subject, stored_rows, unreadable_values
 from sluice.sources import archives as src
 
 ABOUT = ['{"id": 7, "a": "é"}', '[{"x": [{"i\\u0064": 7.0}]}]', '{"id": 7, "id": 8}', ' {"id":70e-1} ']
@@ -23,6 +23,15 @@ def test_which_payloads_name_the_subject():
     assert not names_subject('{"id": true}', "id", Decimal(1))
 
 
+def test_only_payloads_that_may_name_the_subject_are_parsed(spark):
+    cases = [(t, "id", 7) for t in ABOUT] + [('{"a/b\\n": 42.07E+2}', "a/b\n", 4207), ('{"a\\/b": 0.420700e4}', "a/b", 4207), ('{"z": -0.0}', "z", 0), ('{"z": 1e2}', "z", 100)]
+    for text, key, value in cases:
+        assert names_subject(text, key, Decimal(value))
+        assert spark.range(1).select(may_name_subject(F.lit(text), key, value)).first()[0]
+    for text in ('{"id": 8, "name": "a\\nb"}', '{"ID": 7}'):
+        assert not spark.range(1).select(may_name_subject(F.lit(text), "id", 7)).first()[0]
+
+
 def files(root):
     return {f"{d}/{f}": os.stat(f"{d}/{f}").st_mtime_ns for d, _, names in os.walk(root) for f in names if f.startswith("part-")}
 
