@@ -9,16 +9,22 @@ import numpy as np
 
 from sluice.llm.worker import worker_cache
 
-# Words with the white space before them. A token never runs from a word into the white space after it, so
-# such pieces encode to the same ids alone as within their text. The characters 1C to 1F count as white space
-# in Python only.
-PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# Words with the white space before them; what follows the Latin letters of a word is a piece of its own. A token never
+# runs from a word into the white space after it, nor from letters into ASCII marks and digits, so such pieces encode to
+# the same ids alone as within their text. The characters 1C to 1F count as white space in Python only. Letters before
+# other characters stay with them, as both may be composed to one; so does \u0130, whose lower case ends in a mark.
+SPACE, LATIN = r"[^\S\x1c-\x1f]", r"[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]"
+PIECES = re.compile(rf"{SPACE}*+{LATIN}++(?![^\x00-\x7f])|{SPACE}*[\S\x1c-\x1f]+|{SPACE}+")
 CACHED_PIECES = 150_000
 LONGEST_CACHED = 64
+TEXTS_AT_ONCE = 64
 
 
 class TextEncoder:
-    """Encodes whole texts; the ids of frequent pieces are kept for the life of the worker.
+    """Encodes whole texts; the ids of pieces in use are kept from one task of the worker to the next.
+
+    Once ``CACHED_PIECES`` are kept they become the older ones, and those not met again go when that number is next
+    reached. Few texts at a time are cut into pieces, so memory does not depend on the number of texts.
 
     Ids are little-endian unsigned 32-bit integers, as bytes. A null text counts as empty.
     """
@@ -30,17 +36,31 @@ class TextEncoder:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
             from tokenizers import Tokenizer
 
-            self.state |= {"tokenizer": Tokenizer.from_file(tokenizer_file), "pieces": {}}
+            self.state |= {"tokenizer": Tokenizer.from_file(tokenizer_file), "recent": {}, "older": {}}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        tokenizer, known = self.state["tokenizer"], self.state["pieces"]
+        parts = (texts[i : i + TEXTS_AT_ONCE] for i in range(0, len(texts), TEXTS_AT_ONCE))
+        return [ids for part in parts for ids in self._encode_part(part)]
+
+    def _encode_part(self, texts: list[str | None]) -> list[bytes]:
+        recent, older = self.state["recent"], self.state["older"]
         split = [PIECES.findall(text) if text else [] for text in texts]
-        new = list(set().union(*split).difference(known))
-        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((piece, np.array(one.ids, dtype="<u4").tobytes()) for piece, one in zip(new, found))
-        encoded = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
-        room = CACHED_PIECES - len(known) + len(new)
-        for i, piece in enumerate(new):
-            if i >= room or len(piece) > LONGEST_CACHED:
-                del known[piece]
+        missing = set().union(*split).difference(recent)
+        again = missing.intersection(older)
+        recent.update((piece, older[piece]) for piece in again)
+        new = list(missing - again)
+        recent.update(zip(new, self._encode_pieces(new)))
+        encoded = [b"".join(map(recent.__getitem__, pieces)) for pieces in split]
+        for piece in new:
+            if len(piece) > LONGEST_CACHED:
+                del recent[piece]
+        if len(recent) >= CACHED_PIECES:
+            self.state |= {"recent": {}, "older": recent}
         return encoded
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece; one call for all of them costs less than an encoding for each."""
+        found = self.state["tokenizer"].encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4").tobytes()
+        ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(pieces)), "right")).tolist()
+        return [ids[begin:end] for begin, end in zip([0, *ends], ends)]

@@ -1,5 +1,6 @@
 """Token archive and packing: exact round trips, also of odd texts."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -56,6 +57,27 @@ def test_pieces_encode_as_the_whole_text(tokenizer_file, text):
     assert np.frombuffer(TextEncoder(tokenizer_file).encode([text])[0], "<u4").tolist() == whole
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.text(alphabet="aZéßÅİıſ1_.'=, \u0301\u0338\x1c<|", max_size=30))
+def test_marks_after_letters_encode_as_in_the_whole_text(tokenizer_file, text):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(TextEncoder(tokenizer_file).encode([text])[0], "<u4").tolist() == whole
+
+
+def test_many_texts_take_little_memory(tokenizer_file):
+    encoder, texts = TextEncoder(tokenizer_file), ["many words " * 500] * 1024
+    encoder.encode(texts[:1])
+    tracemalloc.start()
+    try:
+        encoded = encoder.encode(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(set(encoded)) == 1 and peak < 2 * sum(map(len, encoded)) + (8 << 20)
+
+
 def test_archive_holds_every_document(spark, table, tokenizer_file, tmp):
     write_archive(table(ODD), f"{tmp}/a", tokenizer_file, end_id=2)
     rows = sorted(read_archive(spark, f"{tmp}/a").collect(), key=lambda r: r.start)
