@@ -44,14 +44,15 @@ def publish_events(
 ) -> DataFrame:
     """Send archived payload texts (non-null) as base64 messages in paced rounds, up to an exact total."""
     texts = read_table(spark, tables_dir, "plain_archive").where(F.col("decoded_body").isNotNull())
-    bodies = texts.select(F.lit(None).cast("string").alias("partition_key"), encode_body("decoded_body").alias("body"))
+    messages = texts.select(F.lit(None).cast("string").alias("partition_key"), F.col("decoded_body").alias("body"))
     if total_events is not None:
-        bodies = bodies.limit(int(total_events))
+        messages = messages.limit(int(total_events))
     topic = run_folder(spark, "publish")
     sent = pb.paced_messages(
-        bodies, REPLAY_TOPIC, spark.sparkContext.defaultParallelism, events_per_round=num_events_per_batch, target_per_minute=target_events_per_minute
+        messages, REPLAY_TOPIC, spark.sparkContext.defaultParallelism, events_per_round=num_events_per_batch, target_per_minute=target_events_per_minute
     )
-    publish_to_bus(sent, topic)
+    # Texts take less room than their base64, so they are encoded after they have been dealt to the senders.
+    publish_to_bus(sent.withColumn("body", encode_body("body")), topic)
     return spark.read.schema("body binary").parquet(topic)
 
 

@@ -79,8 +79,8 @@ def paced_messages(
                 if begin in ends and held:
                     pause()
                 if part := end - begin:
-                    now = pa.array([datetime.now(timezone.utc)] * part, pa.timestamp("us", "UTC"))
-                    places = [pa.array([topic] * part), pa.array([sender] * part, pa.int32()), pa.array(np.arange(sent, sent + part)), now]
+                    now = pa.scalar(datetime.now(timezone.utc), pa.timestamp("us", "UTC"))
+                    places = [pa.repeat(topic, part), pa.repeat(pa.scalar(sender, pa.int32()), part), pa.array(np.arange(sent, sent + part)), pa.repeat(now, part)]
                     yield pa.record_batch([*places, *batch.slice(begin, part).columns], ["topic", "partition", "offset", "timestamp", *batch.schema.names])
                     sent, held = sent + part, held + part
         if held:
