publish_customer_events: encode each record once

Symptom: publish_customer_events turned every record into JSON and base64 twice before any message was sent.
Evidence: Spark works out the rows once to find even ranges and once more to deal them out, and the bodies were part of those rows. Send rounds are small, so numbering the batches also passed rows on in very many tiny pieces.
Fix: next_fit_batches takes a function that adds costly columns after the rows have been dealt, and the job encodes its records there. All chunks of an Arrow batch are passed on together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 306 -> 305 s, shuffle 0.72 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 219 -> 219 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 926 -> 709 s, shuffle 4.29 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 1206 -> 1205 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 1 GB of input CPU 358 -> 270 s, shuffle 0.72 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 220 -> 219 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -11,7 +11,7 @@ messages from the fill it really starts with. Every message is read twice, whate
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -60,7 +60,10 @@ def numbers_from(sizes: np.ndarray, cap: int, fill: int, batch: int) -> np.ndarr
 
 
 def _chunks(rows: DataFrame, group: list[str], size: str, cap: int, chunk_rows: int) -> DataFrame:
-    """Ordered ``rows`` as chunks of one group each: an array of rows, their sizes and their transition."""
+    """Ordered ``rows`` as chunks of one group each: an array of rows, their sizes and their transition.
+
+    Groups may be small, so all chunks of a batch are passed on together.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -70,20 +73,22 @@ def _chunks(rows: DataFrame, group: list[str], size: str, cap: int, chunk_rows:
             # Spark's batches are bounded by rows; wide rows are cut further by what they take up.
             step = max(1, min(chunk_rows, int(batch.num_rows * CHUNK_BYTES / max(1, batch.nbytes))))
             keys = batch.select(group).to_pandas()
-            new = (keys != keys.shift()) & ~(keys.isna() & keys.shift().isna())
-            starts = np.flatnonzero(new.any(axis=1).to_numpy() | (np.arange(len(keys)) == 0))
-            for begin, end in zip(starts, [*starts[1:], len(keys)]):
-                for at in range(begin, end, step):
-                    part = batch.slice(at, min(step, end - at))
-                    sizes = part.column(size).to_numpy(zero_copy_only=False).astype(np.int64)
-                    whole = pa.StructArray.from_arrays(part.columns, fields=list(part.schema))
-                    offsets = pa.array([0, len(part)], pa.int32())
-                    columns = [pa.array([chunk], pa.int64()), pa.ListArray.from_arrays(offsets, whole), pa.array([sizes]), pa.array([sizes.sum()]), pa.array([sizes.max()])]
-                    yield pa.record_batch(
-                        [*(part.column(c).slice(0, 1) for c in group), *columns, *(pa.array([x]) for x in transition(sizes, cap))],
-                        [*group, "__chunk", "__rows", "__sizes", "__total", "__largest", "__limits", "__batches", "__fills"],
-                    )
-                    chunk += 1
+            new = ((keys != keys.shift()) & ~(keys.isna() & keys.shift().isna())).any(axis=1).to_numpy()
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                begins = np.flatnonzero(new[at : at + step] | (np.arange(len(part)) == 0))
+                offsets = pa.array([*begins, len(part)], pa.int32())
+                sizes = part.column(size).to_numpy(zero_copy_only=False).astype(np.int64)
+                whole = pa.StructArray.from_arrays(part.columns, fields=list(part.schema))
+                lists = [pa.ListArray.from_arrays(offsets, x) for x in (whole, pa.array(sizes))]
+                numbers = [np.add.reduceat(sizes, begins), np.maximum.reduceat(sizes, begins)]
+                transitions = zip(*(transition(run, cap) for run in np.split(sizes, begins[1:])))
+                columns = [pa.array(chunk + np.arange(len(begins))), *lists, *map(pa.array, numbers), *(pa.array(x, pa.list_(pa.int64())) for x in transitions)]
+                yield pa.record_batch(
+                    [*(part.column(c).take(pa.array(begins)) for c in group), *columns],
+                    [*group, "__chunk", "__rows", "__sizes", "__total", "__largest", "__limits", "__batches", "__fills"],
+                )
+                chunk += len(begins)
 
     longs = T.ArrayType(T.LongType())
     schema = T.StructType([rows.schema[c] for c in group]).add("__chunk", T.LongType()).add("__rows", T.ArrayType(rows.schema)).add("__sizes", longs)
@@ -120,15 +125,20 @@ def next_fit_batches(
     max_bytes: int,
     out: str = "send_batch",
     chunk_rows: int = CHUNK_ROWS,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Number batches from 0 within each group by next-fit packing of ``size`` under ``max_bytes``.
 
     A message that would push the open batch over the cap closes it and opens the next; a message larger
     than the cap fails the job. One row per input row; an empty table gives no rows.
+
+    To find even ranges, Spark works out ``df`` once more before it deals out the rows. Costly columns, which may include
+    ``size``, are better added by ``prepare``: it gets the dealt rows and gives those to number, with ``group`` and ``order``.
     """
     spark = df.sparkSession
     work = run_folder(spark, "nextfit")
-    ordered = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    dealt = df.repartitionByRange(*group, *order)
+    ordered = (prepare(dealt) if prepare else dealt).sortWithinPartitions(*group, *order)
     _chunks(ordered, group, size, max_bytes, chunk_rows).write.parquet(f"{work}/chunks")
     chunks = spark.read.parquet(f"{work}/chunks")
     if not chunks.where(F.col("__largest") > max_bytes).isEmpty():

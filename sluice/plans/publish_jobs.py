@@ -64,9 +64,12 @@ def publish_customer_events(
 ) -> DataFrame:
     """Publish queued customer records in rounds, each in order and split into byte-capped send batches."""
     records = read_table(spark, tables_dir, "customer_records")
-    encoded = pb.encode_records(records, exclude=["round_no", "seq_in_round"], keep=["round_no", "seq_in_round"])
-    sized = encoded.withColumn("message_bytes", F.octet_length("body"))
-    batched = next_fit_batches(sized, ["round_no"], ["seq_in_round"], "message_bytes", max_bytes).drop("message_bytes")
+
+    def sized(rows: DataFrame) -> DataFrame:
+        encoded = pb.encode_records(rows, exclude=["round_no", "seq_in_round"], keep=["round_no", "seq_in_round"])
+        return encoded.withColumn("message_bytes", F.octet_length("body"))
+
+    batched = next_fit_batches(records, ["round_no"], ["seq_in_round"], "message_bytes", max_bytes, prepare=sized).drop("message_bytes")
     topic = run_folder(spark, "publishcust")
     sent = pb.paced_messages(
         batched.withColumn("partition_key", F.lit(None).cast("string")), CUSTOMER_TOPIC, spark.sparkContext.defaultParallelism,
