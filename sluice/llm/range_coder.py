@@ -32,6 +32,14 @@ CHANCE = np.array(
 FREQUENCY_LIMIT = 1 << 14
 
 
+def running_totals(frequencies: np.ndarray) -> np.ndarray:
+    """Sums along the first axis. ``cumsum`` gives the same, but goes through each column alone."""
+    totals = frequencies.copy()
+    for before, row in zip(totals, totals[1:]):
+        row += before
+    return totals
+
+
 class Encoder:
     """Range coder for several lanes: 48-bit windows that give out 16-bit words."""
 
@@ -42,11 +50,10 @@ class Encoder:
         self.used = np.ones(lanes, np.int64)  # word 0 stays zero, so that a carry always has a place to go
 
     def settle(self):
-        """Carry, and give out the words that no longer change; due after each call that narrows the ranges."""
-        over = np.flatnonzero(self.low > WINDOW_MASK)
-        if len(over):
-            self.words[over, self.used[over] - 1] += 1
-            self.low[over] &= WINDOW_MASK
+        """Give out the leading words of the lanes whose range is short; due after each call that narrows the ranges.
+
+        A word may hold a carry for the one before it, which ``finish`` passes on.
+        """
         short = np.flatnonzero(self.range < SMALLEST_RANGE)
         if len(short):
             low = self.low[short]
@@ -63,11 +70,10 @@ class Encoder:
         return truth
 
     def symbol(self, at, frequencies, values):
-        upper = np.cumsum(frequencies, axis=1)
-        row = np.arange(len(at))
-        size = frequencies[row, values].astype(np.uint64)
-        unit = self.range[at] // upper[:, -1].astype(np.uint64)
-        self.low[at] += unit * (upper[row, values].astype(np.uint64) - size)
+        upper = running_totals(frequencies)
+        size = frequencies[values, at].astype(np.uint64)
+        unit = self.range[at] // upper[-1].take(at).astype(np.uint64)
+        self.low[at] += unit * (upper[values, at].astype(np.uint64) - size)
         self.range[at] = unit * size
         self.settle()
         return values
@@ -85,10 +91,11 @@ class Encoder:
             self.words[lane, self.used] = self.low >> np.uint64(32)
             self.used += 1
             self.low = (self.low & LOW_MASK) << WORD
-        while (over := np.argwhere(self.words >> 16)).size:
-            self.words[over[:, 0], over[:, 1]] &= 0xFFFF
-            np.add.at(self.words, (over[:, 0], over[:, 1] - 1), 1)
-        return [self.words[i, 1:n].astype("<u2").tobytes() for i, n in enumerate(self.used)]
+        words = self.words[:, : self.used.max()]
+        while (over := np.argwhere(words >> 16)).size:
+            words[over[:, 0], over[:, 1]] &= 0xFFFF
+            np.add.at(words, (over[:, 0], over[:, 1] - 1), 1)
+        return [words[i, 1:n].astype("<u2").tobytes() for i, n in enumerate(self.used)]
 
 
 class Decoder:
@@ -120,14 +127,14 @@ class Decoder:
         return truth
 
     def symbol(self, at, frequencies, _):
-        upper = np.cumsum(frequencies, axis=1)
-        row = np.arange(len(at))
-        ahead = self.ahead[at]
-        unit = self.range[at] // upper[:, -1].astype(np.uint64)
-        target = np.minimum((ahead // unit).astype(np.int64), upper[:, -1] - 1)
-        values = (upper <= target[:, None]).sum(axis=1)
-        size = frequencies[row, values].astype(np.uint64)
-        self.ahead[at] = ahead - unit * (upper[row, values].astype(np.uint64) - size)
+        upper = running_totals(frequencies)
+        ahead, total = self.ahead[at], upper[-1].take(at)
+        unit = self.range[at] // total.astype(np.uint64)
+        target = np.zeros(upper.shape[1], np.int32)
+        target[at] = np.minimum((ahead // unit).astype(np.int64), total - 1)
+        values = (upper <= target).view(np.uint8).sum(axis=0, dtype=np.uint8).take(at)
+        size = frequencies[values, at].astype(np.uint64)
+        self.ahead[at] = ahead - unit * (upper[values, at].astype(np.uint64) - size)
         self.range[at] = unit * size
         self.settle()
         return values
@@ -168,53 +175,51 @@ def _run(coder, ids: np.ndarray, id_bits: int) -> None:
     lanes = ids.shape[1]
     magnitudes = _Magnitudes(id_bits)
     slots = 1 << CONTEXT_BITS
-    first = np.arange(lanes, dtype=np.int32)
-    first_slot, first_kept = first * slots, first * 16
+    # What each order keeps follows that of the one below it; an order has a row in the arrays of a step.
+    first_slot = np.arange(2 * lanes, dtype=np.int64).reshape(2, lanes) * slots
+    first_kept = np.arange(3 * lanes, dtype=np.int64).reshape(3, lanes) * 16
     # By context: 8 x guess + record (0 to 7, how well the guess has held); for order 1 and order 2.
-    memory = np.zeros((2, lanes * slots), np.int32)
-    held = np.full((3, lanes * 16), 2048, np.int32)
+    memory = np.zeros(2 * lanes * slots, np.int32)
+    held = np.full(3 * lanes * 16, 2048, np.int32)
+    kept = np.empty((3, lanes), np.int32)
     weight = np.full((3, lanes), 96, np.int32)
     recent = np.zeros(lanes, np.int32)
-    frequency = np.ones((lanes, magnitudes.classes), np.int32)
+    # Classes run along the first axis, so that sums over them go through all lanes at once.
+    frequency = np.ones((magnitudes.classes, lanes), np.int32)
     total = np.full(lanes, magnitudes.classes, np.int32)
     before = older = np.zeros(lanes, np.int32)
     for actual in ids:
         mixed_up = before * 40503
-        slot = (first_slot + (mixed_up >> 4 & slots - 1), first_slot + ((mixed_up ^ older * 30011 ^ older >> 3) & slots - 1))
-        found = (memory[0].take(slot[0]), memory[1].take(slot[1]))
-        guess, record = (found[0] >> 3, found[1] >> 3), (found[0] & 7, found[1] & 7)
+        slot = first_slot + (np.stack([mixed_up >> 4, mixed_up ^ older * 30011 ^ older >> 3]) & slots - 1)
+        found = memory.take(slot)
+        guess, record = found >> 3, found & 7
         guessed = np.where(record[1] > 0, guess[1], guess[0])
-        agree = guess[0] == guessed
-        kept = (first_kept + recent, first_kept + 2 * record[0] + agree, first_kept + 2 * record[1] + agree)
-        estimate = [held[k].take(kept[k]) for k in range(3)]
-        logits = [LOGIT.take(e) for e in estimate]
-        mixed = (weight[0] * logits[0] + weight[1] * logits[1] + weight[2] * logits[2]) >> 8
+        kept[0] = recent
+        kept[1:] = 2 * record + (guess[0] == guessed)
+        place = first_kept + kept
+        estimate = held.take(place)
+        logits = LOGIT.take(estimate)
+        mixed = np.add.reduce(weight * logits, axis=0, dtype=np.int32) >> 8
         chance = CHANCE.take(np.minimum(np.maximum(mixed, -LOGIT_LIMIT), LOGIT_LIMIT) + LOGIT_LIMIT)
         right = coder.flag(chance, actual == guessed)
         outcome = right * np.int32(4095)
-        error = outcome - chance
-        for k in range(3):
-            held[k][kept[k]] = estimate[k] + ((outcome - estimate[k]) >> 4)
-            weight[k] = np.minimum(np.maximum(weight[k] + (logits[k] * error >> 15), -1024), 1024)
+        held[place] = estimate + ((outcome - estimate) >> 4)
+        weight = np.minimum(np.maximum(weight + (logits * (outcome - chance) >> 15), -1024), 1024)
         recent = (recent * 2 + right) & 15
         value = np.where(right, guessed, actual)
         wrong = np.flatnonzero(~right)
         if len(wrong):
             missed = actual[wrong]
-            code = coder.symbol(wrong, frequency[wrong], magnitudes.of[missed])
+            code = coder.symbol(wrong, frequency, magnitudes.of[missed])
             value[wrong] = magnitudes.base[code] + coder.bits(wrong, magnitudes.rest[code], missed - magnitudes.base[code])
-            frequency[wrong, code] += 24
+            frequency[code, wrong] += 24
             total[wrong] += 24
             full = np.flatnonzero(total > FREQUENCY_LIMIT)
             if len(full):
-                frequency[full] = (frequency[full] + 1) >> 1
-                total[full] = frequency[full].sum(axis=1)
+                frequency[:, full] = (frequency[:, full] + 1) >> 1
+                total[full] = frequency[:, full].sum(axis=0)
         actual[:] = value
-        for k in range(2):
-            same, good = guess[k] == value, record[k] > 1
-            memory[k][slot[k]] = np.where(
-                same, guess[k] * 8 + np.minimum(record[k] + 1, 7), np.where(good, guess[k] * 8 + (record[k] >> 1), value * 8 + 1)
-            )
+        memory[slot] = np.where(guess == value, found + (record < 7), np.where(record > 1, found - record + (record >> 1), value * 8 + 1))
         before, older = value, before
 
 

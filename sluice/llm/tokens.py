@@ -46,7 +46,7 @@ class TextEncoder:
         recent, older = self.state["recent"], self.state["older"]
         split = [PIECES.findall(text) if text else [] for text in texts]
         missing = set().union(*split).difference(recent)
-        again = missing.intersection(older)
+        again = {piece for piece in missing if piece in older}  # intersection() would go through all of older
         recent.update((piece, older[piece]) for piece in again)
         new = list(missing - again)
         recent.update(zip(new, self._encode_pieces(new)))

@@ -24,6 +24,24 @@ def test_coded_ids_come_back(ids, block):
     assert range_coder.decode_blocks(coded, len(ids), block, 16).tolist() == ids.tolist()
 
 
+@pytest.mark.parametrize("block, checksum", [(64, 4086833472), (3000, 2909767099), (30_000, 2606214956)])
+def test_stored_blocks_keep_their_format(block, checksum):
+    i = np.arange(60_000, dtype=np.uint64)
+    ids = (i * i // np.uint64(7) % np.uint64(998) * (i % np.uint64(5) != 0)).astype(np.uint32)
+    assert zlib.crc32(b"".join(range_coder.encode_blocks(ids, block, 10))) == checksum
+
+
+def test_older_pieces_are_looked_up_and_not_gone_through(tokenizer_file):
+    class LookedUp(dict):
+        def __iter__(self):
+            raise AssertionError("all older pieces are gone through")
+
+    encoder = TextEncoder(tokenizer_file)
+    want = encoder.encode(["some words and more"])
+    encoder.state |= {"recent": {}, "older": LookedUp(encoder.state["recent"])}
+    assert encoder.encode(["some words and more"]) == want
+
+
 def test_repetitive_ids_shrink_and_damage_is_found():
     ids = np.tile(np.arange(40, dtype=np.uint32) * 1000, 200)
     ranked, blocks, checksums = encode_chunk(ids)
